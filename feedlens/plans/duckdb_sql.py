@@ -3,7 +3,8 @@
 Each ``<job>.sql`` file beside this module is a query over tables registered as
 views under their own names.  Files may embed the shared decoded-topic or
 content-term subqueries through the placeholders ``{enriched_messages}`` and
-``{content_terms}``.
+``{content_terms}``, and start with the shared ingestion WITH clause through
+``{ingest}``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 _SUBQUERIES = ("content_terms", "enriched_messages")
+_PREFIXES = {"ingest": "ingested_feeds"}
 
 
 def _raw(name: str) -> str:
@@ -31,8 +33,10 @@ def load_sql(name: str) -> str:
         token = "{" + sub + "}"
         if token in sql:
             sql = sql.replace(token, _strip_order(load_sql(sub)))
+    for token, name in _PREFIXES.items():
+        sql = sql.replace("{" + token + "}", _raw(name))
     return sql
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "enriched_messages")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in ("enriched_messages", "ingested_feeds"))
