@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.time import DEFAULT_NOW
 from feedlens.operators import records, sketches, stats, terms, watermark
 from feedlens.operators.dispatch import analyze_by_source
-from feedlens.sources.tables import read_messages, read_table
+from feedlens.sources.tables import read_messages, read_table, spread
 from feedlens.session import new_work_dir
 
 
@@ -150,4 +150,5 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies over all document texts, each text one line."""
     from feedlens.operators.words import word_count
 
-    return word_count(read_table(spark, data_dir, "documents").select(F.col("text").alias("line")))
+    texts = spread(read_table(spark, data_dir, "documents").select(F.col("text").alias("line")))
+    return word_count(texts)

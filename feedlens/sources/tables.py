@@ -9,6 +9,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Parsing JSON and tokenising text are CPU-bound per row; a file written as
+    a single row group is read by one task.  Large inputs have many more
+    splits than cores and are left as they are, so no shuffle is added there.
+    The round-robin exchange sorts before partitioning, so a retried task
+    gets the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -16,11 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as landed frames: key, value, topic, partition, offset, timestamp, timestampType."""
-    return read_table(spark, data_dir, "messages")
+    return spread(read_table(spark, data_dir, "messages"))
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "responses")
+    return spread(read_table(spark, data_dir, "responses"))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +43,4 @@ def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_lines")
+    return spread(read_table(spark, data_dir, "corpus_lines"))

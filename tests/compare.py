@@ -31,11 +31,14 @@ def spark_rows(df: DataFrame) -> tuple[list[tuple], list[str]]:
     return [tuple(r) for r in df.select(*cols).collect()], ts
 
 
-def _norm(v, digits=9):
+def _norm(v, digits=11):
+    """Floats compare to ``digits`` significant digits: sums may run in any order."""
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.12g}")
+        if abs(v) < 1e-9:
+            return 0.0
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
