@@ -14,7 +14,7 @@ def cycle_record_counts(
 ) -> DataFrame:
     """Per polling cycle: API and CSV records, whether the fallback applies, how many are sent."""
     cycles = responses.select("cycle_id").distinct()
-    api = I.union_feeds(usable).groupBy("cycle_id").agg(F.count("*").alias("api_records"))
+    api = I.api_counts(usable)
     csv = I.ingest_csv(usable).groupBy("cycle_id").agg(F.count("*").alias("csv_records"))
     counts = (
         cycles.join(api, "cycle_id", "left")

@@ -72,19 +72,6 @@ def usable_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def _records(entries: DataFrame, source: str, title: Column, content: Column) -> DataFrame:
-    return entries.select(
-        "response_id",
-        "cycle_id",
-        F.col("pos").cast("int").alias("pos"),
-        F.lit(source).alias("source"),
-        title.cast("string").alias("title"),
-        content.cast("string").alias("content"),
-        F.col("fetched_at").alias("timestamp"),
-        F.lit(None).cast("string").alias("dataset_url"),
-    )
-
-
 def has_keys(entries: Column, *keys: str) -> Column:
     """Every entry is present and holds every key (values may be null)."""
     return F.coalesce(F.forall(entries, lambda e: _all_keys(e, keys)), F.lit(False))
@@ -97,19 +84,73 @@ def _all_keys(entry: Column, keys: tuple[str, ...]) -> Column:
     return cond
 
 
-def _list_records(
-    usable: DataFrame, feed: str, schema: str, path: list[str], required: tuple[str, ...]
-) -> DataFrame:
-    parsed = usable.filter(F.col("feed") == feed).select(
-        "response_id", "cycle_id", "fetched_at", F.from_json("body", schema).alias("_doc")
-    )
-    entries = F.col("_doc")
-    for step in path:
-        entries = entries[step]
+LIST_FEEDS = ["news_api", "reddit", "wikipedia"]
+
+
+def _entries(feed: str, body: Column) -> Column:
+    """Array of (title, content) entries of one list-shaped feed, or null.
+
+    Null when the list is missing or an entry lacks a required key.
+    """
+    if feed == "news_api":
+        items = F.from_json(body, NEWS_BODY)["articles"]
+        ok = has_keys(items, "title", "description")
+        pairs = F.transform(items, lambda e: F.struct(e["title"].alias("title"), e["description"].alias("content")))
+    elif feed == "reddit":
+        items = F.transform(F.from_json(body, REDDIT_BODY)["data"]["children"], lambda c: c["data"])
+        ok = has_keys(items, "title", "selftext")
+        pairs = F.transform(items, lambda e: F.struct(e["title"].alias("title"), e["selftext"].alias("content")))
+    else:
+        items = F.from_json(body, WIKIPEDIA_BODY)["query"]["recentchanges"]
+        ok = has_keys(items, "title")
+        pairs = F.transform(
+            items,
+            lambda e: F.struct(
+                e["title"].alias("title"),
+                F.when(F.map_contains_key(e, "comment"), e["comment"]).otherwise(F.lit("")).alias("content"),
+            ),
+        )
+    return F.when(ok, pairs)
+
+
+def list_feed_entries(usable: DataFrame, feeds: list[str] = LIST_FEEDS) -> DataFrame:
+    """One row per usable news, reddit or wikipedia response with its entries array.
+
+    Each body is parsed with the schema of its own feed only.
+    """
+    entries = None
+    for feed in feeds:
+        entries = (F.when if entries is None else entries.when)(F.col("feed") == feed, _entries(feed, F.col("body")))
     return (
-        parsed.select("response_id", "cycle_id", "fetched_at", entries.alias("_entries"))
-        .filter(has_keys(F.col("_entries"), *required))
-        .select("response_id", "cycle_id", "fetched_at", F.posexplode("_entries").alias("pos", "_e"))
+        usable.filter(F.col("feed").isin(feeds))
+        .select(
+            "response_id",
+            "cycle_id",
+            "fetched_at",
+            F.col("feed").alias("source"),
+            entries.alias("_entries"),
+        )
+        .filter(F.col("_entries").isNotNull())
+    )
+
+
+def explode_entries(parsed: DataFrame) -> DataFrame:
+    """Records of :func:`list_feed_entries`, one per entry, ``pos`` its 0-based place."""
+    return parsed.select(
+        "response_id",
+        "cycle_id",
+        "fetched_at",
+        "source",
+        F.posexplode("_entries").alias("pos", "_e"),
+    ).select(
+        "response_id",
+        "cycle_id",
+        F.col("pos").cast("int").alias("pos"),
+        "source",
+        F.col("_e.title").cast("string").alias("title"),
+        F.col("_e.content").cast("string").alias("content"),
+        F.col("fetched_at").alias("timestamp"),
+        F.lit(None).cast("string").alias("dataset_url"),
     )
 
 
@@ -119,32 +160,17 @@ def ingest_news(usable: DataFrame) -> DataFrame:
     An article without a ``title`` or ``description`` key discards the whole
     response; explicit nulls pass through.
     """
-    entries = _list_records(usable, "news_api", NEWS_BODY, ["articles"], ("title", "description"))
-    return _records(entries, "news_api", F.col("_e")["title"], F.col("_e")["description"])
+    return explode_entries(list_feed_entries(usable, ["news_api"]))
 
 
 def ingest_reddit(usable: DataFrame) -> DataFrame:
     """One record per post (``data.children[].data``); ``selftext`` becomes content."""
-    parsed = usable.filter(F.col("feed") == "reddit").select(
-        "response_id", "cycle_id", "fetched_at", F.from_json("body", REDDIT_BODY).alias("_doc")
-    )
-    posts = F.transform(F.col("_doc")["data"]["children"], lambda c: c["data"])
-    entries = (
-        parsed.select("response_id", "cycle_id", "fetched_at", posts.alias("_entries"))
-        .filter(has_keys(F.col("_entries"), "title", "selftext"))
-        .select("response_id", "cycle_id", "fetched_at", F.posexplode("_entries").alias("pos", "_e"))
-    )
-    return _records(entries, "reddit", F.col("_e")["title"], F.col("_e")["selftext"])
+    return explode_entries(list_feed_entries(usable, ["reddit"]))
 
 
 def ingest_wikipedia(usable: DataFrame) -> DataFrame:
     """One record per recent change; ``comment`` becomes content, ``""`` when absent."""
-    entries = _list_records(
-        usable, "wikipedia", WIKIPEDIA_BODY, ["query", "recentchanges"], ("title",)
-    )
-    e = F.col("_e")
-    content = F.when(F.map_contains_key(e, "comment"), e["comment"]).otherwise(F.lit(""))
-    return _records(entries, "wikipedia", e["title"], content)
+    return explode_entries(list_feed_entries(usable, ["wikipedia"]))
 
 
 def story_positions(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
@@ -272,24 +298,28 @@ def ingest_csv(usable: DataFrame) -> DataFrame:
     )
 
 
+def _api_parts(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed list-feed responses and story records."""
+    return list_feed_entries(usable), ingest_hackernews(usable)
+
+
 def union_feeds(usable: DataFrame) -> DataFrame:
     """Records of the four API feeds together; duplicates kept."""
-    return (
-        ingest_news(usable)
-        .unionByName(ingest_reddit(usable))
-        .unionByName(ingest_wikipedia(usable))
-        .unionByName(ingest_hackernews(usable))
-    )
+    lists, stories = _api_parts(usable)
+    return explode_entries(lists).unionByName(stories)
+
+
+def api_counts(usable: DataFrame) -> DataFrame:
+    """API records per cycle, counted from list sizes without exploding."""
+    lists, stories = _api_parts(usable)
+    per_list = lists.groupBy("cycle_id").agg(F.sum(F.size("_entries")).alias("n"))
+    per_story = stories.groupBy("cycle_id").agg(F.count("*").alias("n"))
+    return per_list.unionByName(per_story).groupBy("cycle_id").agg(F.sum("n").alias("api_records"))
 
 
-def rich_cycles(api_records: DataFrame, threshold: int = FALLBACK_BELOW) -> DataFrame:
+def rich_cycles(usable: DataFrame, threshold: int = FALLBACK_BELOW) -> DataFrame:
     """Cycles with at least ``threshold`` API records (one row per cycle)."""
-    return (
-        api_records.groupBy("cycle_id")
-        .count()
-        .filter(F.col("count") >= threshold)
-        .select("cycle_id")
-    )
+    return api_counts(usable).filter(F.col("api_records") >= threshold).select("cycle_id")
 
 
 def fallback_fill(usable: DataFrame, threshold: int = FALLBACK_BELOW) -> DataFrame:
@@ -297,13 +327,14 @@ def fallback_fill(usable: DataFrame, threshold: int = FALLBACK_BELOW) -> DataFra
 
     The CSV responses of rich cycles are removed with an anti join before
     their bodies are split, so unused datasets are never parsed.  A cycle with
-    no API records at all also gets its CSV records.
+    no API records at all also gets its CSV records.  The per-cycle counts
+    come from list sizes (partial aggregation, so a hot cycle costs one row
+    per map task), never from a window over a whole cycle.
     """
-    api = union_feeds(usable)
     csv_usable = usable.filter(F.col("feed") == CSV_FEED).join(
-        rich_cycles(api, threshold), "cycle_id", "left_anti"
+        rich_cycles(usable, threshold), "cycle_id", "left_anti"
     )
-    return api.unionByName(ingest_csv(csv_usable)).select(*FEED_RECORD_COLUMNS)
+    return union_feeds(usable).unionByName(ingest_csv(csv_usable)).select(*FEED_RECORD_COLUMNS)
 
 
 def sample_key(seed: int) -> Column:
