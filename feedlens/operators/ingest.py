@@ -214,17 +214,19 @@ def ingest_hackernews(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
     """One record per listed story (first ``limit``) whose item landed with status 200.
 
     A missing or failed item is skipped and not replaced.  If any matched
-    status-200 item body is not a JSON object, the whole list gives nothing.
+    status-200 item body is not a JSON object, the cycle gives no story
+    records at all.  That check is a window over the cycle's matched
+    positions, at most ``limit`` per story list.
     Title and text default to ``""`` when the key is absent and stay null when
     null.
     """
     matched = matched_stories(usable, limit).withColumn("_ok", F.col("status") == 200)
     bad_item = F.col("_ok") & ~is_json_object(F.col("body"))
-    per_list = Window.partitionBy("response_id")
+    per_cycle = Window.partitionBy("cycle_id")
     flagged = matched.filter(F.col("_ok")).withColumn(
-        "_list_bad", F.max(bad_item.cast("int")).over(per_list)
+        "_cycle_bad", F.max(bad_item.cast("int")).over(per_cycle)
     )
-    found = flagged.filter(F.col("_list_bad") == 0).withColumn(
+    found = flagged.filter(F.col("_cycle_bad") == 0).withColumn(
         "_m", F.from_json("body", ITEM_BODY)
     )
     m = F.col("_m")

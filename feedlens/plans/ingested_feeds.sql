@@ -84,12 +84,15 @@ hn_match AS (
 hn_bad AS (
   SELECT DISTINCT response_id FROM hn_match WHERE status = 200 AND coalesce(json_type(ij), '') <> 'OBJECT'
 ),
+hn_bad_cycles AS (
+  SELECT DISTINCT cycle_id FROM hn_match WHERE status = 200 AND coalesce(json_type(ij), '') <> 'OBJECT'
+),
 hackernews AS (
   SELECT response_id, cycle_id, CAST(pos AS INTEGER) AS pos, 'hackernews' AS source,
          CASE WHEN json_exists(ij, '$.title') THEN json_extract_string(ij, '$.title') ELSE '' END AS title,
          CASE WHEN json_exists(ij, '$.text') THEN json_extract_string(ij, '$.text') ELSE '' END AS content,
          fetched_at AS "timestamp", CAST(NULL AS VARCHAR) AS dataset_url
-  FROM hn_match WHERE status = 200 AND response_id NOT IN (SELECT response_id FROM hn_bad)
+  FROM hn_match WHERE status = 200 AND cycle_id NOT IN (SELECT cycle_id FROM hn_bad_cycles)
 ),
 csv_doc AS (
   SELECT response_id, cycle_id, url, fetched_at,
