@@ -215,18 +215,17 @@ def ingest_hackernews(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
 
     A missing or failed item is skipped and not replaced.  If any matched
     status-200 item body is not a JSON object, the cycle gives no story
-    records at all.  That check is a window over the cycle's matched
-    positions, at most ``limit`` per story list.
+    records at all: the cycles with such an item are collected with a
+    distinct (partially aggregated) and removed with an anti join, so a hot
+    cycle is never gathered into one task.
     Title and text default to ``""`` when the key is absent and stay null when
     null.
     """
     matched = matched_stories(usable, limit).withColumn("_ok", F.col("status") == 200)
     bad_item = F.col("_ok") & ~is_json_object(F.col("body"))
-    per_cycle = Window.partitionBy("cycle_id")
-    flagged = matched.filter(F.col("_ok")).withColumn(
-        "_cycle_bad", F.max(bad_item.cast("int")).over(per_cycle)
-    )
-    found = flagged.filter(F.col("_cycle_bad") == 0).withColumn(
+    hits = matched.filter(F.col("_ok"))
+    bad_cycles = hits.filter(bad_item).select("cycle_id").distinct()
+    found = hits.join(bad_cycles, "cycle_id", "left_anti").withColumn(
         "_m", F.from_json("body", ITEM_BODY)
     )
     m = F.col("_m")

@@ -168,3 +168,27 @@ def dataset_field_profile(enriched: DataFrame) -> DataFrame:
         .alias("empty"),
         F.count("value").alias("distinct_values"),
     )
+
+
+KNOWN_SOURCES = ["news_api", "reddit", "wikipedia", "hackernews", "public_dataset"]
+
+
+def source_name_variants(enriched: DataFrame, known: list[str] = KNOWN_SOURCES) -> DataFrame:
+    """Source names that miss a known feed only by case or outer white space.
+
+    Such records fall outside every per-source analysis, which compares names
+    exactly.  One row per variant: the known name it stands for, its records
+    and the event-time range they cover.
+    """
+    canonical = F.lower(F.regexp_replace(F.col("source"), r"^\s+|\s+$", ""))
+    return (
+        enriched.filter(F.col("source").isNotNull() & ~F.col("source").isin(known))
+        .withColumn("canonical", canonical)
+        .filter(F.col("canonical").isin(known))
+        .groupBy("source", "canonical")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+    )

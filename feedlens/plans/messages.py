@@ -111,6 +111,11 @@ def title_repeat_counts(spark: SparkSession, data_dir: str, now: int = DEFAULT_N
     return stats.title_repeat_counts(enriched_messages(spark, data_dir, now))
 
 
+def source_name_variants(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Source names that differ from a known feed only by case or outer white space."""
+    return stats.source_name_variants(enriched_messages(spark, data_dir, now))
+
+
 def dataset_field_profile(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
     return stats.dataset_field_profile(enriched_messages(spark, data_dir, now))
 
