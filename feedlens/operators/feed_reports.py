@@ -36,10 +36,10 @@ def cycle_record_counts(
 def _missing_key() -> Column:
     """An entry of a news, reddit or wikipedia list lacks a required key."""
     body = F.col("body")
-    news = F.from_json(body, I.NEWS_BODY)["articles"]
-    children = F.from_json(body, I.REDDIT_BODY)["data"]["children"]
+    news = I.parse_body(body, I.NEWS_BODY)["articles"]
+    children = I.parse_body(body, I.REDDIT_BODY)["data"]["children"]
     posts = F.transform(children, lambda c: c["data"])
-    changes = F.from_json(body, I.WIKIPEDIA_BODY)["query"]["recentchanges"]
+    changes = I.parse_body(body, I.WIKIPEDIA_BODY)["query"]["recentchanges"]
     feed = F.col("feed")
     return (
         F.when(feed == "news_api", news.isNotNull() & ~I.has_keys(news, "title", "description"))
@@ -55,7 +55,7 @@ def feed_failure_report(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     Reasons, in order: ``timeout``, ``http_error``, ``unknown_feed``,
     ``bad_json``, ``missing_key``, ``bad_item``, ``empty``.
     """
-    usable = I.usable_responses(responses, feeds)
+    usable = I.answered_responses(responses, feeds)
     produced = (
         I.union_feeds(usable)
         .select("response_id")
@@ -99,7 +99,7 @@ def hackernews_item_misses(usable: DataFrame, limit: int = I.STORY_LIMIT) -> Dat
     (cycle, item id), so no pairs of lists and items are formed.
     """
     lists = (
-        usable.filter(F.col("feed") == "hackernews")
+        usable.filter((F.col("feed") == "hackernews") & I.is_json_document(F.col("body")))
         .select("response_id", "cycle_id", F.from_json("body", I.STORY_LIST_BODY).alias("_ids"))
         .filter(F.col("_ids").isNotNull())
         .select("response_id", "cycle_id", F.least(F.size("_ids"), F.lit(limit)).cast("int").alias("listed"))

@@ -26,15 +26,20 @@ FALLBACK_BELOW = 10
 SAMPLE_LIMIT = 50
 CATALOGUE_MAX_ROWS = 10_000
 
-NEWS_BODY = "struct<articles: array<map<string,string>>>"
-REDDIT_BODY = "struct<data: struct<children: array<struct<data: map<string,string>>>>>"
-WIKIPEDIA_BODY = "struct<query: struct<recentchanges: array<map<string,string>>>>"
+NEWS_BODY = "struct<articles: array<map<string,string>>, _corrupt: string>"
+REDDIT_BODY = "struct<data: struct<children: array<struct<data: map<string,string>>>>, _corrupt: string>"
+WIKIPEDIA_BODY = "struct<query: struct<recentchanges: array<map<string,string>>>, _corrupt: string>"
+CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 STORY_LIST_BODY = "array<bigint>"
 ITEM_BODY = "map<string,string>"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses landed twice (same ``response_id``) count once."""
+    """Responses landed twice (same ``response_id``) count once.
+
+    Every feed branch of a plan starts from this one shuffle, which Spark
+    runs once and reuses.
+    """
     return responses.dropDuplicates(["response_id"])
 
 
@@ -52,6 +57,22 @@ def is_json_object(body: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
+RESPONSE_COLUMNS = ["response_id", "cycle_id", "feed", "url", "item_id", "status", "fetched_at", "body"]
+
+
+def answered_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Distinct responses of enabled feeds that answered (status below 400, body present).
+
+    Story item lookups are all kept, since the story-list ingestion judges
+    them.  JSON validity is not checked here: the ingest operators check it
+    while parsing, so a body is parsed once.
+    """
+    catalogue = bounded_broadcast(known_feeds(feeds), CATALOGUE_MAX_ROWS)
+    known = distinct_responses(responses).join(catalogue, "feed", "left_semi")
+    ok = F.col("status").isNotNull() & (F.col("status") < 400) & F.col("body").isNotNull()
+    return known.filter((F.col("feed") == ITEM_FEED) | ok).select(*RESPONSE_COLUMNS)
+
+
 def usable_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     """Responses that can yield records.
 
@@ -59,17 +80,9 @@ def usable_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     the body present; JSON feeds need a complete, valid JSON body.  Story item
     lookups are all kept, since the story-list ingestion judges them.
     """
-    catalogue = bounded_broadcast(known_feeds(feeds), CATALOGUE_MAX_ROWS)
-    known = distinct_responses(responses).join(catalogue, "feed", "left_semi")
-    ok = (
-        F.col("status").isNotNull()
-        & (F.col("status") < 400)
-        & F.col("body").isNotNull()
-        & (~F.col("feed").isin(API_FEEDS) | is_json_document(F.col("body")))
-    )
-    return known.filter((F.col("feed") == ITEM_FEED) | ok).select(
-        "response_id", "cycle_id", "feed", "url", "item_id", "status", "fetched_at", "body"
-    )
+    answered = answered_responses(responses, feeds)
+    valid = ~F.col("feed").isin(API_FEEDS) | (F.col("feed") == ITEM_FEED) | is_json_document(F.col("body"))
+    return answered.filter(valid)
 
 
 def has_keys(entries: Column, *keys: str) -> Column:
@@ -87,21 +100,39 @@ def _all_keys(entry: Column, keys: tuple[str, ...]) -> Column:
 LIST_FEEDS = ["news_api", "reddit", "wikipedia"]
 
 
+def parse_body(body: Column, schema: str) -> Column:
+    """``from_json`` of a body with the ``_corrupt`` column set when parsing stumbled."""
+    return F.from_json(body, schema, CORRUPT)
+
+
+def complete_json(doc: Column, body: Column) -> Column:
+    """The body is one complete JSON document.
+
+    Only bodies that ``from_json`` flagged (malformed, truncated, or a member
+    of an unexpected type) get the strict second parse.
+    """
+    return F.when(doc["_corrupt"].isNull(), F.lit(True)).otherwise(is_json_document(body))
+
+
 def _entries(feed: str, body: Column) -> Column:
     """Array of (title, content) entries of one list-shaped feed, or null.
 
-    Null when the list is missing or an entry lacks a required key.
+    Null when the body is not complete JSON, the list is missing or an entry
+    lacks a required key.
     """
     if feed == "news_api":
-        items = F.from_json(body, NEWS_BODY)["articles"]
+        doc = parse_body(body, NEWS_BODY)
+        items = doc["articles"]
         ok = has_keys(items, "title", "description")
         pairs = F.transform(items, lambda e: F.struct(e["title"].alias("title"), e["description"].alias("content")))
     elif feed == "reddit":
-        items = F.transform(F.from_json(body, REDDIT_BODY)["data"]["children"], lambda c: c["data"])
+        doc = parse_body(body, REDDIT_BODY)
+        items = F.transform(doc["data"]["children"], lambda c: c["data"])
         ok = has_keys(items, "title", "selftext")
         pairs = F.transform(items, lambda e: F.struct(e["title"].alias("title"), e["selftext"].alias("content")))
     else:
-        items = F.from_json(body, WIKIPEDIA_BODY)["query"]["recentchanges"]
+        doc = parse_body(body, WIKIPEDIA_BODY)
+        items = doc["query"]["recentchanges"]
         ok = has_keys(items, "title")
         pairs = F.transform(
             items,
@@ -110,7 +141,7 @@ def _entries(feed: str, body: Column) -> Column:
                 F.when(F.map_contains_key(e, "comment"), e["comment"]).otherwise(F.lit("")).alias("content"),
             ),
         )
-    return F.when(ok, pairs)
+    return F.when(complete_json(doc, body) & ok, pairs)
 
 
 def list_feed_entries(usable: DataFrame, feeds: list[str] = LIST_FEEDS) -> DataFrame:
@@ -178,7 +209,7 @@ def story_positions(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
 
     Responses whose body is not a JSON array give no rows.
     """
-    lists = usable.filter(F.col("feed") == "hackernews").select(
+    lists = usable.filter((F.col("feed") == "hackernews") & is_json_document(F.col("body"))).select(
         "response_id", "cycle_id", F.from_json("body", STORY_LIST_BODY).alias("_ids")
     )
     return lists.filter(F.col("_ids").isNotNull()).select(

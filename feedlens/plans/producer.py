@@ -22,12 +22,13 @@ DEFAULT_SEED = 20260302
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.usable_responses(read_responses(spark, data_dir), read_feeds(spark, data_dir))
+    """Answered responses of enabled feeds; the ingest operators check JSON as they parse."""
+    return I.answered_responses(read_responses(spark, data_dir), read_feeds(spark, data_dir))
 
 
 def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses that can yield records, one row per response id."""
-    return _usable(spark, data_dir)
+    return I.usable_responses(read_responses(spark, data_dir), read_feeds(spark, data_dir))
 
 
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +110,7 @@ def feed_producer_job(
 
 def cycle_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_responses(spark, data_dir)
-    usable = I.usable_responses(responses, read_feeds(spark, data_dir))
-    return feed_reports.cycle_record_counts(responses, usable)
+    return feed_reports.cycle_record_counts(responses, _usable(spark, data_dir))
 
 
 def feed_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,7 +254,7 @@ def stream_feed_producer(
     feeds = read_feeds(spark, data_dir)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        messages = produce(ingest.usable_responses(batch, feeds), send, seed)
+        messages = produce(ingest.answered_responses(batch, feeds), send, seed)
         as_frames(messages, TOPIC).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     bounds = responses.agg(F.min("cycle_id").alias("lo"), F.max("cycle_id").alias("hi")).first()
