@@ -63,22 +63,35 @@ def run_result(
     result: StreamResult,
     now: int | None = DEFAULT_NOW,
     output_mode: str = "complete",
+    timed: bool = True,
 ) -> DataFrame:
     """Run one windowed result over the replayed topic and return its final output.
 
-    In complete mode that is the last emitted result (sorted as emitted); in
-    update and append mode it is every emitted row with its ``batch_id``.
+    ``timed`` keeps the result's own processing-time trigger and stops once
+    the whole backlog is consumed; otherwise the backlog is read with
+    ``availableNow`` one slice per micro-batch.  In complete mode the output
+    is the last emitted result (sorted as emitted); in update and append mode
+    it is every emitted row with its ``batch_id``.
     """
     work = new_work_dir(spark, f"stream-{result.name}")
-    query = processor.start_result(
-        _topic_stream(spark, data_dir, now),
-        result,
-        f"{work}/checkpoint",
-        f"{work}/result",
-        output_mode=output_mode,
-        trigger={"availableNow": True},
-    )
-    _await(query)
+    folder = replay_topic(spark, data_dir)
+    if timed:
+        frames = read_topic_folder(spark, folder)
+        query = processor.start_result(
+            processor.enriched_stream(frames, now), result, f"{work}/checkpoint", f"{work}/result",
+            output_mode=output_mode,
+        )
+        processor.drain_and_stop([query], spark.read.parquet(folder).count(), TIMEOUT_SECONDS)
+    else:
+        query = processor.start_result(
+            _topic_stream(spark, data_dir, now),
+            result,
+            f"{work}/checkpoint",
+            f"{work}/result",
+            output_mode=output_mode,
+            trigger={"availableNow": True},
+        )
+        _await(query)
     out = spark.read.parquet(f"{work}/result")
     if output_mode == "complete" and result.sort_keys:
         out = out.orderBy(*result.sort_columns())
@@ -125,19 +138,19 @@ def stream_late_data(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW)
     Rows behind the 10-minute watermark still count, so the final result
     equals the batch count over the whole table.
     """
-    return run_result(spark, data_dir, WINDOW_COUNTS, now)
+    return run_result(spark, data_dir, WINDOW_COUNTS, now, timed=False)
 
 
 def stream_source_stats_update(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Source stats in update mode: each batch emits the windows it changed;
     rows behind the watermark are dropped and finished windows leave the state."""
-    return run_result(spark, data_dir, STATS_ONLY, now, output_mode="update")
+    return run_result(spark, data_dir, STATS_ONLY, now, output_mode="update", timed=False)
 
 
 def stream_source_stats_append(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Source stats in append mode: each window is emitted once, when the
     watermark passes its end; windows still open at the end are not emitted."""
-    return run_result(spark, data_dir, STATS_ONLY, now, output_mode="append")
+    return run_result(spark, data_dir, STATS_ONLY, now, output_mode="append", timed=False)
 
 
 def _utc(text: str) -> datetime:
@@ -170,6 +183,7 @@ def _run_query_set(spark: SparkSession, data_dir: str, now: int | None) -> str:
         f"{work}/checkpoints",
         f"{work}/archive",
         results_root=f"{work}/results",
+        print_rows=20,
     )
     processor.drain_and_stop(queries, backlog, TIMEOUT_SECONDS)
     return work

@@ -72,15 +72,25 @@ def enriched_stream(frames: DataFrame, now: int | Column | None = None) -> DataF
     return records.decode_and_enrich(frames, now)
 
 
-def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
+def overwrite_sink(
+    path: str, result: StreamResult | None = None, print_rows: int = 0
+) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink keeping the latest emitted result in ``path``.
 
     Each complete-mode trigger re-emits the whole result, so overwriting
     leaves the current state; a retried batch rewrites the same content.
+    With ``print_rows`` the first rows of each emitted result are also
+    printed untruncated under the query's name, as a console sink would.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
+        if print_rows and result is not None:
+            print(f"-- {result.name}, batch {batch_id}")
+            emitted = batch.sparkSession.read.parquet(path)
+            if result.sort_keys:
+                emitted = emitted.orderBy(*result.sort_columns())
+            emitted.show(print_rows, truncate=False)
 
     return write
 
@@ -104,6 +114,7 @@ def start_result(
     output_mode: str = "complete",
     trigger: dict | None = None,
     console: bool = False,
+    print_rows: int = 0,
 ) -> StreamingQuery:
     """Start one windowed result.
 
@@ -120,7 +131,11 @@ def start_result(
     )
     if console:
         return writer.format("console").option("truncate", "false").start()
-    sink = overwrite_sink(sink_path) if output_mode == "complete" else append_batches_sink(sink_path)
+    sink = (
+        overwrite_sink(sink_path, result, print_rows)
+        if output_mode == "complete"
+        else append_batches_sink(sink_path)
+    )
     return writer.foreachBatch(sink).start()
 
 
@@ -139,6 +154,7 @@ def start_query_set(
     results_root: str | None = None,
     console: bool = False,
     names: list[str] | None = None,
+    print_rows: int = 0,
 ) -> list[StreamingQuery]:
     """Start the seven windowed results and the archive on their own timed triggers."""
     queries = [
@@ -148,6 +164,7 @@ def start_query_set(
             f"{checkpoint_root}/{n}",
             None if console else f"{results_root}/{n}",
             console=console,
+            print_rows=print_rows,
         )
         for n in (names or list(RESULTS))
     ]

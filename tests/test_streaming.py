@@ -105,3 +105,92 @@ def test_query_set_reports_eight_queries(spark, sf01):
     summary = {r.query_name: r.rows for r in jobs.stream_query_set(spark, sf01).collect()}
     assert len(summary) == 8
     assert summary["parquet_sink"] == spark.read.parquet(f"{sf01}/messages.parquet").count()
+
+
+# --- watermark semantics on hand-built micro-batches ------------------------
+
+T = 1704067200  # 2024-01-01 00:00:00 UTC
+BATCH_MINUTES = [[0, 1], [60], [61], [2], [120]]
+
+
+def land_minute_batches(spark, folder, batches, start_offset=0):
+    """One file per micro-batch of made-up frames with event times in minutes after T."""
+    import datetime
+    import time as _time
+
+    offset = start_offset
+    for minutes in batches:
+        rows = []
+        for m in minutes:
+            value = '{"source": "news_api", "title": "t", "content": "c", "timestamp": %d, "producer_timestamp": %d}' % (
+                T + 60 * m, T + 60 * m)
+            broker = datetime.datetime.fromtimestamp(T + 60 * m, datetime.timezone.utc)
+            rows.append((None, bytearray(value.encode()), "web-data-stream", 0, offset, broker, 0))
+            offset += 1
+        from feedlens.functions.schemas import FRAME_SCHEMA
+
+        spark.createDataFrame(rows, FRAME_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        _time.sleep(0.2)
+    return offset
+
+
+def run_counts(spark, folder, mode):
+    from feedlens.operators.stats import event_counts
+    from feedlens.sources.topic import read_topic_folder
+    from feedlens.streaming import processor
+    from feedlens.streaming.processor import StreamResult
+
+    work = new_work_dir(spark, "watermark-golden")
+    result = StreamResult("minute_counts", lambda e, s: event_counts(e, 5), "30 seconds")
+    enriched = processor.enriched_stream(read_topic_folder(spark, folder, 1), now=T + 1000)
+    query = processor.start_result(enriched, result, f"{work}/ckpt", f"{work}/out", output_mode=mode,
+                                   trigger={"availableNow": True})
+    query.awaitTermination(300)
+    assert query.exception() is None
+    return spark.read.parquet(f"{work}/out")
+
+
+def test_watermark_modes(spark):
+    folder = new_work_dir(spark, "minute-batches")
+    land_minute_batches(spark, folder, BATCH_MINUTES)
+
+    complete = {(r.window_start - T) // 60: r["count"] for r in run_counts(spark, folder, "complete").collect()}
+    assert complete == {0: 3, 60: 2, 120: 1}
+
+    update = run_counts(spark, folder, "update").collect()
+    emitted = {}
+    for r in sorted(update, key=lambda r: r.batch_id):
+        emitted.setdefault((r.window_start - T) // 60, []).append(r["count"])
+    assert emitted == {0: [2], 60: [1, 2], 120: [1]}
+
+    append = {(r.window_start - T) // 60: r["count"] for r in run_counts(spark, folder, "append").collect()}
+    assert append == {0: 2, 60: 2}
+
+
+def test_archive_restart_on_minute_batches(spark):
+    from feedlens.sources.topic import read_topic_folder
+    from feedlens.streaming import processor
+
+    work = new_work_dir(spark, "restart-golden")
+    landing, out, ckpt = f"{work}/landing", f"{work}/archive", f"{work}/ckpt"
+    offset = land_minute_batches(spark, landing, BATCH_MINUTES[:3])
+    for expected, more in [(4, None), (6, BATCH_MINUTES[3:])]:
+        if more:
+            land_minute_batches(spark, landing, more, offset)
+        enriched = processor.enriched_stream(read_topic_folder(spark, landing), now=T + 1000)
+        query = processor.start_archive(enriched, out, ckpt, trigger={"availableNow": True})
+        query.awaitTermination(300)
+        assert read_archive(spark, out).count() == expected
+
+
+def test_window_stats_count_every_timed_row(spark, sf01):
+    stats_rows = messages.source_stats(spark, sf01).agg(F.sum("record_count")).first()[0]
+    timed = messages.enrich_records(spark, sf01).filter(F.col("event_time").isNotNull()).count()
+    assert stats_rows == timed
+
+
+def test_multi_batch_results_equal_batch(spark, sf01):
+    from feedlens.streaming.processor import RESULTS
+
+    multi = jobs.run_result(spark, sf01, RESULTS["text_analysis"], timed=False)
+    same(multi, messages.content_terms(spark, sf01))
