@@ -5,17 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.words import word_count
+from feedlens.session import new_work_dir
 from feedlens.sources.tables import read_corpus_lines
 
 
-def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word frequencies over every line of the landed text files."""
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies over every line of the landed text files (lazy plan)."""
     return word_count(read_corpus_lines(spark, data_dir))
 
 
 def write_word_counts(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Run the job and write the (word, count) table as Parquet."""
-    word_count_job(spark, data_dir).write.mode("errorifexists").parquet(out_path)
+    word_counts(spark, data_dir).write.mode("errorifexists").parquet(out_path)
+
+
+def word_count_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The whole job: count words of every line, write the (word, count) table, return it.
+
+    Without ``out_path`` the table goes to a new folder under the checkpoint root.
+    """
+    out_path = out_path or new_work_dir(spark, "word-counts")
+    write_word_counts(spark, data_dir, out_path)
+    return spark.read.parquet(out_path)
 
 
 def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
