@@ -63,8 +63,8 @@ RESPONSE_COLUMNS = ["response_id", "cycle_id", "feed", "url", "item_id", "status
 def answered_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     """Distinct responses of enabled feeds that answered (status below 400, body present).
 
-    Story item lookups are all kept, since the story-list ingestion judges
-    them.  JSON validity is not checked here: the ingest operators check it
+    Story item lookups are all kept, since the story-list ingestion decides
+    on them.  JSON validity is not checked here: the ingest operators check it
     while parsing, so a body is parsed once.
     """
     catalogue = bounded_broadcast(known_feeds(feeds), CATALOGUE_MAX_ROWS)
@@ -78,7 +78,7 @@ def usable_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
 
     The feed must be enabled in the catalogue; status must be below 400 and
     the body present; JSON feeds need a complete, valid JSON body.  Story item
-    lookups are all kept, since the story-list ingestion judges them.
+    lookups are all kept, since the story-list ingestion decides on them.
     """
     answered = answered_responses(responses, feeds)
     valid = ~F.col("feed").isin(API_FEEDS) | (F.col("feed") == ITEM_FEED) | is_json_document(F.col("body"))

@@ -277,7 +277,7 @@ def stream_feed_producer(
         land_slices(part, landing, "cycle_id", SLICES // 2 or 1, FILES_PER_SLICE, cluster_col="cycle_id")
         query = (
             spark.readStream.schema(RESPONSE_SCHEMA)
-            .option("maxFilesPerTrigger", 1)
+            .option("maxFilesPerTrigger", FILES_PER_SLICE)
             .parquet(landing)
             .writeStream.queryName("feed_producer")
             .option("checkpointLocation", checkpoint)
