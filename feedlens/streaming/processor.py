@@ -172,14 +172,24 @@ def start_query_set(
     return queries
 
 
-def run_until_any_ends(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query ends, then stop all (the live job's lifecycle)."""
+def run_until_any_ends(
+    spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0
+) -> None:
+    """Block until one of ``queries`` ends, then stop all (the live job's lifecycle).
+
+    Watches these queries only, so queries of the same session that ended
+    earlier do not end the wait.  A failure of the query that ended is raised.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            time.sleep(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
 def processed_rows(query: StreamingQuery, seen: dict[int, int]) -> int:
