@@ -112,7 +112,30 @@ __all__ = [
     "ENRICHED_SCHEMA",
     "KEYED_SCHEMA",
     "archive_stream_writer",
+    "compact_archive",
     "merge_into_archive",
     "read_archive",
     "write_archive",
 ]
+
+
+def compact_archive(
+    spark: SparkSession, path: str, out_path: str, rows_per_file: int = 1_000_000
+) -> None:
+    """Rewrite the archive at ``path`` into ``out_path`` with fewer, larger files.
+
+    Rows are range-partitioned on (source, event_time): a dominant source is
+    split over many files instead of landing in one task, and each file covers
+    a narrow time range, so its Parquet statistics prune event-time filters.
+    The row count picks the number of files; rows are not changed.
+    """
+    archived = read_archive(spark, path)
+    rows = archived.count()
+    files = max(1, -(-rows // rows_per_file))
+    (
+        archived.repartitionByRange(files, "source", "event_time")
+        .sortWithinPartitions("source", "event_time")
+        .write.mode("errorifexists")
+        .partitionBy("source")
+        .parquet(out_path)
+    )

@@ -19,7 +19,7 @@ from feedlens.functions.time import DEFAULT_NOW, DEFAULT_SEND
 from feedlens.operators import ingest, stats
 from feedlens.operators.words import word_count
 from feedlens.session import new_work_dir
-from feedlens.sources.archive import read_archive
+from feedlens.sources.archive import compact_archive, read_archive
 from feedlens.sources.tables import read_corpus_lines, read_feeds, read_messages, read_responses
 from feedlens.sources.topic import as_frames, read_topic_folder
 from feedlens.streaming import processor
@@ -173,6 +173,24 @@ def stream_restart(
     return read_archive(spark, archive)
 
 
+def archive_compaction(
+    spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW, rows_per_file: int = 20_000
+) -> DataFrame:
+    """Stream the topic into the archive in small micro-batches, then compact it.
+
+    Micro-batch appends leave many small files per source partition; the
+    compaction rewrites them into range-partitioned files of about
+    ``rows_per_file`` rows.  Returns the compacted archive, row for row the
+    same as the streamed one.
+    """
+    work = new_work_dir(spark, "archive-compaction")
+    frames = read_topic_folder(spark, replay_topic(spark, data_dir), FILES_PER_SLICE)
+    enriched = processor.enriched_stream(frames, now)
+    _await(processor.start_archive(enriched, f"{work}/archive", f"{work}/ckpt", trigger={"availableNow": True}))
+    compact_archive(spark, f"{work}/archive", f"{work}/compacted", rows_per_file)
+    return read_archive(spark, f"{work}/compacted")
+
+
 def _run_query_set(spark: SparkSession, data_dir: str, now: int | None) -> str:
     """Start the eight queries on the replayed topic, drain it, stop them; return the work folder."""
     work = new_work_dir(spark, "stream-processor")

@@ -194,3 +194,13 @@ def test_multi_batch_results_equal_batch(spark, sf01):
 
     multi = jobs.run_result(spark, sf01, RESULTS["text_analysis"], timed=False)
     same(multi, messages.content_terms(spark, sf01))
+
+
+def test_compaction_keeps_rows_and_cuts_files(spark, sf01):
+    import glob
+
+    compacted = jobs.archive_compaction(spark, sf01)
+    same(compacted, archive.archive_roundtrip(spark, sf01))
+    path = compacted.inputFiles()[0].split("/source=")[0].replace("file:", "")
+    files = glob.glob(f"{path}/source=*/*.parquet")
+    assert 0 < len(files) <= 2 * max(1, -(-compacted.count() // 20_000)) + 12
