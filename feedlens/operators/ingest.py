@@ -215,7 +215,6 @@ def story_positions(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
     return lists.filter(F.col("_ids").isNotNull()).select(
         "response_id",
         "cycle_id",
-        F.size("_ids").alias("_listed"),
         F.posexplode(F.slice("_ids", 1, limit)).alias("pos", "item_id"),
     )
 

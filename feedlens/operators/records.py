@@ -139,17 +139,27 @@ def quarantine_reason(value: Column, decoded_timestamp: Column) -> Column:
 
 
 def split_quarantine(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split frames into (quarantined with reason, passed on unchanged)."""
-    decoded_ts = F.when(
-        is_complete_json(parse_value(F.col("value")), F.col("value")),
-        parse_value(F.col("value"))["timestamp"],
+    """Split frames into (quarantined with reason, passed on unchanged).
+
+    The value is parsed once, inside a generator, so the filters that split
+    the frames cannot re-run the parse.
+    """
+    columns = frames.columns
+    base = frames.withColumnRenamed("timestamp", "_broker_time")
+    parsed = base.select("*", F.inline(F.array(parse_value(F.col("value")))))
+    complete = F.when(F.col("_corrupt").isNull(), F.lit(True)).otherwise(
+        F.try_parse_json(F.col("value").cast("string")).isNotNull()
+    )
+    tagged = (
+        parsed.withColumn("_reason", quarantine_reason(F.col("value"), F.when(complete, F.col("timestamp"))))
+        .drop(*RECORD_FIELDS, "_corrupt")
+        .withColumnRenamed("_broker_time", "timestamp")
     )
-    tagged = frames.withColumn("_reason", quarantine_reason(F.col("value"), decoded_ts))
     bad = tagged.filter(F.col("_reason").isNotNull()).select(
         "partition",
         "offset",
         F.col("_reason").alias("reason"),
         F.col("value").cast("string").alias("value_text"),
     )
-    good = tagged.filter(F.col("_reason").isNull()).drop("_reason")
+    good = tagged.filter(F.col("_reason").isNull()).select(*columns)
     return bad, good

@@ -213,3 +213,31 @@ def test_fallback_thresholds(spark):
     filled = ingest.fallback_fill(usable(spark, rows))
     got = {r.cycle_id: r["count"] for r in filled.groupBy("cycle_id").count().collect()}
     assert got == {0: 3, 1: 12, 2: 10}
+
+
+def test_quarantine_reasons_and_pass_through(spark):
+    from feedlens.operators.records import split_quarantine
+
+    # made-up frames: good, null, empty, malformed, array, missing time, quoted time
+    values = [
+        b'{"source": "blog", "timestamp": 1704067200}',
+        None,
+        b"",
+        b'{"source": "blog", "tim',
+        b'[{"timestamp": 1}]',
+        b'{"source": "blog"}',
+        b'{"source": "blog", "timestamp": "1704067200"}',
+    ]
+    import datetime
+
+    broker = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    frames = spark.createDataFrame(
+        [(None, bytearray(v) if v is not None else None, "web-data-stream", 0, i, broker, 0) for i, v in enumerate(values)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    bad, good = split_quarantine(frames)
+    assert {r.offset: r.reason for r in bad.collect()} == {
+        1: "no_value", 2: "no_value", 3: "not_object", 4: "not_object", 5: "no_event_time", 6: "no_event_time",
+    }
+    assert good.columns == frames.columns
+    assert [r.offset for r in good.collect()] == [0]
