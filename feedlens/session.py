@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,29 +20,39 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        master = spark.sparkContext.master
+        master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a shared folder on a cluster (master {master})"
+                f"{CHECKPOINT_CONF} must name a shared folder on a cluster (master {master!r})"
             )
         root = tempfile.mkdtemp(prefix="feedlens-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    context = _context(spark)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A path under the checkpoint root that no earlier run has used."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def default_parallelism(spark: SparkSession) -> int | None:
+    """Cores available to the session, when the session can tell."""
+    context = _context(spark)
+    if context is not None:
+        return context.defaultParallelism
+    value = spark.conf.get("spark.default.parallelism", None)
+    return int(value) if value else None
 
 
-def local_dir_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.isdir(path.replace("file://", "").replace("file:", ""))
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A path under the checkpoint root that no earlier run has used."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
