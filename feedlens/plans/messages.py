@@ -18,6 +18,7 @@ from feedlens.session import new_work_dir
 
 
 def enriched_messages(spark: SparkSession, data_dir: str, now: int | None = DEFAULT_NOW) -> DataFrame:
+    """Every topic frame decoded and enriched with the processing clock ``now``."""
     return records.decode_and_enrich(read_messages(spark, data_dir), now)
 
 
@@ -42,22 +43,27 @@ def source_stats(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) ->
 
 
 def news_title_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """news_api title words (single-space split, case kept, 4+ characters) per 15-minute window."""
     return terms.news_title_terms(enriched_messages(spark, data_dir, now))
 
 
 def hackernews_title_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """hackernews title words (single-space split, case kept, 4+ characters) per 15-minute window."""
     return terms.hackernews_title_terms(enriched_messages(spark, data_dir, now))
 
 
 def reddit_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Words of reddit title, a space and body per 15-minute window; null title or body adds nothing."""
     return terms.reddit_terms(enriched_messages(spark, data_dir, now))
 
 
 def wikipedia_title_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Every wikipedia title token, empty ones included, per 15-minute window."""
     return terms.wikipedia_title_terms(enriched_messages(spark, data_dir, now))
 
 
 def dataset_counts(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Records per CSV dataset URL per 30-minute window."""
     return stats.dataset_counts(enriched_messages(spark, data_dir, now))
 
 
@@ -108,6 +114,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) ->
 
 
 def title_repeat_counts(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """(source, title) pairs sent two or more times, with first and last event time."""
     return stats.title_repeat_counts(enriched_messages(spark, data_dir, now))
 
 
@@ -117,6 +124,7 @@ def source_name_variants(spark: SparkSession, data_dir: str, now: int = DEFAULT_
 
 
 def dataset_field_profile(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Per dataset URL and CSV field: records carrying it, empty values, distinct values."""
     return stats.dataset_field_profile(enriched_messages(spark, data_dir, now))
 
 
@@ -127,27 +135,33 @@ def top_terms_per_window(spark: SparkSession, data_dir: str, now: int = DEFAULT_
 
 
 def shared_title_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Title words used by at least two API feeds in the same 15-minute window."""
     return terms.shared_title_terms(enriched_messages(spark, data_dir, now))
 
 
 def rising_content_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Content words whose count at least triples from one 10-minute window to the next."""
     counts = terms.content_terms(enriched_messages(spark, data_dir, now), sort=False)
     return terms.rising_terms(counts)
 
 
 def source_share(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Each source's share of the records of its 5-minute window."""
     return stats.source_share(stats.source_stats(enriched_messages(spark, data_dir, now)))
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Approximate median, 90th and 99th percentile latency per source."""
     return sketches.latency_quantiles(enriched_messages(spark, data_dir, now))
 
 
 def top_content_terms_approx(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Twenty most frequent content words per 10-minute window with their counts."""
     return sketches.top_content_terms_approx(enriched_messages(spark, data_dir, now))
 
 
 def distinct_titles_approx(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Approximate distinct titles per source and UTC day."""
     return sketches.distinct_titles_approx(enriched_messages(spark, data_dir, now))
 
 

@@ -32,34 +32,42 @@ def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per article of each usable news response."""
     return I.ingest_news(_usable(spark, data_dir))
 
 
 def ingest_reddit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per post of each usable reddit listing."""
     return I.ingest_reddit(_usable(spark, data_dir))
 
 
 def ingest_wikipedia(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per recent change of each usable wikipedia response."""
     return I.ingest_wikipedia(_usable(spark, data_dir))
 
 
 def ingest_hackernews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per story found among the first 20 listed ids of each cycle."""
     return I.ingest_hackernews(_usable(spark, data_dir))
 
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per well-formed line of each usable CSV response."""
     return I.ingest_csv(_usable(spark, data_dir))
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the four API feeds together, duplicates kept."""
     return I.union_feeds(_usable(spark, data_dir))
 
 
 def fallback_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API records plus all CSV records of cycles with fewer than 10 API records."""
     return I.fallback_fill(_usable(spark, data_dir))
 
 
 def sample_cycle(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """At most 50 seeded, uniformly chosen records per cycle."""
     return I.sample_cycle(I.fallback_fill(_usable(spark, data_dir)), seed=seed)
 
 
@@ -109,13 +117,16 @@ def feed_producer_job(
 
 
 def cycle_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cycle: API and CSV records, whether the fallback applies, how many are sent."""
     responses = read_responses(spark, data_dir)
     return feed_reports.cycle_record_counts(responses, _usable(spark, data_dir))
 
 
 def feed_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses that gave no record, with the first reason that applies."""
     return feed_reports.feed_failure_report(read_responses(spark, data_dir), read_feeds(spark, data_dir))
 
 
 def hackernews_item_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per story list: stories found, failed, never landed, and item rows ignored."""
     return feed_reports.hackernews_item_misses(_usable(spark, data_dir))

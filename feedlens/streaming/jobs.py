@@ -99,30 +99,37 @@ def run_result(
 
 
 def stream_source_stats(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Source statistics kept as streaming state, complete mode, 30-second trigger."""
     return run_result(spark, data_dir, RESULTS["stats_analysis"], now)
 
 
 def stream_content_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Content terms kept as streaming state, complete mode, 30-second trigger."""
     return run_result(spark, data_dir, RESULTS["text_analysis"], now)
 
 
 def stream_news_title_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """news_api title terms kept as streaming state, complete mode, 60-second trigger."""
     return run_result(spark, data_dir, RESULTS["news_api_analysis"], now)
 
 
 def stream_hackernews_title_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """hackernews title terms kept as streaming state, complete mode, 60-second trigger."""
     return run_result(spark, data_dir, RESULTS["hackernews_analysis"], now)
 
 
 def stream_reddit_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """reddit terms kept as streaming state, complete mode, 60-second trigger."""
     return run_result(spark, data_dir, RESULTS["reddit_analysis"], now)
 
 
 def stream_wikipedia_title_terms(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """wikipedia title terms kept as streaming state, complete mode, 60-second trigger."""
     return run_result(spark, data_dir, RESULTS["wikipedia_analysis"], now)
 
 
 def stream_dataset_counts(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Dataset counts kept as streaming state, complete mode, 60-second trigger."""
     return run_result(spark, data_dir, RESULTS["public_dataset_analysis"], now)
 
 

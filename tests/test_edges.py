@@ -84,3 +84,13 @@ def test_stop_all_when_one_ends(spark, sf01):
     processor.run_until_any_ends(spark, [ends, keeps_running])
     assert not ends.isActive and not keeps_running.isActive
     assert spark.read.parquet(f"{work}/ra").agg(F.sum("record_count")).first()[0] > 0
+
+
+def test_command_line_runs_a_job(spark, sf01, tmp_path):
+    from feedlens.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"content_terms", "feed_producer_job", "stream_restart", "word_count_job"} <= set(registry)
+    out = str(tmp_path / "stats")
+    assert main(["run", "source_stats", sf01, out]) == 0
+    assert spark.read.parquet(out).count() == registry["source_stats"](spark, sf01).count()
