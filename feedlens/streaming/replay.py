@@ -22,30 +22,31 @@ def land_slices(
     slices: int = 4,
     files_per_slice: int = 2,
     cluster_col: str | None = None,
-    start: int = 0,
 ) -> int:
-    """Append ``df`` to ``folder`` in ``slices`` ranges of ``order_col``; return the slice count.
+    """Append ``df`` to ``folder`` in ``slices`` equal ranges of ``order_col``; return the count.
 
-    ``order_col`` must be numeric or a timestamp.  Rows with a null order go
-    to the first slice.  With ``cluster_col`` each value's rows share one file
-    (so one micro-batch), whichever way the files are batched.
+    ``order_col`` must be numeric or a timestamp.  Each slice is a plain range
+    predicate on the column, so its scan is pruned by Parquet statistics.
+    Rows with a null order go to the first slice.  With ``cluster_col`` each
+    value's rows share one file (so one micro-batch), whichever way the files
+    are batched.
     """
     order = F.col(order_col)
-    if dict(df.dtypes)[order_col].startswith("timestamp"):
-        order = F.unix_micros(order)
-    keyed = df.withColumn("_order", order.cast("double"))
-    bounds = keyed.agg(F.min("_order").alias("lo"), F.max("_order").alias("hi")).first()
+    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     lo, hi = bounds.lo, bounds.hi
     if lo is None:
         df.limit(0).write.mode("append").parquet(folder)
         return 0
-    width = (hi - lo) / slices if hi > lo else 1.0
-    index = F.least(F.floor((F.col("_order") - F.lit(lo)) / F.lit(width)), F.lit(slices - 1))
-    sliced = keyed.withColumn("_slice", F.coalesce(index, F.lit(0)).cast("int"))
-    for i in range(start, slices):
-        part = sliced.filter(F.col("_slice") == i).drop("_order", "_slice")
-        part = part.repartition(files_per_slice, cluster_col) if cluster_col else part.repartition(files_per_slice)
-        part.write.mode("append").parquet(folder)
+    cuts = [lo + (hi - lo) * i / slices for i in range(1, slices)]
+    edges = [None, *cuts, None]
+    for i in range(slices):
+        low, high = edges[i], edges[i + 1]
+        cond = F.lit(True) if low is None else order >= F.lit(low)
+        if high is not None:
+            cond = cond & (order < F.lit(high))
+        if i == 0:
+            cond = cond | order.isNull()
+        land_rows(df.filter(cond), folder, files_per_slice, cluster_col)
     return slices
 
 
@@ -56,4 +57,5 @@ def land_rows(df: DataFrame, folder: str, files: int = 2, cluster_col: str | Non
 
 
 def landing_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the checkpoint root to land a replay of ``name`` in."""
     return new_work_dir(spark, f"replay-{name}")
