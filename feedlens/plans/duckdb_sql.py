@@ -26,13 +26,18 @@ def _strip_order(sql: str) -> str:
     return head if sep else sql
 
 
-def load_sql(name: str) -> str:
-    """The statement for job ``name`` with its subqueries expanded."""
+def load_sql(name: str, enriched: str | None = None) -> str:
+    """The statement for job ``name`` with its subqueries expanded.
+
+    ``enriched`` replaces the decoded-topic relation with another query of
+    the same columns, to state the same job over other enriched records.
+    """
     sql = _raw(name)
     for sub in _SUBQUERIES:
         token = "{" + sub + "}"
         if token in sql:
-            sql = sql.replace(token, _strip_order(load_sql(sub)))
+            body = enriched if sub == "enriched_messages" and enriched else load_sql(sub, enriched)
+            sql = sql.replace(token, _strip_order(body))
     for token, name in _PREFIXES.items():
         sql = sql.replace("{" + token + "}", _raw(name))
     return sql
