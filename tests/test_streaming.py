@@ -192,8 +192,19 @@ def test_window_stats_count_every_timed_row(spark, sf01):
 def test_multi_batch_results_equal_batch(spark, sf01):
     from feedlens.streaming.processor import RESULTS
 
-    multi = jobs.run_result(spark, sf01, RESULTS["text_analysis"], timed=False)
-    same(multi, messages.content_terms(spark, sf01))
+    batch = {
+        "text_analysis": messages.content_terms,
+        "stats_analysis": messages.source_stats,
+        "news_api_analysis": messages.news_title_terms,
+        "hackernews_analysis": messages.hackernews_title_terms,
+        "reddit_analysis": messages.reddit_terms,
+        "wikipedia_analysis": messages.wikipedia_title_terms,
+        "public_dataset_analysis": messages.dataset_counts,
+    }
+    assert set(batch) == set(RESULTS)
+    for name, job in batch.items():
+        multi = jobs.run_result(spark, sf01, RESULTS[name], timed=False)
+        same(multi, job(spark, sf01))
 
 
 def test_compaction_keeps_rows_and_cuts_files(spark, sf01):
