@@ -37,10 +37,12 @@ ITEM_BODY = "map<string,string>"
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Responses landed twice (same ``response_id``) count once.
 
-    Every feed branch of a plan starts from this one shuffle, which Spark
-    runs once and reuses.
+    Repeats are whole copies, so cycle and feed join the key without changing
+    the result.  A feed branch's filter then runs below the de-duplicating
+    shuffle, and each branch shuffles only its own feed's responses instead
+    of every body.
     """
-    return responses.dropDuplicates(["response_id"])
+    return responses.dropDuplicates(["response_id", "cycle_id", "feed"])
 
 
 def known_feeds(feeds: DataFrame) -> DataFrame:
@@ -147,7 +149,10 @@ def _entries(feed: str, body: Column) -> Column:
 def list_feed_entries(usable: DataFrame, feeds: list[str] = LIST_FEEDS) -> DataFrame:
     """One row per usable news, reddit or wikipedia response with its entries array.
 
-    Each body is parsed with the schema of its own feed only.
+    Each body is parsed with the schema of its own feed only.  ``_entries``
+    is null for a response that yields nothing; there is deliberately no
+    filter on it, since Catalyst would inline the parse into the predicate
+    and run it twice, and exploding a null array yields no rows anyway.
     """
     entries = None
     for feed in feeds:
@@ -161,7 +166,6 @@ def list_feed_entries(usable: DataFrame, feeds: list[str] = LIST_FEEDS) -> DataF
             F.col("feed").alias("source"),
             entries.alias("_entries"),
         )
-        .filter(F.col("_entries").isNotNull())
     )
 
 
@@ -212,7 +216,7 @@ def story_positions(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
     lists = usable.filter((F.col("feed") == "hackernews") & is_json_document(F.col("body"))).select(
         "response_id", "cycle_id", F.from_json("body", STORY_LIST_BODY).alias("_ids")
     )
-    return lists.filter(F.col("_ids").isNotNull()).select(
+    return lists.select(
         "response_id",
         "cycle_id",
         F.posexplode(F.slice("_ids", 1, limit)).alias("pos", "item_id"),
@@ -343,7 +347,8 @@ def union_feeds(usable: DataFrame) -> DataFrame:
 def api_counts(usable: DataFrame) -> DataFrame:
     """API records per cycle, counted from list sizes without exploding."""
     lists, stories = _api_parts(usable)
-    per_list = lists.groupBy("cycle_id").agg(F.sum(F.size("_entries")).alias("n"))
+    sizes = F.when(F.col("_entries").isNotNull(), F.size("_entries")).otherwise(F.lit(0))
+    per_list = lists.groupBy("cycle_id").agg(F.sum(sizes).alias("n"))
     per_story = stories.groupBy("cycle_id").agg(F.count("*").alias("n"))
     return per_list.unionByName(per_story).groupBy("cycle_id").agg(F.sum("n").alias("api_records"))
 

@@ -154,9 +154,7 @@ def dataset_field_profile(enriched: DataFrame) -> DataFrame:
     """
     fields = (
         enriched.filter(F.col("source") == "public_dataset")
-        .select("dataset_url", F.from_json("content", "map<string,string>").alias("m"))
-        .filter(F.col("m").isNotNull())
-        .select("dataset_url", F.explode("m").alias("field", "value"))
+        .select("dataset_url", F.explode(F.from_json("content", "map<string,string>")).alias("field", "value"))
     )
     per_value = fields.groupBy("dataset_url", "field", "value").agg(
         F.count("*").alias("n"),
