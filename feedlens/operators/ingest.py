@@ -116,24 +116,24 @@ def complete_json(doc: Column, body: Column) -> Column:
     return F.when(doc["_corrupt"].isNull(), F.lit(True)).otherwise(is_json_document(body))
 
 
-def _entries(feed: str, body: Column) -> Column:
-    """Array of (title, content) entries of one list-shaped feed, or null.
+LIST_BODIES = {"news_api": NEWS_BODY, "reddit": REDDIT_BODY, "wikipedia": WIKIPEDIA_BODY}
+
+
+def _entries(feed: str, doc: Column, body: Column) -> Column:
+    """Array of (title, content) entries of one parsed list-feed body, or null.
 
     Null when the body is not complete JSON, the list is missing or an entry
     lacks a required key.
     """
     if feed == "news_api":
-        doc = parse_body(body, NEWS_BODY)
         items = doc["articles"]
         ok = has_keys(items, "title", "description")
         pairs = F.transform(items, lambda e: F.struct(e["title"].alias("title"), e["description"].alias("content")))
     elif feed == "reddit":
-        doc = parse_body(body, REDDIT_BODY)
         items = F.transform(doc["data"]["children"], lambda c: c["data"])
         ok = has_keys(items, "title", "selftext")
         pairs = F.transform(items, lambda e: F.struct(e["title"].alias("title"), e["selftext"].alias("content")))
     else:
-        doc = parse_body(body, WIKIPEDIA_BODY)
         items = doc["query"]["recentchanges"]
         ok = has_keys(items, "title")
         pairs = F.transform(
@@ -149,23 +149,27 @@ def _entries(feed: str, body: Column) -> Column:
 def list_feed_entries(usable: DataFrame, feeds: list[str] = LIST_FEEDS) -> DataFrame:
     """One row per usable news, reddit or wikipedia response with its entries array.
 
-    Each body is parsed with the schema of its own feed only.  ``_entries``
-    is null for a response that yields nothing; there is deliberately no
-    filter on it, since Catalyst would inline the parse into the predicate
-    and run it twice, and exploding a null array yields no rows anyway.
+    Each body is parsed once, with the schema of its own feed only, inside a
+    generator: filters that Catalyst infers or pushes on the entries (such as
+    the not-null filter of an explode) then stop above the parse instead of
+    repeating it.  ``_entries`` is null for a response that yields nothing.
     """
+    docs = F.struct(
+        *[F.when(F.col("feed") == f, parse_body(F.col("body"), LIST_BODIES[f])).alias(f"_doc{i}") for i, f in enumerate(feeds)]
+    )
+    parsed = usable.filter(F.col("feed").isin(feeds)).select(
+        "response_id", "cycle_id", "fetched_at", "feed", "body", F.inline(F.array(docs))
+    )
     entries = None
-    for feed in feeds:
-        entries = (F.when if entries is None else entries.when)(F.col("feed") == feed, _entries(feed, F.col("body")))
-    return (
-        usable.filter(F.col("feed").isin(feeds))
-        .select(
-            "response_id",
-            "cycle_id",
-            "fetched_at",
-            F.col("feed").alias("source"),
-            entries.alias("_entries"),
-        )
+    for i, feed in enumerate(feeds):
+        case = _entries(feed, F.col(f"_doc{i}"), F.col("body"))
+        entries = (F.when if entries is None else entries.when)(F.col("feed") == feed, case)
+    return parsed.select(
+        "response_id",
+        "cycle_id",
+        "fetched_at",
+        F.col("feed").alias("source"),
+        entries.alias("_entries"),
     )
 
 

@@ -148,14 +148,16 @@ def title_repeat_counts(enriched: DataFrame, min_records: int = 2) -> DataFrame:
 def dataset_field_profile(enriched: DataFrame) -> DataFrame:
     """Per dataset URL and CSV field: records carrying it, empty values, distinct values.
 
-    Only records whose content is the JSON text of an object take part.
-    Distinct values are counted in two hash aggregations (per value, then per
+    Only records whose content is the JSON text of an object take part; the
+    content is parsed once, inside a generator, so the not-null filter Spark
+    infers for the explode cannot repeat the parse.  Distinct values are counted in two hash aggregations (per value, then per
     field), which keeps a hot field from landing whole in one task.
     """
-    fields = (
-        enriched.filter(F.col("source") == "public_dataset")
-        .select("dataset_url", F.explode(F.from_json("content", "map<string,string>")).alias("field", "value"))
+    parsed = enriched.filter(F.col("source") == "public_dataset").select(
+        "dataset_url",
+        F.inline(F.array(F.struct(F.from_json("content", "map<string,string>").alias("_m")))),
     )
+    fields = parsed.select("dataset_url", F.explode("_m").alias("field", "value"))
     per_value = fields.groupBy("dataset_url", "field", "value").agg(
         F.count("*").alias("n"),
     )
