@@ -60,16 +60,20 @@ def running_max_before(
     )
 
 
-def late_arrivals(enriched: DataFrame, delay_seconds: int = 600) -> DataFrame:
-    """Per source: records with an event time, how many are late, and the largest lag.
+def arrival_times(enriched: DataFrame) -> DataFrame:
+    """``source, broker_us, event_us`` of every record with an event time.
 
     ``enriched`` needs ``broker_time``, ``event_time`` and ``source``.
     """
-    rows = enriched.filter(F.col("event_time").isNotNull()).select(
+    return enriched.filter(F.col("event_time").isNotNull()).select(
         "source",
         F.unix_micros("broker_time").alias("broker_us"),
         F.unix_micros("event_time").alias("event_us"),
     )
+
+
+def late_arrival_counts(rows: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Per source: records, late records and the largest lag, from :func:`arrival_times` rows."""
     marked = running_max_before(rows, "broker_us", "event_us")
     lag = F.col("watermark") - F.col("event_us")
     late = lag > delay_seconds * MICROS
@@ -78,3 +82,8 @@ def late_arrivals(enriched: DataFrame, delay_seconds: int = 600) -> DataFrame:
         F.count(F.when(late, 1)).alias("late"),
         F.max(F.when(late, lag / F.lit(float(MICROS)))).alias("max_lag_seconds"),
     )
+
+
+def late_arrivals(enriched: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Per source: records with an event time, how many are late, and the largest lag."""
+    return late_arrival_counts(arrival_times(enriched), delay_seconds)

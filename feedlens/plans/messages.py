@@ -14,7 +14,7 @@ from feedlens.functions.time import DEFAULT_NOW
 from feedlens.operators import records, sketches, stats, terms, watermark
 from feedlens.operators.dispatch import analyze_by_source
 from feedlens.sources.tables import read_messages, read_table, spread
-from feedlens.session import new_work_dir
+from feedlens.session import checkpoint_root, new_work_dir
 
 
 def enriched_messages(spark: SparkSession, data_dir: str, now: int | None = DEFAULT_NOW) -> DataFrame:
@@ -106,11 +106,19 @@ def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
-    """Per source, records more than 10 minutes behind the running event-time watermark."""
+    """Per source, records more than 10 minutes behind the running event-time watermark.
+
+    The watermark replay reads the arrival times twice (per-second maxima and
+    the row-level running maximum).  The narrow (source, broker time, event
+    time) rows are checkpointed to the shared checkpoint folder first, so the
+    topic is decoded once and the lineage is cut.
+    """
     enriched = records.decode_and_enrich(
         read_messages(spark, data_dir), now, keep=("timestamp",), watermark=None
     )
-    return watermark.late_arrivals(enriched)
+    checkpoint_root(spark)
+    arrivals = watermark.arrival_times(enriched).checkpoint(eager=True)
+    return watermark.late_arrival_counts(arrivals)
 
 
 def title_repeat_counts(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
