@@ -228,17 +228,32 @@ def drain_and_stop(queries: list[StreamingQuery], input_rows: int, timeout: floa
                 q.stop()
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk instead of the executor heap.
+
+    Complete-mode results keep every window, so their state only grows; this
+    must be set before a query first starts from its checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def run_live(
     spark: SparkSession,
     bootstrap_servers: str,
     archive_path: str,
     checkpoint_root: str,
     now: int | None = None,
+    rocksdb_state: bool = True,
 ) -> None:
     """The deployed job: subscribe to the topic from the latest offsets, print
     the seven results untruncated, archive every record, stop all when one ends."""
     from feedlens.sources.topic import read_topic
 
+    if rocksdb_state:
+        use_rocksdb_state(spark)
     enriched = enriched_stream(read_topic(spark, bootstrap_servers), now)
     queries = start_query_set(enriched, checkpoint_root, archive_path, console=True)
     run_until_any_ends(spark, queries)

@@ -94,3 +94,21 @@ def test_command_line_runs_a_job(spark, sf01, tmp_path):
     out = str(tmp_path / "stats")
     assert main(["run", "source_stats", sf01, out]) == 0
     assert spark.read.parquet(out).count() == registry["source_stats"](spark, sf01).count()
+
+
+def test_rocksdb_state_gives_the_same_result(spark, sf01):
+    from feedlens.plans import messages
+    from feedlens.streaming import jobs
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    processor.use_rocksdb_state(spark)
+    try:
+        streamed = jobs.stream_source_stats(spark, sf01)
+        assert streamed.exceptAll(messages.source_stats(spark, sf01)).count() == 0
+        assert streamed.count() == messages.source_stats(spark, sf01).count()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
