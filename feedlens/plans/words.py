@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.words import word_count
@@ -29,6 +31,14 @@ def word_count_job(spark: SparkSession, data_dir: str, out_path: str | None = No
     return spark.read.parquet(out_path)
 
 
+def count_words_in(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
+    """Word counts of lines held by the caller, distributed as a DataFrame first.
+
+    Meant for a handful of lines; landed text belongs in a table or files.
+    """
+    return word_count(spark.createDataFrame([(line,) for line in lines], "line string"))
+
+
 def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of plain text files, one row per line, as the job's input."""
     return spark.read.text(path).withColumnRenamed("value", "line")

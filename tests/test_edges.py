@@ -112,3 +112,8 @@ def test_rocksdb_state_gives_the_same_result(spark, sf01):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_count_words_in_caller_lines(spark):
+    got = {r.word: r["count"] for r in words.count_words_in(spark, ["red fox", "red  hen ", ""]).collect()}
+    assert got == {"red": 2, "fox": 1, "hen": 1, "": 2}
