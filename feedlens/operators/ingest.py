@@ -337,32 +337,44 @@ def ingest_csv(usable: DataFrame) -> DataFrame:
     )
 
 
-def _api_parts(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed list-feed responses and story records."""
+ApiParts = tuple[DataFrame, DataFrame]
+
+
+def api_parts(usable: DataFrame) -> ApiParts:
+    """Parsed list-feed responses and story records: everything the API records come from.
+
+    Jobs that need both the records and their per-cycle counts may
+    materialise these once (they are far narrower than the bodies) and pass
+    them as ``parts``, so no body is parsed twice.
+    """
     return list_feed_entries(usable), ingest_hackernews(usable)
 
 
-def union_feeds(usable: DataFrame) -> DataFrame:
+def union_feeds(usable: DataFrame, parts: ApiParts | None = None) -> DataFrame:
     """Records of the four API feeds together; duplicates kept."""
-    lists, stories = _api_parts(usable)
+    lists, stories = parts or api_parts(usable)
     return explode_entries(lists).unionByName(stories)
 
 
-def api_counts(usable: DataFrame) -> DataFrame:
+def api_counts(usable: DataFrame, parts: ApiParts | None = None) -> DataFrame:
     """API records per cycle, counted from list sizes without exploding."""
-    lists, stories = _api_parts(usable)
+    lists, stories = parts or api_parts(usable)
     sizes = F.when(F.col("_entries").isNotNull(), F.size("_entries")).otherwise(F.lit(0))
     per_list = lists.groupBy("cycle_id").agg(F.sum(sizes).alias("n"))
     per_story = stories.groupBy("cycle_id").agg(F.count("*").alias("n"))
     return per_list.unionByName(per_story).groupBy("cycle_id").agg(F.sum("n").alias("api_records"))
 
 
-def rich_cycles(usable: DataFrame, threshold: int = FALLBACK_BELOW) -> DataFrame:
+def rich_cycles(
+    usable: DataFrame, threshold: int = FALLBACK_BELOW, parts: ApiParts | None = None
+) -> DataFrame:
     """Cycles with at least ``threshold`` API records (one row per cycle)."""
-    return api_counts(usable).filter(F.col("api_records") >= threshold).select("cycle_id")
+    return api_counts(usable, parts).filter(F.col("api_records") >= threshold).select("cycle_id")
 
 
-def fallback_fill(usable: DataFrame, threshold: int = FALLBACK_BELOW) -> DataFrame:
+def fallback_fill(
+    usable: DataFrame, threshold: int = FALLBACK_BELOW, parts: ApiParts | None = None
+) -> DataFrame:
     """API records plus every CSV record of cycles with fewer than ``threshold`` API records.
 
     The CSV responses of rich cycles are removed with an anti join before
@@ -371,10 +383,11 @@ def fallback_fill(usable: DataFrame, threshold: int = FALLBACK_BELOW) -> DataFra
     come from list sizes (partial aggregation, so a hot cycle costs one row
     per map task), never from a window over a whole cycle.
     """
+    parts = parts or api_parts(usable)
     csv_usable = usable.filter(F.col("feed") == CSV_FEED).join(
-        rich_cycles(usable, threshold), "cycle_id", "left_anti"
+        rich_cycles(usable, threshold, parts), "cycle_id", "left_anti"
     )
-    return union_feeds(usable).unionByName(ingest_csv(csv_usable)).select(*FEED_RECORD_COLUMNS)
+    return union_feeds(usable, parts).unionByName(ingest_csv(csv_usable)).select(*FEED_RECORD_COLUMNS)
 
 
 def sample_key(seed: int) -> Column:

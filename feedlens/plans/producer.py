@@ -14,7 +14,7 @@ from feedlens.functions.time import DEFAULT_SEND
 from feedlens.operators import feed_reports
 from feedlens.operators import ingest as I
 from feedlens.operators.records import encode_records
-from feedlens.session import new_work_dir
+from feedlens.session import checkpoint_root, new_work_dir
 from feedlens.sources import topic as topic_io
 from feedlens.sources.tables import read_feeds, read_responses
 
@@ -61,19 +61,32 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.union_feeds(_usable(spark, data_dir))
 
 
+def filled_records(usable: DataFrame) -> DataFrame:
+    """Fallback-filled records, with the parsed API parts checkpointed first.
+
+    The CSV fallback needs the per-cycle API counts and the API records
+    themselves; checkpointing the parsed list entries and story records (far
+    narrower than the bodies) into the shared checkpoint folder lets both
+    read them instead of parsing every body twice.
+    """
+    checkpoint_root(usable.sparkSession)
+    lists, stories = I.api_parts(usable)
+    return I.fallback_fill(usable, parts=(lists.checkpoint(), stories.checkpoint()))
+
+
 def fallback_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """API records plus all CSV records of cycles with fewer than 10 API records."""
-    return I.fallback_fill(_usable(spark, data_dir))
+    return filled_records(_usable(spark, data_dir))
 
 
 def sample_cycle(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """At most 50 seeded, uniformly chosen records per cycle."""
-    return I.sample_cycle(I.fallback_fill(_usable(spark, data_dir)), seed=seed)
+    return I.sample_cycle(filled_records(_usable(spark, data_dir)), seed=seed)
 
 
 def encode_messages(spark: SparkSession, data_dir: str, send: float = DEFAULT_SEND) -> DataFrame:
     """Every fallback-filled record stamped with the send clock and encoded as UTF-8 JSON."""
-    encoded = encode_records(I.fallback_fill(_usable(spark, data_dir)), send)
+    encoded = encode_records(filled_records(_usable(spark, data_dir)), send)
     return encoded.select("source", "response_id", "pos", "value")
 
 
@@ -91,9 +104,14 @@ def publish_messages(
     return topic_io.read_published(spark, TOPIC, bootstrap_servers, folder)
 
 
-def produce(usable: DataFrame, send: float | None, seed: int) -> DataFrame:
-    """Candidates with fallback, a seeded sample of at most 50 per cycle, encoded."""
-    return encode_records(I.sample_cycle(I.fallback_fill(usable), seed=seed), send)
+def produce(usable: DataFrame, send: float | None, seed: int, materialize: bool = False) -> DataFrame:
+    """Candidates with fallback, a seeded sample of at most 50 per cycle, encoded.
+
+    ``materialize`` checkpoints the parsed API parts first (see
+    :func:`filled_records`); a micro-batch of a few cycles does not need it.
+    """
+    candidates = filled_records(usable) if materialize else I.fallback_fill(usable)
+    return encode_records(I.sample_cycle(candidates, seed=seed), send)
 
 
 def feed_producer_job(
@@ -112,7 +130,9 @@ def feed_producer_job(
     frames (to Kafka, or to a folder when no broker is given).
     """
     folder = folder or (None if bootstrap_servers else new_work_dir(spark, "topic"))
-    topic_io.publish(produce(_usable(spark, data_dir), send, seed), TOPIC, bootstrap_servers, folder)
+    topic_io.publish(
+        produce(_usable(spark, data_dir), send, seed, materialize=True), TOPIC, bootstrap_servers, folder
+    )
     return topic_io.read_published(spark, TOPIC, bootstrap_servers, folder)
 
 
