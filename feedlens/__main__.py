@@ -34,6 +34,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="feedlens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -51,10 +51,12 @@ def known_feeds(feeds: DataFrame) -> DataFrame:
 
 
 def is_json_document(body: Column) -> Column:
+    """The text is one complete JSON document (strict variant parse)."""
     return F.try_parse_json(body).isNotNull()
 
 
 def is_json_object(body: Column) -> Column:
+    """The text is one complete JSON document whose top level is an object."""
     parsed = F.try_parse_json(body)
     return F.coalesce(parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 

@@ -105,6 +105,7 @@ def decode_and_enrich(
     keep: Sequence[str] = ("partition", "offset"),
     watermark: str | None = WATERMARK_DELAY,
 ) -> DataFrame:
+    """:func:`decode_messages` then :func:`enrich_records`."""
     return enrich_records(decode_messages(frames, keep), now, watermark)
 
 

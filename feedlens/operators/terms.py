@@ -88,18 +88,22 @@ def title_content_terms(
 
 
 def news_title_terms(enriched: DataFrame, sort: bool = True) -> DataFrame:
+    """news_api title words of 4+ characters per 15-minute window."""
     return title_terms(enriched, "news_api", sort=sort)
 
 
 def hackernews_title_terms(enriched: DataFrame, sort: bool = True) -> DataFrame:
+    """hackernews title words of 4+ characters per 15-minute window."""
     return title_terms(enriched, "hackernews", sort=sort)
 
 
 def reddit_terms(enriched: DataFrame, sort: bool = True) -> DataFrame:
+    """reddit title-plus-body words of 4+ characters per 15-minute window."""
     return title_content_terms(enriched, "reddit", sort=sort)
 
 
 def wikipedia_title_terms(enriched: DataFrame, sort: bool = True) -> DataFrame:
+    """Every wikipedia title token, empty ones included, per 15-minute window."""
     return title_terms(enriched, "wikipedia", min_length=None, sort=sort)
 
 

@@ -8,6 +8,7 @@ from feedlens.session import default_parallelism
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -43,12 +44,15 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed HTTP responses of the polling cycles."""
     return spread(read_table(spark, data_dir, "responses"))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed catalogue (small; broadcast only after a size check)."""
     return read_table(spark, data_dir, "feeds")
 
 
 def read_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the landed text files."""
     return spread(read_table(spark, data_dir, "corpus_lines"))
