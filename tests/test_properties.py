@@ -7,6 +7,7 @@ from feedlens.operators import ingest, records
 
 
 def cycle_records(spark, sizes):
+    """Made-up records: ``sizes`` maps a cycle id to its number of records."""
     rows = []
     for cycle, n in sizes.items():
         for k in range(n):
@@ -42,6 +43,7 @@ def test_sample_plan_limits_before_shuffle(spark):
 
 
 def test_decode_inverts_encode(spark):
+    # made-up records for the test, with quotes, newlines, non-ASCII text and nulls
     recs = spark.createDataFrame(
         [
             ("news_api", "Tïtle \"q\"", "c\n2", 1704067200.123456, None),
