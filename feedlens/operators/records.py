@@ -63,11 +63,10 @@ def decode_messages(frames: DataFrame, keep: Sequence[str] = ("partition", "offs
         F.col("timestamp").alias("broker_time") if c == "timestamp" else F.col(c) for c in keep
     ]
     names = [c if c != "timestamp" else "broker_time" for c in keep]
+    raw = [] if "value" in keep else [F.col("value")]
     # The parse runs inside a generator so that filters on the decoded fields
     # cannot be pushed below it and re-run the parse once per predicate.
-    parsed = frames.select(
-        *carried, F.col("value"), F.inline(F.array(parse_value(F.col("value"))))
-    )
+    parsed = frames.select(*carried, *raw, F.inline(F.array(parse_value(F.col("value")))))
     complete = F.when(F.col("_corrupt").isNull(), F.lit(True)).otherwise(
         F.try_parse_json(F.col("value").cast("string")).isNotNull()
     )

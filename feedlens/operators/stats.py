@@ -192,3 +192,20 @@ def source_name_variants(enriched: DataFrame, known: list[str] = KNOWN_SOURCES)
             F.max("event_time").alias("last_seen"),
         )
     )
+
+
+def redelivered_messages(decoded: DataFrame) -> DataFrame:
+    """Per source: frames, distinct values, frames that repeat an earlier value, most deliveries.
+
+    ``decoded`` needs the raw ``value`` and the decoded ``source``.  Values
+    compare as exact bytes (a null value is one group); equal bytes decode
+    to the same source.  Both steps are hash aggregations with partial
+    aggregation, so a value delivered many times costs one row per map task.
+    """
+    per_value = decoded.groupBy("source", "value").agg(F.count("*").alias("n"))
+    return per_value.groupBy("source").agg(
+        F.sum("n").alias("frames"),
+        F.count("*").alias("distinct_values"),
+        F.sum(F.col("n") - 1).alias("redelivered"),
+        F.max("n").alias("max_deliveries"),
+    )

@@ -105,6 +105,12 @@ def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.stage_latency(decoded)
 
 
+def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, how many frames repeat a value delivered before (same bytes, new offset)."""
+    decoded = records.decode_messages(read_messages(spark, data_dir), keep=("value",))
+    return stats.redelivered_messages(decoded)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Per source, records more than 10 minutes behind the running event-time watermark.
 
