@@ -98,11 +98,8 @@ def hackernews_item_misses(usable: DataFrame, limit: int = I.STORY_LIMIT) -> Dat
     id is among this list's first ``limit`` ids; both sides are equi-joins on
     (cycle, item id), so no pairs of lists and items are formed.
     """
-    lists = (
-        usable.filter((F.col("feed") == "hackernews") & I.is_json_document(F.col("body")))
-        .select("response_id", "cycle_id", F.from_json("body", I.STORY_LIST_BODY).alias("_ids"))
-        .filter(F.col("_ids").isNotNull())
-        .select("response_id", "cycle_id", F.least(F.size("_ids"), F.lit(limit)).cast("int").alias("listed"))
+    lists = I.story_lists(usable).select(
+        "response_id", "cycle_id", F.least(F.size("_ids"), F.lit(limit)).cast("int").alias("listed")
     )
     matched = I.matched_stories(usable, limit)
     landed = F.col("item_response_id").isNotNull()

@@ -214,15 +214,23 @@ def ingest_wikipedia(usable: DataFrame) -> DataFrame:
     return explode_entries(list_feed_entries(usable, ["wikipedia"]))
 
 
-def story_positions(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
-    """The first ``limit`` ids of each story-list response, with their positions.
+def story_lists(usable: DataFrame) -> DataFrame:
+    """Story-list responses whose body is one complete JSON array, with its ids.
 
-    Responses whose body is not a JSON array give no rows.
+    The body is parsed once, strictly, into a variant and cast to an array of
+    ids, inside a generator so that filters on ``_ids`` cannot repeat it.
     """
-    lists = usable.filter((F.col("feed") == "hackernews") & is_json_document(F.col("body"))).select(
-        "response_id", "cycle_id", F.from_json("body", STORY_LIST_BODY).alias("_ids")
+    ids = F.try_variant_get(F.try_parse_json(F.col("body")), "$", STORY_LIST_BODY)
+    return (
+        usable.filter(F.col("feed") == "hackernews")
+        .select("response_id", "cycle_id", F.inline(F.array(F.struct(ids.alias("_ids")))))
+        .filter(F.col("_ids").isNotNull())
     )
-    return lists.select(
+
+
+def story_positions(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
+    """The first ``limit`` ids of each story-list response, with their positions."""
+    return story_lists(usable).select(
         "response_id",
         "cycle_id",
         F.posexplode(F.slice("_ids", 1, limit)).alias("pos", "item_id"),
