@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import exact_copies, language_id, mixing, nearest, packing, secrets
+from feedlens.llm import exact_copies, language_id, mixing, near_copies, nearest, packing, secrets
 from feedlens.sources.tables import read_table
 
 
@@ -32,6 +32,12 @@ def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share four fifths of their word pairs; the smallest id stays."""
+    found = near_copies.near_copies(read_table(spark, data_dir, "documents"), words=2)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     pieces, slots = mixing.mix(read_table(spark, data_dir, "documents"))
