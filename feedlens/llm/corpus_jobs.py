@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import exact_copies, language_id, mixing, near_copies, nearest, packing, secrets
+from feedlens.llm import exact_copies, language_id, mixing, near_copies, nearest, packing, secrets, suffix_tree_model
 from feedlens.sources.tables import read_table
 
 
@@ -77,3 +77,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = language_id.train(docs.filter(fold() != 0))
     return language_id.predict(docs.select("doc_id", "text"), model).select("doc_id", (fold() == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every text under a model that never saw a fifth of them, beside that of plain word counts."""
+    return suffix_tree_model.score_texts(read_table(spark, data_dir, "documents"))
