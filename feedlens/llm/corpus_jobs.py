@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import exact_copies, language_id, mixing, near_copies, nearest, packing, secrets, suffix_tree_model
+from feedlens.llm import exact_copies, language_id, mixing, near_copies, nearest, packing, repeated_passages, secrets, suffix_tree_model
 from feedlens.sources.tables import read_table
 
 
@@ -82,3 +82,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every text under a model that never saw a fifth of them, beside that of plain word counts."""
     return suffix_tree_model.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 100 bytes and more that an earlier text holds."""
+    cleaned = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run[1] - run[0])
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
