@@ -7,10 +7,12 @@ similarity falls below a chosen miss probability; survivors are decided on
 their full sets.
 
 Buckets are not expanded into all pairs.  Equal sets are one node from the
-start; then every set is compared with one leader of its buckets, and with
-another leader if they are still apart.  In the end, each bucket that holds
+start; then every set is compared with one leader of its buckets, and sets that
+are still apart with members of their buckets' largest components.  In the end, each bucket that holds
 several components compares the members outside its largest one with the
 members of all other components, so no link between components is missed.
+Those comparisons run inside tasks, in tiles of bounded size, and only pairs
+with similar signatures leave them.
 """
 
 from __future__ import annotations
@@ -31,7 +33,10 @@ BANDS = 50
 BAND_ROWS = 7
 SIGNATURE = 128
 BATCH = 16
-MISS = 1e-6
+MISS = 1e-5
+MEMBER_ROUNDS = 1
+TILE_ROWS = 2048
+WHOLE_BANDS = SIGNATURE // BAND_ROWS
 
 _random = np.random.default_rng(97)
 _FACTORS = _random.integers(0, 2**31, size=BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -116,6 +121,16 @@ def least_matches(similarity: float, miss: float = MISS) -> list[int]:
     return limits
 
 
+def _similar(left: np.ndarray, right: np.ndarray, limits: list[int]) -> np.ndarray:
+    """Rows whose signatures stay above the limits, compared batch by batch."""
+    alive, matches = np.arange(len(left)), np.zeros(len(left), dtype=np.int64)
+    for step, limit in enumerate(limits):
+        part = slice(step * BATCH, (step + 1) * BATCH)
+        matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
+        alive = alive[matches[alive] >= limit]
+    return alive
+
+
 def _prune(similarity: float):
     limits = least_matches(similarity)
 
@@ -124,16 +139,58 @@ def _prune(similarity: float):
             if not batch.num_rows:
                 continue
             left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint16).reshape(-1, SIGNATURE) for i in (2, 3))
-            alive, matches = np.arange(len(left)), np.zeros(len(left), dtype=np.int64)
-            for step, limit in enumerate(limits):
-                part = slice(step * BATCH, (step + 1) * BATCH)
-                matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
-                alive = alive[matches[alive] >= limit]
+            alive = _similar(left, right, limits)
             yield pa.RecordBatch.from_arrays([batch.column(i).take(pa.array(alive)) for i in (0, 1)], names=["a", "b"])
 
     return run
 
 
+def _compare_tiles(similarity: tuple[int, int]):
+    """Similar pairs between the outside rows and all others of each tile; rows arrive sorted by tile."""
+    over, under = similarity
+    limits = least_matches(over / under)
+
+    def pairs(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        outside = tile["outside"].to_numpy()
+        if outside.all() or not outside.any():
+            return
+        node, component, size = (tile[c].to_numpy() for c in ("node", "component", "n_shingles"))
+        inner, number = tile["inner"].to_numpy(), tile["number"][0].as_py()
+        signature = np.frombuffer(b"".join(tile["signature"].to_pylist()), dtype=np.uint16).reshape(-1, SIGNATURE)
+        others = np.flatnonzero(~outside)
+        for x in np.flatnonzero(outside):
+            y = others[(component[others] != component[x]) & (inner[others] | (node[others] > node[x]))]
+            y = y[under * np.minimum(size[y], size[x]) >= over * np.maximum(size[y], size[x])]
+            if not len(y):
+                continue
+            y = y[_similar(np.broadcast_to(signature[x], (len(y), SIGNATURE)), signature[y], limits)]
+            # A pair that shares an earlier bucket is reported there.
+            whole = min(number, WHOLE_BANDS)
+            same = (signature[y, : whole * BAND_ROWS] == signature[x, : whole * BAND_ROWS]).reshape(len(y), whole, BAND_ROWS).all(axis=2).any(axis=1)
+            y = y[~same]
+            if len(y):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[x], node[y])), pa.array(np.maximum(node[x], node[y]))], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+            if held and any(held[-1].column(i)[-1].as_py() != batch.column(i)[0].as_py() for i in range(3)):
+                yield from pairs(pa.Table.from_batches(held))
+                held = []
+            for low, high in zip(cuts[:-2], cuts[1:-1], strict=True):
+                yield from pairs(pa.Table.from_batches([*held, batch.slice(low, high - low)]))
+                held = []
+            held.append(batch.slice(cuts[-2]))
+        if held:
+            yield from pairs(pa.Table.from_batches(held))
+
+    return run
+
+
 def _confirm(words: int, similarity: tuple[int, int]):
     """Keeps pairs whose full sets have intersection / union of at least the given fraction."""
     over, under = similarity
@@ -164,7 +221,7 @@ class _Search:
         self.members = self.save(self.features.select("doc_id", "n_shingles", "key").join(sets, "key", "left")
                                  .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "members")
         nodes = self.members.filter("doc_id = node and n_shingles > 0").select("doc_id").distinct()
-        rows = self.features.join(nodes, "doc_id").select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"), "n_shingles")
+        rows = self.features.join(nodes, "doc_id").select(F.posexplode("bands").alias("number", "band"), F.col("doc_id").alias("node"), "n_shingles")
         shared = rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("band")
         self.rows = self.save(rows.join(shared, "band"), "buckets")
         wanted = self.rows.select(F.col("node").alias("doc_id")).distinct()
@@ -176,20 +233,22 @@ class _Search:
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def links(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs ``(a, b)`` that reach the similarity."""
-        def with_both(pairs: DataFrame, side: DataFrame, value: str) -> DataFrame:
-            for node in ("b", "a"):
-                pairs = pairs.join(side.select(F.col("doc_id").alias(node), F.col(value).alias(f"{value}_{node}")), node)
-            return pairs.select("a", "b", f"{value}_a", f"{value}_b")
+    def with_both(self, pairs: DataFrame, side: DataFrame, value: str) -> DataFrame:
+        for node in ("b", "a"):
+            pairs = pairs.join(side.select(F.col("doc_id").alias(node), F.col(value).alias(f"{value}_{node}")), node)
+        return pairs.select("a", "b", f"{value}_a", f"{value}_b")
 
-        likely = self.save(with_both(pairs, self.signatures, "signature").mapInArrow(_prune(self.similarity[0] / self.similarity[1]), "a long, b long"), f"likely-{name}")
-        return self.save(with_both(likely, self.texts, "text").mapInArrow(_confirm(self.words, self.similarity), "a long, b long"), f"links-{name}")
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` whose signatures leave the similarity possible."""
+        return self.with_both(pairs, self.signatures, "signature").mapInArrow(_prune(self.similarity[0] / self.similarity[1]), "a long, b long")
+
+    def links(self, likely: DataFrame, name: str) -> DataFrame:
+        """The pairs ``(a, b)`` that reach the similarity."""
+        likely = self.save(likely, f"likely-{name}")
+        return self.save(self.with_both(likely, self.texts, "text").mapInArrow(_confirm(self.words, self.similarity), "a long, b long"), f"links-{name}")
 
-    def labelled(self, found: DataFrame | None) -> DataFrame:
+    def labelled(self, found: DataFrame) -> DataFrame:
         """Bucket rows with their component so far, in buckets that hold more than one."""
-        if found is None:
-            return self.rows.withColumn("component", F.col("node"))
         rows = self.rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         apart = rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
         return rows.join(apart, "band")
@@ -199,23 +258,39 @@ class _Search:
         over, under = self.similarity
         return under * F.least(n, m) >= over * F.greatest(n, m)
 
-    def with_leaders(self, found: DataFrame | None, seed: int) -> DataFrame:
+    def with_leaders(self, seed: int) -> DataFrame:
         """Each node with the leader that it shares most buckets with."""
-        rows = self.labelled(found)
-        first = F.struct(F.xxhash64("node", F.lit(seed)).alias("order"), F.col("node").alias("a"), F.col("component").alias("other"), F.col("n_shingles").alias("m"))
+        rows = self.rows
+        first = F.struct(F.xxhash64("node", F.lit(seed)).alias("order"), F.col("node").alias("a"), F.col("n_shingles").alias("m"))
         leaders = rows.groupBy("band").agg(F.min(first).alias("leader")).select("band", "leader.*")
-        shared = (rows.join(leaders, "band").filter((F.col("component") != F.col("other")) & self.near("n_shingles", "m"))
+        shared = (rows.join(leaders, "band").filter((F.col("node") != F.col("a")) & self.near("n_shingles", "m"))
                   .groupBy("a", F.col("node").alias("b")).count())
         return shared.groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).select("best.a", "b")
 
+    def with_members(self, found: DataFrame, seed: int) -> DataFrame:
+        """Each node outside its bucket's largest component with one member of that, another one in every bucket."""
+        rows = self.labelled(found)
+        largest = rows.groupBy("band", "component").count().groupBy("band").agg(F.max(F.struct("count", "component")).alias("top")).select("band", F.col("top.component").alias("largest"))
+        rows = rows.join(largest, "band")
+        first = F.struct(F.xxhash64("node", "band", F.lit(seed)).alias("order"), F.col("node").alias("member"), F.col("n_shingles").alias("m"))
+        members = rows.filter("component = largest").groupBy("band").agg(F.min(first).alias("first")).select("band", "first.member", "first.m")
+        return (rows.filter("component <> largest").join(members, "band").filter(self.near("n_shingles", "m"))
+                .select(F.least("node", "member").alias("a"), F.greatest("node", "member").alias("b")).distinct())
+
     def across(self, found: DataFrame) -> DataFrame:
-        """All pairs of a bucket between components, but for those within its largest component."""
+        """Similar pairs of a bucket between components, but for those within its largest component."""
         rows = self.labelled(found)
         sizes = rows.groupBy("band", "component").count()
-        largest = sizes.groupBy("band").agg(F.max(F.struct("count", "component")).alias("top")).select("band", F.col("top.component").alias("largest"))
-        outside = rows.join(largest, "band").filter("component <> largest").select("band", "largest", F.col("node").alias("a"), F.col("component").alias("other"), F.col("n_shingles").alias("m"))
-        return (rows.join(outside, "band").filter(F.col("component") != F.col("other")).filter((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node")))
-                .filter(self.near("n_shingles", "m")).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+        parts = (sizes.groupBy("band").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"))
+                 .select("band", F.col("top.component").alias("largest"), F.ceil((F.col("n") - F.col("top.count")) / TILE_ROWS).cast("int").alias("tall"), F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("wide")))
+        rows = rows.join(parts, "band").join(self.signatures, F.col("node") == F.col("doc_id")).withColumn("inner", F.col("component") == F.col("largest"))
+
+        def spread(rows: DataFrame, own: str, tiles: str, other: str, others: str, outside: bool) -> DataFrame:
+            return (rows.withColumn(own, F.pmod(F.hash("node"), F.col(tiles)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+                    .select("band", "i", "j", "number", F.lit(outside).alias("outside"), "inner", "node", "component", "n_shingles", "signature"))
+
+        tiles = spread(rows.filter("not inner"), "i", "tall", "j", "wide", True).union(spread(rows, "j", "wide", "i", "tall", False))
+        return tiles.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j").mapInArrow(_compare_tiles(self.similarity), "a long, b long").distinct()
 
 
 def near_copies(docs: DataFrame, words: int = 5, similarity: tuple[int, int] = (4, 5), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,9 +306,14 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: tuple[int, int] = (
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
     search = _Search(docs, words, similarity)
     links, found = None, None
-    for number in range(3):
-        pairs = search.across(found) if number == 2 else search.with_leaders(found, number)
-        new = search.links(pairs, str(number))
+    for number in range(MEMBER_ROUNDS + 2):
+        if number == 0:
+            likely = search.similar(search.with_leaders(number))
+        elif number <= MEMBER_ROUNDS:
+            likely = search.similar(search.with_members(found, number))
+        else:
+            likely = search.across(found)
+        new = search.links(likely, str(number))
         links = new if links is None else links.union(new)
         found = components(links)
     return (search.members.join(found, "node", "left")

@@ -166,10 +166,10 @@ def _windows(length: int):
 
 def covered(block: Block, spot: np.ndarray, length: int) -> np.ndarray:
     """Which bytes of a block lie in repeated windows."""
-    edges = np.zeros(len(block.body) + 1, dtype=np.int64)
+    edges = np.zeros(len(block.body) + 1, dtype=np.int32)
     np.add.at(edges, spot // 256, 1)
     np.add.at(edges, spot // 256 + spot % 256 - 1 + length, -1)
-    return np.cumsum(edges[:-1]) > 0
+    return np.cumsum(edges[:-1], dtype=np.int32) > 0
 
 
 def _clean(length: int):

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
