@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ END_ID = 1
 SHARD_PIECES = 16_384
 GOOD_FILL = 0.995
 MAX_ROUNDS = 4
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 800_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECE + ", sequence_id long, offset long, filled long"
@@ -42,23 +43,32 @@ def encoder(tokenizer_json: str):
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, int] = {}
-    lengths: list[int] = []
-    ids: list[int] = []
-    tables: list[np.ndarray] = []
+    ids = np.zeros(1 << 16, dtype=np.uint32)
+    spans = np.zeros((1 << 14, 2), dtype=np.int64)  # start in ids and length of each known run
+    used = 0
 
     def learn(chunks: list[bytes]) -> None:
-        for chunk, code in zip(chunks, tokenizer.encode_batch([c.decode("utf-8", "replace") for c in chunks], add_special_tokens=False), strict=True):
-            known[chunk] = len(lengths)
-            lengths.append(len(code.ids))
-            ids.extend(code.ids)
-        ends = np.cumsum(lengths, dtype=np.int64)
-        tables[:] = [ends - np.array(lengths, dtype=np.int64), np.array(lengths, dtype=np.int64), np.array(ids, dtype=np.uint32)]
+        nonlocal ids, spans, used
+        codes = [c.ids for c in tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in chunks], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, codes), dtype=np.int64, count=len(codes))
+        low, new = len(known), int(sizes.sum())
+        while low + len(codes) > len(spans):
+            spans = np.concatenate([spans, np.zeros_like(spans)])
+        while used + new > len(ids):
+            ids = np.concatenate([ids, np.zeros_like(ids)])
+        spans[low : low + len(codes), 0] = used + np.cumsum(sizes) - sizes
+        spans[low : low + len(codes), 1] = sizes
+        ids[used : used + new] = np.fromiter(chain.from_iterable(codes), dtype=np.uint32, count=new)
+        used += new
+        known.update(zip(chunks, range(low, low + len(codes)), strict=True))
 
     def encode(texts: list[str | None]) -> list[np.ndarray]:
+        nonlocal used
         if len(known) > CACHED_CHUNKS:
-            known.clear(), lengths.clear(), ids.clear()
+            known.clear()
+            used = 0
         split = [t.encode("utf-8", "replace").split() if t else [] for t in texts]
-        if new := [c for c in dict.fromkeys(c for chunks in split for c in chunks) if c not in known]:
+        if new := list(set().union(*split).difference(known)):
             learn(new)
         out = []
         for chunks in split:
@@ -66,9 +76,9 @@ def encoder(tokenizer_json: str):
                 out.append(np.zeros(0, dtype=np.uint32))
                 continue
             code = np.fromiter(map(known.__getitem__, chunks), dtype=np.int64, count=len(chunks))
-            starts, sizes = tables[0][code], tables[1][code]
+            starts, sizes = spans[code].T
             ends = np.cumsum(sizes)
-            out.append(tables[2][np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1])])
+            out.append(ids[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1])])
         return out
 
     return encode
