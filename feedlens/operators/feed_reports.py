@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.json import is_document, is_object
 from feedlens.operators import ingest as I
 from feedlens.session import bounded_broadcast
 
@@ -64,7 +65,7 @@ def feed_failure_report(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     )
     matched = I.matched_stories(usable)
     bad_item_lists = (
-        matched.filter((F.col("status") == 200) & ~I.is_json_object(F.col("body")))
+        matched.filter((F.col("status") == 200) & ~is_object(F.col("body")))
         .select("response_id")
         .distinct()
         .withColumn("_bad_item", F.lit(True))
@@ -83,7 +84,7 @@ def feed_failure_report(responses: DataFrame, feeds: DataFrame) -> DataFrame:
         F.when(status.isNull(), "timeout")
         .when(status >= 400, "http_error")
         .when(F.col("_known").isNull(), "unknown_feed")
-        .when(is_api & (F.col("body").isNull() | ~I.is_json_document(F.col("body"))), "bad_json")
+        .when(is_api & (F.col("body").isNull() | ~is_document(F.col("body"))), "bad_json")
         .when(_missing_key(), "missing_key")
         .when(F.col("_bad_item").isNotNull(), "bad_item")
         .otherwise("empty")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.json import STRICT, is_document, is_object
 from feedlens.functions.schemas import FEED_RECORD_COLUMNS
 from feedlens.functions.text import strip_outer_whitespace
 from feedlens.session import bounded_broadcast
@@ -26,10 +27,9 @@ FALLBACK_BELOW = 10
 SAMPLE_LIMIT = 50
 CATALOGUE_MAX_ROWS = 10_000
 
-NEWS_BODY = "struct<articles: array<map<string,string>>, _corrupt: string>"
-REDDIT_BODY = "struct<data: struct<children: array<struct<data: map<string,string>>>>, _corrupt: string>"
-WIKIPEDIA_BODY = "struct<query: struct<recentchanges: array<map<string,string>>>, _corrupt: string>"
-CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
+NEWS_BODY = "struct<articles: array<map<string,string>>>"
+REDDIT_BODY = "struct<data: struct<children: array<struct<data: map<string,string>>>>>"
+WIKIPEDIA_BODY = "struct<query: struct<recentchanges: array<map<string,string>>>>"
 STORY_LIST_BODY = "array<bigint>"
 ITEM_BODY = "map<string,string>"
 
@@ -50,17 +50,6 @@ def known_feeds(feeds: DataFrame) -> DataFrame:
     return feeds.filter(F.col("enabled")).select("feed").distinct()
 
 
-def is_json_document(body: Column) -> Column:
-    """The text is one complete JSON document (strict variant parse)."""
-    return F.try_parse_json(body).isNotNull()
-
-
-def is_json_object(body: Column) -> Column:
-    """The text is one complete JSON document whose top level is an object."""
-    parsed = F.try_parse_json(body)
-    return F.coalesce(parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-
-
 RESPONSE_COLUMNS = ["response_id", "cycle_id", "feed", "url", "item_id", "status", "fetched_at", "body"]
 
 
@@ -85,7 +74,7 @@ def usable_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     lookups are all kept, since the story-list ingestion decides on them.
     """
     answered = answered_responses(responses, feeds)
-    valid = ~F.col("feed").isin(API_FEEDS) | (F.col("feed") == ITEM_FEED) | is_json_document(F.col("body"))
+    valid = ~F.col("feed").isin(API_FEEDS) | (F.col("feed") == ITEM_FEED) | is_document(F.col("body"))
     return answered.filter(valid)
 
 
@@ -105,17 +94,8 @@ LIST_FEEDS = ["news_api", "reddit", "wikipedia"]
 
 
 def parse_body(body: Column, schema: str) -> Column:
-    """``from_json`` of a body with the ``_corrupt`` column set when parsing stumbled."""
-    return F.from_json(body, schema, CORRUPT)
-
-
-def complete_json(doc: Column, body: Column) -> Column:
-    """The body is one complete JSON document.
-
-    Only bodies that ``from_json`` flagged (malformed, truncated, or a member
-    of an unexpected type) get the strict second parse.
-    """
-    return F.when(doc["_corrupt"].isNull(), F.lit(True)).otherwise(is_json_document(body))
+    """A body read by its feed's schema; whether it is valid JSON is checked apart."""
+    return F.from_json(body, schema, STRICT)
 
 
 LIST_BODIES = {"news_api": NEWS_BODY, "reddit": REDDIT_BODY, "wikipedia": WIKIPEDIA_BODY}
@@ -145,7 +125,7 @@ def _entries(feed: str, doc: Column, body: Column) -> Column:
                 F.when(F.map_contains_key(e, "comment"), e["comment"]).otherwise(F.lit("")).alias("content"),
             ),
         )
-    return F.when(complete_json(doc, body) & ok, pairs)
+    return F.when(is_document(body) & ok, pairs)
 
 
 def list_feed_entries(usable: DataFrame, feeds: list[str] = LIST_FEEDS) -> DataFrame:
@@ -270,7 +250,7 @@ def ingest_hackernews(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
     null.
     """
     matched = matched_stories(usable, limit).withColumn("_ok", F.col("status") == 200)
-    bad_item = F.col("_ok") & ~is_json_object(F.col("body"))
+    bad_item = F.col("_ok") & ~is_object(F.col("body"))
     hits = matched.filter(F.col("_ok"))
     bad_cycles = hits.filter(bad_item).select("cycle_id").distinct()
     found = hits.join(bad_cycles, "cycle_id", "left_anti").withColumn(

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from feedlens.functions.json import documents, is_object
 from feedlens.functions.schemas import RECORD_FIELDS, RECORD_SCHEMA
 from feedlens.functions.time import (
     DEFAULT_NOW,
@@ -23,33 +23,6 @@ from feedlens.functions.time import (
 WATERMARK_DELAY = "10 minutes"
 
 
-_PARSE_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("_corrupt", T.StringType())])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
-
-
-def parse_value(value: Column) -> Column:
-    """Struct of the six record fields plus ``_corrupt`` from UTF-8 JSON bytes.
-
-    Members are matched by exact name; text fields take string members as they
-    are and nested objects or arrays as compact JSON text; the two times take
-    JSON numbers only.  ``_corrupt`` holds the text when Spark could not
-    convert all of it: either the value is not JSON at all, or one member had
-    the wrong type.
-    """
-    return F.from_json(value.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
-
-
-def is_complete_json(parsed: Column, value: Column) -> Column:
-    """True unless the value is malformed or truncated.
-
-    Spark keeps the members it read before a truncation, so flagged values get
-    a strict second parse; clean values (nearly all) are parsed once.
-    """
-    return F.when(parsed["_corrupt"].isNull(), F.lit(True)).otherwise(
-        F.try_parse_json(value.cast("string")).isNotNull()
-    )
-
-
 def decode_messages(frames: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """One typed record per frame; no frame is dropped.
 
@@ -63,14 +36,12 @@ def decode_messages(frames: DataFrame, keep: Sequence[str] = ("partition", "offs
         F.col("timestamp").alias("broker_time") if c == "timestamp" else F.col(c) for c in keep
     ]
     names = [c if c != "timestamp" else "broker_time" for c in keep]
-    raw = [] if "value" in keep else [F.col("value")]
     # The parse runs inside a generator so that filters on the decoded fields
     # cannot be pushed below it and re-run the parse once per predicate.
-    parsed = frames.select(*carried, *raw, F.inline(F.array(parse_value(F.col("value")))))
-    complete = F.when(F.col("_corrupt").isNull(), F.lit(True)).otherwise(
-        F.try_parse_json(F.col("value").cast("string")).isNotNull()
-    )
-    return parsed.select(*names, *[F.when(complete, F.col(f)).alias(f) for f in RECORD_FIELDS])
+    docs = documents(F.col("value").cast("string"), RECORD_SCHEMA.simpleString())
+    parsed = frames.select(*carried, F.inline(F.array(F.struct(docs.alias("_docs")))))
+    record = F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0)))
+    return parsed.select(*names, *[record[f].alias(f) for f in RECORD_FIELDS])
 
 
 def enrich_records(
@@ -127,13 +98,10 @@ def quarantine_reason(value: Column, decoded_timestamp: Column) -> Column:
     null or not a number.  The strict JSON check only runs for frames whose
     timestamp did not decode, which are few.
     """
-    text = value.cast("string")
-    parsed = F.try_parse_json(text)
-    is_object = parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("no_value"))
         .when(decoded_timestamp.isNotNull(), F.lit(None).cast("string"))
-        .when(~is_object, F.lit("not_object"))
+        .when(~is_object(value.cast("string")), F.lit("not_object"))
         .otherwise(F.lit("no_event_time"))
     )
 
@@ -146,13 +114,12 @@ def split_quarantine(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     columns = frames.columns
     base = frames.withColumnRenamed("timestamp", "_broker_time")
-    parsed = base.select("*", F.inline(F.array(parse_value(F.col("value")))))
-    complete = F.when(F.col("_corrupt").isNull(), F.lit(True)).otherwise(
-        F.try_parse_json(F.col("value").cast("string")).isNotNull()
-    )
+    docs = documents(F.col("value").cast("string"), RECORD_SCHEMA.simpleString())
+    parsed = base.select("*", F.inline(F.array(F.struct(docs.alias("_docs")))))
+    fetched = F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0))["timestamp"])
     tagged = (
-        parsed.withColumn("_reason", quarantine_reason(F.col("value"), F.when(complete, F.col("timestamp"))))
-        .drop(*RECORD_FIELDS, "_corrupt")
+        parsed.withColumn("_reason", quarantine_reason(F.col("value"), fetched))
+        .drop("_docs")
         .withColumnRenamed("_broker_time", "timestamp")
     )
     bad = tagged.filter(F.col("_reason").isNotNull()).select(

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.json import is_object
 from feedlens.functions.text import char_length
 from feedlens.functions.time import tumbling, window_bounds
 
@@ -155,7 +156,7 @@ def dataset_field_profile(enriched: DataFrame) -> DataFrame:
     """
     parsed = enriched.filter(F.col("source") == "public_dataset").select(
         "dataset_url",
-        F.inline(F.array(F.struct(F.from_json("content", "map<string,string>").alias("_m")))),
+        F.inline(F.array(F.struct(F.when(is_object(F.col("content")), F.from_json("content", "map<string,string>")).alias("_m")))),
     )
     fields = parsed.select("dataset_url", F.explode("_m").alias("field", "value"))
     per_value = fields.groupBy("dataset_url", "field", "value").agg(

@@ -79,10 +79,10 @@ def merge_into_archive(
     """Upsert ``incoming`` into the keyed archive at ``path``.
 
     Rows whose key is absent are inserted and rows whose key is present are
-    replaced, so rerunning a backfill adds nothing.  Only the source
-    partitions that ``incoming`` touches are rewritten: their merged content
-    is staged under ``staging`` and swapped in with a dynamic partition
-    overwrite; other partitions are not read or written.
+    replaced, also when their source changed, so rerunning a backfill adds
+    nothing.  The keys of the whole archive are read; only source partitions
+    that hold or get a row of ``incoming`` are rewritten, from a merged copy
+    staged under ``staging``.
     """
     incoming = incoming.withColumn("source", F.expr("nullif(source, '')")).select(
         *[f.name for f in KEYED_SCHEMA.fields]
@@ -90,21 +90,22 @@ def merge_into_archive(
     if not _exists(spark, path, KEYED_SCHEMA):
         write_archive(incoming, path, mode="errorifexists")
         return
-    touched = incoming.select("source").distinct()
+    names = [f.name for f in KEYED_SCHEMA.fields]
     current = read_archive(spark, path, keyed=True)
-    kept = current.join(
-        touched, current["source"].eqNullSafe(touched["source"]), "left_semi"
-    ).join(incoming.select(*keys), list(keys), "left_anti")
+    moved = current.join(incoming.select(*keys), list(keys), "left_semi").select("source")
+    touched = incoming.select("source").union(moved).distinct()
+    in_touched = current.join(touched, current["source"].eqNullSafe(touched["source"]), "left_semi")
+    kept = in_touched.join(incoming.select(*keys), list(keys), "left_anti")
     write_archive(kept.unionByName(incoming), staging, mode="errorifexists")
-    (
-        spark.read.schema(KEYED_SCHEMA)
-        .parquet(staging)
-        .select(*[f.name for f in KEYED_SCHEMA.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(path)
-    )
+    merged = spark.read.schema(KEYED_SCHEMA).parquet(staging).select(*names)
+    left = merged.select("source").distinct()
+    mode = "dynamic"
+    if not touched.join(left, touched["source"].eqNullSafe(left["source"]), "left_anti").isEmpty():
+        # A source lost its last row; only a whole overwrite clears its partition.
+        rest = current.join(touched, current["source"].eqNullSafe(touched["source"]), "left_anti")
+        write_archive(merged.unionByName(rest), f"{staging}-whole", mode="errorifexists")
+        merged, mode = spark.read.schema(KEYED_SCHEMA).parquet(f"{staging}-whole").select(*names), "static"
+    merged.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("source").parquet(path)
 
 
 __all__ = [

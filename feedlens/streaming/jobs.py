@@ -20,30 +20,16 @@ from feedlens.operators import ingest, stats
 from feedlens.operators.words import word_count
 from feedlens.session import new_work_dir
 from feedlens.sources.archive import compact_archive, read_archive
-from feedlens.sources.tables import read_corpus_lines, read_feeds, read_messages, read_responses
+from feedlens.sources.tables import read_feeds, read_messages, read_responses, read_table
 from feedlens.sources.topic import as_frames, read_topic_folder
 from feedlens.streaming import processor
 from feedlens.streaming.processor import RESULTS, StreamResult
-from feedlens.streaming.replay import land_rows, land_slices, landing_folder
+from feedlens.streaming.replay import land_slices, stream_table
 
 SLICES = 4
-FILES_PER_SLICE = 2
 TIMEOUT_SECONDS = 1800
 RESTART_CUT = "2026-03-05 12:00:00"
 
-_landed: dict[tuple, str] = {}
-
-
-def replay_topic(spark: SparkSession, data_dir: str, slices: int = SLICES) -> str:
-    """Land the topic table as ``slices`` broker-time slices (once per session)."""
-    key = ("messages", data_dir, slices, spark.conf.get("spark.checkpoint.dir", ""))
-    if key not in _landed:
-        folder = landing_folder(spark, "messages")
-        land_slices(read_messages(spark, data_dir), folder, "timestamp", slices, FILES_PER_SLICE)
-        _landed[key] = folder
-    return _landed[key]
-
-
 def _await(query: StreamingQuery, timeout: int = TIMEOUT_SECONDS) -> None:
     if not query.awaitTermination(timeout):
         query.stop()
@@ -52,9 +38,8 @@ def _await(query: StreamingQuery, timeout: int = TIMEOUT_SECONDS) -> None:
         raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
 
 
-def _topic_stream(spark: SparkSession, data_dir: str, now: int | None) -> DataFrame:
-    frames = read_topic_folder(spark, replay_topic(spark, data_dir), FILES_PER_SLICE)
-    return processor.enriched_stream(frames, now)
+def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "messages", read_table(spark, data_dir, "messages").schema)
 
 
 def run_result(
@@ -65,33 +50,28 @@ def run_result(
     output_mode: str = "complete",
     timed: bool = True,
 ) -> DataFrame:
-    """Run one windowed result over the replayed topic and return its final output.
+    """Run one windowed result over the landed topic and return its final output.
 
     ``timed`` keeps the result's own processing-time trigger and stops once
-    the whole backlog is consumed; otherwise the backlog is read with
-    ``availableNow`` one slice per micro-batch.  In complete mode the output
+    the whole backlog is consumed; otherwise the topic arrives in slices of
+    broker time, one micro-batch each.  In complete mode the output
     is the last emitted result (sorted as emitted); in update and append mode
     it is every emitted row with its ``batch_id``.
     """
     work = new_work_dir(spark, f"stream-{result.name}")
-    folder = replay_topic(spark, data_dir)
-    if timed:
-        frames = read_topic_folder(spark, folder)
-        query = processor.start_result(
+
+    def start(frames: DataFrame, **trigger) -> StreamingQuery:
+        return processor.start_result(
             processor.enriched_stream(frames, now), result, f"{work}/checkpoint", f"{work}/result",
-            output_mode=output_mode,
+            output_mode=output_mode, **trigger,
         )
-        processor.drain_and_stop([query], spark.read.parquet(folder).count(), TIMEOUT_SECONDS)
+
+    table = read_table(spark, data_dir, "messages")
+    if timed:
+        processor.drain_and_stop([start(_topic_stream(spark, data_dir))], table.count(), TIMEOUT_SECONDS)
     else:
-        query = processor.start_result(
-            _topic_stream(spark, data_dir, now),
-            result,
-            f"{work}/checkpoint",
-            f"{work}/result",
-            output_mode=output_mode,
-            trigger={"availableNow": True},
-        )
-        _await(query)
+        for _ in land_slices(table, f"{work}/landing", "timestamp", SLICES):
+            _await(start(read_topic_folder(spark, f"{work}/landing"), trigger={"availableNow": True}))
     out = spark.read.parquet(f"{work}/result")
     if output_mode == "complete" and result.sort_keys:
         out = out.orderBy(*result.sort_columns())
@@ -174,7 +154,7 @@ def stream_restart(
     frames = read_messages(spark, data_dir)
     broker = F.col("timestamp")
     for part in [frames.filter(broker < F.lit(_utc(cut))), frames.filter(broker >= F.lit(_utc(cut)))]:
-        land_rows(part, landing, FILES_PER_SLICE)
+        part.write.mode("append").parquet(landing)
         enriched = processor.enriched_stream(read_topic_folder(spark, landing), now)
         _await(processor.start_archive(enriched, archive, checkpoint, trigger={"availableNow": True}))
     return read_archive(spark, archive)
@@ -191,9 +171,9 @@ def archive_compaction(
     same as the streamed one.
     """
     work = new_work_dir(spark, "archive-compaction")
-    frames = read_topic_folder(spark, replay_topic(spark, data_dir), FILES_PER_SLICE)
-    enriched = processor.enriched_stream(frames, now)
-    _await(processor.start_archive(enriched, f"{work}/archive", f"{work}/ckpt", trigger={"availableNow": True}))
+    for _ in land_slices(read_messages(spark, data_dir), f"{work}/landing", "timestamp", SLICES):
+        enriched = processor.enriched_stream(read_topic_folder(spark, f"{work}/landing"), now)
+        _await(processor.start_archive(enriched, f"{work}/archive", f"{work}/ckpt", trigger={"availableNow": True}))
     compact_archive(spark, f"{work}/archive", f"{work}/compacted", rows_per_file)
     return read_archive(spark, f"{work}/compacted")
 
@@ -201,10 +181,9 @@ def archive_compaction(
 def _run_query_set(spark: SparkSession, data_dir: str, now: int | None) -> str:
     """Start the eight queries on the replayed topic, drain it, stop them; return the work folder."""
     work = new_work_dir(spark, "stream-processor")
-    folder = replay_topic(spark, data_dir)
-    backlog = spark.read.parquet(folder).count()
+    backlog = read_table(spark, data_dir, "messages").count()
     queries = processor.start_query_set(
-        processor.enriched_stream(read_topic_folder(spark, folder), now),
+        processor.enriched_stream(_topic_stream(spark, data_dir), now),
         f"{work}/checkpoints",
         f"{work}/archive",
         results_root=f"{work}/results",
@@ -255,9 +234,7 @@ def stream_query_set(spark: SparkSession, data_dir: str, now: int | None = None)
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count over text lines arriving as a stream, totals re-emitted whole."""
     work = new_work_dir(spark, "stream-word-count")
-    landing = f"{work}/landing"
-    land_slices(read_corpus_lines(spark, data_dir), landing, "file_id", SLICES, FILES_PER_SLICE)
-    lines = spark.readStream.schema(CORPUS_LINE_SCHEMA).option("maxFilesPerTrigger", FILES_PER_SLICE).parquet(landing)
+    lines = stream_table(spark, data_dir, "corpus_lines", CORPUS_LINE_SCHEMA)
     query = (
         word_count(lines)
         .writeStream.queryName("word_count")
@@ -277,13 +254,12 @@ def stream_feed_producer(
     send: float = DEFAULT_SEND,
     seed: int = 20260302,
 ) -> DataFrame:
-    """The producer as a stream over landed responses, one whole cycle per file.
+    """The producer as a stream over landed responses, whole cycles per micro-batch.
 
-    Responses are landed in cycle order with each cycle in a single file, so
-    no micro-batch splits a cycle.  Each batch runs the producer plan and
-    writes its messages under its batch id (a retried batch rewrites the same
-    folder).  The run stops halfway and restarts from its checkpoint, which
-    neither repeats nor skips a cycle.  Returns every published frame.
+    Responses arrive in slices of cycles, and the query restarts from its
+    checkpoint for each slice, which neither repeats nor skips a cycle.  Each
+    batch runs the producer plan and writes its messages under its batch id (a
+    retried batch rewrites the same folder).  Returns every published frame.
     """
     from feedlens.plans.producer import produce
 
@@ -296,13 +272,9 @@ def stream_feed_producer(
         messages = produce(ingest.answered_responses(batch, feeds), send, seed)
         as_frames(messages, TOPIC).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    bounds = responses.agg(F.min("cycle_id").alias("lo"), F.max("cycle_id").alias("hi")).first()
-    middle = (bounds.lo + bounds.hi) // 2 if bounds.lo is not None else 0
-    for part in [responses.filter(F.col("cycle_id") <= middle), responses.filter(F.col("cycle_id") > middle)]:
-        land_slices(part, landing, "cycle_id", SLICES // 2 or 1, FILES_PER_SLICE, cluster_col="cycle_id")
+    for _ in land_slices(responses, landing, "cycle_id", SLICES):
         query = (
             spark.readStream.schema(RESPONSE_SCHEMA)
-            .option("maxFilesPerTrigger", FILES_PER_SLICE)
             .parquet(landing)
             .writeStream.queryName("feed_producer")
             .option("checkpointLocation", checkpoint)

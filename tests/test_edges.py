@@ -57,9 +57,10 @@ def test_text_files_to_word_counts(spark, tmp_path):
 
 
 def replay_frames(spark, sf01):
-    from feedlens.streaming.jobs import replay_topic
+    from feedlens.functions.schemas import FRAME_SCHEMA
+    from feedlens.streaming.replay import stream_table
 
-    return topic.read_topic_folder(spark, replay_topic(spark, sf01))
+    return stream_table(spark, sf01, "messages", FRAME_SCHEMA)
 
 
 def test_console_sink_runs(spark, sf01):
