@@ -1,53 +1 @@
 """Column-level building blocks shared by the operators."""
-
-from feedlens.functions.schemas import (
-    CORPUS_LINE_SCHEMA,
-    ENRICHED_FIELDS,
-    FEED_RECORD_COLUMNS,
-    FRAME_SCHEMA,
-    RECORD_FIELDS,
-    RECORD_SCHEMA,
-    RESPONSE_SCHEMA,
-    TOPIC,
-)
-from feedlens.functions.text import (
-    CONTENT_STOP_WORDS,
-    char_length,
-    content_words,
-    line_words,
-    space_tokens,
-    strip_outer_whitespace,
-)
-from feedlens.functions.time import (
-    DEFAULT_NOW,
-    DEFAULT_SEND,
-    clock_fractional,
-    clock_seconds,
-    epoch_to_timestamp,
-    tumbling,
-    window_bounds,
-)
-
-__all__ = [
-    "CONTENT_STOP_WORDS",
-    "CORPUS_LINE_SCHEMA",
-    "DEFAULT_NOW",
-    "DEFAULT_SEND",
-    "ENRICHED_FIELDS",
-    "FEED_RECORD_COLUMNS",
-    "FRAME_SCHEMA",
-    "RECORD_FIELDS",
-    "RECORD_SCHEMA",
-    "RESPONSE_SCHEMA",
-    "TOPIC",
-    "char_length",
-    "clock_fractional",
-    "clock_seconds",
-    "content_words",
-    "epoch_to_timestamp",
-    "line_words",
-    "space_tokens",
-    "strip_outer_whitespace",
-    "tumbling",
-    "window_bounds",
-]

@@ -82,8 +82,3 @@ def late_arrival_counts(rows: DataFrame, delay_seconds: int = 600) -> DataFrame:
         F.count(F.when(late, 1)).alias("late"),
         F.max(F.when(late, lag / F.lit(float(MICROS)))).alias("max_lag_seconds"),
     )
-
-
-def late_arrivals(enriched: DataFrame, delay_seconds: int = 600) -> DataFrame:
-    """Per source: records with an event time, how many are late, and the largest lag."""
-    return late_arrival_counts(arrival_times(enriched), delay_seconds)

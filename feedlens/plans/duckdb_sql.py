@@ -41,8 +41,3 @@ def load_sql(name: str, enriched: str | None = None) -> str:
     for token, name in _PREFIXES.items():
         sql = sql.replace("{" + token + "}", _raw(name))
     return sql
-
-
-def available() -> list[str]:
-    """Names of the jobs that have a statement."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in ("enriched_messages", "ingested_feeds"))

@@ -84,14 +84,15 @@ def source_analysis(
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames that can reach no windowed result, with the reason.
 
-    The quarantined rows are written to their own table under the checkpoint
-    root and read back; the other frames continue unchanged (see
-    :func:`feedlens.operators.records.split_quarantine`).
+    Both parts are written to tables of their own under the checkpoint root:
+    ``bad`` with the reasons, which is returned, and ``good`` with all other
+    frames unchanged (see :func:`feedlens.operators.records.split_quarantine`).
     """
-    bad, _good = records.split_quarantine(read_messages(spark, data_dir))
+    bad, good = records.split_quarantine(read_messages(spark, data_dir))
     path = new_work_dir(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    bad.write.mode("errorifexists").parquet(f"{path}/bad")
+    good.write.mode("errorifexists").parquet(f"{path}/good")
+    return spark.read.parquet(f"{path}/bad")
 
 
 def topic_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,8 +203,8 @@ def drain_and_stop(queries: list[StreamingQuery], input_rows: int, timeout: floa
     """Wait until every query has read ``input_rows`` rows of a fixed backlog, then stop all.
 
     The queries keep their timed triggers; a query that has consumed the
-    whole backlog has nothing left to emit.  If any query fails or the
-    timeout passes, all are stopped and the failure is raised.
+    whole backlog has nothing left to emit.  If any query fails or ends early,
+    or the timeout passes, all are stopped and the failure is raised.
     """
     seen: dict[str, dict[int, int]] = {q.id: {} for q in queries}
     deadline = time.monotonic() + timeout
@@ -219,6 +219,9 @@ def drain_and_stop(queries: list[StreamingQuery], input_rows: int, timeout: floa
             ]
             if not pending:
                 return
+            ended = [q for q in pending if not q.isActive and q.exception() is None]
+            if ended:
+                raise RuntimeError(f"streaming query {ended[0].name} ended before it had read its input")
             if time.monotonic() > deadline:
                 raise TimeoutError(f"streaming queries {[q.name for q in pending]} did not drain")
             time.sleep(0.5)
