@@ -33,6 +33,16 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECE + ", sequence_id long, offset long, filled long"
 
 
+def _runs(text: str | None) -> list[bytes]:
+    """Runs between white space, in lower case so that they repeat more often.
+
+    The tokenizer ignores case anyway, but for special tokens, so texts that
+    may name one stay as they are.
+    """
+    data = text.encode("utf-8", "replace") if text else b""
+    return (data if b"<|" in data else data.lower()).split()
+
+
 def encoder(tokenizer_json: str):
     """A function from a list of texts to a list of id arrays.
 
@@ -67,7 +77,7 @@ def encoder(tokenizer_json: str):
         if len(known) > CACHED_CHUNKS:
             known.clear()
             used = 0
-        split = [t.encode("utf-8", "replace").split() if t else [] for t in texts]
+        split = [_runs(t) for t in texts]
         if new := list(set().union(*split).difference(known)):
             learn(new)
         out = []

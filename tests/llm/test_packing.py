@@ -40,7 +40,7 @@ def check(docs, rows, room):
 class TestDocuments:
     def test_odd_rows(self, spark, odd_documents):
         # Made-up texts with marks, digits, control characters and a special token's name.
-        more = spark.createDataFrame([(100, "it's 2024\x1fx y é ́a <|endoftext|>b ΑΣ Σ z"), (101, "\x00 \x85a")], "doc_id long, text string")
+        more = spark.createDataFrame([(100, "it's, A.B. x'S. É. É, a,. 2024\x1fx y é ́a <|endoftext|>b ΑΣ Σ z"), (101, "\x00 \x85a")], "doc_id long, text string")
         docs = odd_documents.select("doc_id", "text").union(more)
         rows = pack(pieces(docs, default_tokenizer(), sequence_tokens=64), 64, shard_pieces=20).collect()
         check([(r.doc_id, r.text) for r in docs.collect()], rows, 64)
