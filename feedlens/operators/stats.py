@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.json import is_object
-from feedlens.functions.text import char_length
+from feedlens.functions.text import char_length, strip_outer_whitespace
 from feedlens.functions.time import tumbling, window_bounds
 
 
@@ -181,7 +181,7 @@ def source_name_variants(enriched: DataFrame, known: list[str] = KNOWN_SOURCES)
     exactly.  One row per variant: the known name it stands for, its records
     and the event-time range they cover.
     """
-    canonical = F.lower(F.regexp_replace(F.col("source"), r"^\s+|\s+$", ""))
+    canonical = F.lower(strip_outer_whitespace(F.col("source")))
     return (
         enriched.filter(F.col("source").isNotNull() & ~F.col("source").isin(known))
         .withColumn("canonical", canonical)
@@ -199,11 +199,13 @@ def redelivered_messages(decoded: DataFrame) -> DataFrame:
     """Per source: frames, distinct values, frames that repeat an earlier value, most deliveries.
 
     ``decoded`` needs the raw ``value`` and the decoded ``source``.  Values
-    compare as exact bytes (a null value is one group); equal bytes decode
-    to the same source.  Both steps are hash aggregations with partial
-    aggregation, so a value delivered many times costs one row per map task.
+    compare by a 256-bit hash of their bytes, so no body is shuffled; frames
+    without a value have no bytes to repeat and are left out.  Both steps are
+    hash aggregations with partial aggregation, so a value delivered many
+    times costs one row per map task.
     """
-    per_value = decoded.groupBy("source", "value").agg(F.count("*").alias("n"))
+    valued = decoded.filter(F.col("value").isNotNull()).select("source", F.sha2("value", 256).alias("digest"))
+    per_value = valued.groupBy("source", "digest").agg(F.count("*").alias("n"))
     return per_value.groupBy("source").agg(
         F.sum("n").alias("frames"),
         F.count("*").alias("distinct_values"),

@@ -7,11 +7,11 @@ one window over the whole topic (a single task), it is built in three levels:
 1. the maximum per broker second, then per broker hour (small tables whose
    size follows the time span, not the data volume);
 2. a running maximum over hours, and over the seconds of each hour;
-3. a running maximum within each second, partitioned by second.
+3. a running maximum within each second, over one row per distinct broker time.
 
-The three pieces combine with ``greatest``.  Only step 3 touches every frame,
-and it is partitioned by second, which the join back to the per-second table
-reuses.
+The three pieces combine with ``greatest``.  Frames are only aggregated, with
+partial aggregation; no window sees them, so a burst in one second does not
+land in one task.
 """
 
 from __future__ import annotations
@@ -74,11 +74,13 @@ def arrival_times(enriched: DataFrame) -> DataFrame:
 
 def late_arrival_counts(rows: DataFrame, delay_seconds: int = 600) -> DataFrame:
     """Per source: records, late records and the largest lag, from :func:`arrival_times` rows."""
-    marked = running_max_before(rows, "broker_us", "event_us")
+    per_time = running_max_before(rows.groupBy("broker_us").agg(F.max("event_us").alias("event_us")), "broker_us", "event_us")
+    counted = rows.groupBy("source", "broker_us", "event_us").agg(F.count("*").alias("n"))
+    marked = counted.join(per_time.select("broker_us", "watermark"), "broker_us")
     lag = F.col("watermark") - F.col("event_us")
     late = lag > delay_seconds * MICROS
     return marked.groupBy("source").agg(
-        F.count("*").alias("records"),
-        F.count(F.when(late, 1)).alias("late"),
+        F.sum("n").alias("records"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late"),
         F.max(F.when(late, lag / F.lit(float(MICROS)))).alias("max_lag_seconds"),
     )

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.schemas import TOPIC
 from feedlens.functions.time import DEFAULT_SEND
-from feedlens.operators import feed_reports
+from feedlens.operators import cycles, feed_reports
 from feedlens.operators import ingest as I
 from feedlens.operators.records import encode_records
 from feedlens.session import checkpoint_root, new_work_dir
 from feedlens.sources import topic as topic_io
-from feedlens.sources.tables import read_feeds, read_responses
+from feedlens.sources.tables import read_feeds, read_responses, read_table
 
 DEFAULT_SEED = 20260302
 
@@ -150,3 +150,13 @@ def feed_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hackernews_item_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per story list: stories found, failed, never landed, and item rows ignored."""
     return feed_reports.hackernews_item_misses(_usable(spark, data_dir))
+
+
+def feed_latency_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per polling cycle: spread of its fetch times, slowest feed, and send delay of its messages."""
+    return cycles.feed_latency_by_cycle(read_responses(spark, data_dir), read_table(spark, data_dir, "cycle_messages"))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of polling cycles in which a source gave no records, with start, end and length."""
+    return cycles.feed_outages(read_responses(spark, data_dir), _usable(spark, data_dir))

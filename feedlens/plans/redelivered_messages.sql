@@ -4,6 +4,7 @@ FROM (
   SELECT e.source, m.value, count(*) AS n
   FROM messages m
   JOIN ({enriched_messages}) e ON e."partition" = m."partition" AND e."offset" = m."offset"
+  WHERE m.value IS NOT NULL
   GROUP BY e.source, m.value
 )
 GROUP BY source

@@ -57,12 +57,15 @@ def publish(
     topic: str = TOPIC,
     bootstrap_servers: str | None = None,
     folder: str | None = None,
+    partition: int = 0,
 ) -> None:
     """Publish encoded messages as keyless frames.
 
     With ``bootstrap_servers`` the frames go to Kafka with the producer
     options above; the write returns after every task has flushed.  Without
-    a broker they are appended to ``folder`` as Parquet.
+    a broker they are appended to ``folder`` as Parquet, with all columns that
+    a subscriber sees; ``partition`` should differ between writes to a folder,
+    so that partition and offset identify a frame.
     """
     frames = as_frames(messages, topic)
     if bootstrap_servers:
@@ -75,7 +78,15 @@ def publish(
         return
     if not folder:
         raise ValueError("publish needs bootstrap_servers or a folder")
-    frames.write.mode("append").parquet(folder)
+    landed = frames.withColumns(
+        {
+            "partition": F.lit(partition).cast("int"),
+            "offset": F.monotonically_increasing_id(),
+            "timestamp": F.current_timestamp(),
+            "timestampType": F.lit(0),
+        }
+    )
+    landed.write.mode("append").parquet(folder)
 
 
 def read_published(

@@ -14,21 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.functions.schemas import CORPUS_LINE_SCHEMA, RESPONSE_SCHEMA, TOPIC
+from feedlens.functions.schemas import CORPUS_LINE_SCHEMA, RESPONSE_SCHEMA
 from feedlens.functions.time import DEFAULT_NOW, DEFAULT_SEND
-from feedlens.operators import ingest, stats
+from feedlens.operators import stats
+from feedlens.operators.records import WATERMARK_DELAY, decode_and_enrich
 from feedlens.operators.words import word_count
 from feedlens.session import new_work_dir
 from feedlens.sources.archive import compact_archive, read_archive
 from feedlens.sources.tables import read_feeds, read_messages, read_responses, read_table
-from feedlens.sources.topic import as_frames, read_topic_folder
+from feedlens.sources.topic import read_topic_folder
 from feedlens.streaming import processor
+from feedlens.streaming.live import start_producer
 from feedlens.streaming.processor import RESULTS, StreamResult
 from feedlens.streaming.replay import land_slices, stream_table
 
 SLICES = 4
 TIMEOUT_SECONDS = 1800
 RESTART_CUT = "2026-03-05 12:00:00"
+MAX_AHEAD = "interval 1 day"
+
 
 def _await(query: StreamingQuery, timeout: int = TIMEOUT_SECONDS) -> None:
     if not query.awaitTermination(timeout):
@@ -59,6 +63,8 @@ def run_result(
     it is every emitted row with its ``batch_id``.
     """
     work = new_work_dir(spark, f"stream-{result.name}")
+    if output_mode != "complete":
+        return _run_bounded_state(spark, data_dir, result, now, output_mode, work)
 
     def start(frames: DataFrame, **trigger) -> StreamingQuery:
         return processor.start_result(
@@ -78,6 +84,28 @@ def run_result(
     return out
 
 
+def _run_bounded_state(
+    spark: SparkSession, data_dir: str, result: StreamResult, now: int | None, output_mode: str, work: str
+) -> DataFrame:
+    """Update or append mode over slices of broker time, safe against wrong clocks.
+
+    One record dated years ahead would push the watermark past all that
+    follow.  Records more than ``MAX_AHEAD`` after their broker time therefore
+    have a query of their own, in complete mode, whose windows are returned
+    beside the others with a null ``batch_id``.
+    """
+    ahead = F.coalesce(F.col("event_time") > F.col("broker_time") + F.expr(MAX_AHEAD), F.lit(False))
+    for _ in land_slices(read_table(spark, data_dir, "messages"), f"{work}/landing", "timestamp", SLICES):
+        for name, chosen, mode in (("result", ~ahead, output_mode), ("ahead", ahead, "complete")):
+            frames = read_topic_folder(spark, f"{work}/landing")
+            enriched = decode_and_enrich(frames, now, keep=("timestamp",), watermark=None).filter(chosen)
+            _await(processor.start_result(
+                enriched.withWatermark("event_time", WATERMARK_DELAY), result, f"{work}/checkpoint-{name}", f"{work}/{name}",
+                output_mode=mode, trigger={"availableNow": True},
+            ))
+    return spark.read.parquet(f"{work}/result").unionByName(spark.read.parquet(f"{work}/ahead"), allowMissingColumns=True)
+
+
 def stream_source_stats(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Source statistics kept as streaming state, complete mode, 30-second trigger."""
     return run_result(spark, data_dir, RESULTS["stats_analysis"], now)
@@ -257,30 +285,12 @@ def stream_feed_producer(
     """The producer as a stream over landed responses, whole cycles per micro-batch.
 
     Responses arrive in slices of cycles, and the query restarts from its
-    checkpoint for each slice, which neither repeats nor skips a cycle.  Each
-    batch runs the producer plan and writes its messages under its batch id (a
-    retried batch rewrites the same folder).  Returns every published frame.
+    checkpoint for each slice, which neither repeats nor skips a cycle.
+    Returns every published frame.
     """
-    from feedlens.plans.producer import produce
-
     work = new_work_dir(spark, "stream-producer")
-    landing, out, checkpoint = f"{work}/landing", f"{work}/messages", f"{work}/checkpoint"
-    responses = read_responses(spark, data_dir)
-    feeds = read_feeds(spark, data_dir)
-
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        messages = produce(ingest.answered_responses(batch, feeds), send, seed)
-        as_frames(messages, TOPIC).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    for _ in land_slices(responses, landing, "cycle_id", SLICES):
-        query = (
-            spark.readStream.schema(RESPONSE_SCHEMA)
-            .parquet(landing)
-            .writeStream.queryName("feed_producer")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .foreachBatch(publish_batch)
-            .start()
-        )
-        _await(query)
-    return spark.read.parquet(out).select("key", "value", "topic")
+    landing, out, feeds = f"{work}/landing", f"{work}/messages", read_feeds(spark, data_dir)
+    for _ in land_slices(read_responses(spark, data_dir), landing, "cycle_id", SLICES):
+        arriving = spark.readStream.schema(RESPONSE_SCHEMA).parquet(landing)
+        _await(start_producer(arriving, feeds, f"{work}/checkpoint", folder=out, send=send, seed=seed, trigger={"availableNow": True}))
+    return spark.read.parquet(f"{out}/*").select("key", "value", "topic")
