@@ -11,8 +11,10 @@ start; then every set is compared with one leader of its buckets, and sets that
 are still apart with members of their buckets' largest components.  In the end, each bucket that holds
 several components compares the members outside its largest one with the
 members of all other components, so no link between components is missed.
-Those comparisons run inside tasks, in tiles of bounded size, and only pairs
-with similar signatures leave them.
+Those comparisons run inside tasks, in tiles of bounded size.  What leaves a
+tile is not its pairs but the nodes that have similar partners there, each once
+with the list of them; the texts are brought to these blocks once per node, and
+full sets are compared there.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ BATCH = 16
 MISS = 1e-5
 MEMBER_ROUNDS = 1
 TILE_ROWS = 2048
+BLOCK_SHINGLES = 1 << 22
 WHOLE_BANDS = SIGNATURE // BAND_ROWS
 
 _random = np.random.default_rng(97)
@@ -145,12 +148,35 @@ def _prune(similarity: float):
     return run
 
 
+def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Rows with equal values in the first ``keys`` columns; rows arrive sorted by them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(i).to_numpy() for i in range(keys)])
+        cuts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        if held and any(held[-1].column(i)[-1].as_py() != batch.column(i)[0].as_py() for i in range(keys)):
+            yield pa.Table.from_batches(held)
+            held = []
+        for low, high in zip(cuts[:-2], cuts[1:-1], strict=True):
+            yield pa.Table.from_batches([*held, batch.slice(low, high - low)])
+            held = []
+        held.append(batch.slice(cuts[-2]))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _compare_tiles(similarity: tuple[int, int]):
-    """Similar pairs between the outside rows and all others of each tile; rows arrive sorted by tile."""
+    """Similar pairs between the outside rows and all others of each tile, as blocks of nodes with their partners.
+
+    A block's texts hold ``BLOCK_SHINGLES`` shingles or so on either side, so
+    that long texts are dealt over several blocks.
+    """
     over, under = similarity
     limits = least_matches(over / under)
 
-    def pairs(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+    def blocks(tile: pa.Table) -> Iterator[pa.RecordBatch]:
         outside = tile["outside"].to_numpy()
         if outside.all() or not outside.any():
             return
@@ -158,6 +184,9 @@ def _compare_tiles(similarity: tuple[int, int]):
         inner, number = tile["inner"].to_numpy(), tile["number"][0].as_py()
         signature = np.frombuffer(b"".join(tile["signature"].to_pylist()), dtype=np.uint16).reshape(-1, SIGNATURE)
         others = np.flatnonzero(~outside)
+        part = np.cumsum(size) // BLOCK_SHINGLES
+        tile_key = tuple(tile[c][0].as_py() for c in ("band", "i", "j"))
+        partners: dict[int, dict[int, list[int]]] = {}
         for x in np.flatnonzero(outside):
             y = others[(component[others] != component[x]) & (inner[others] | (node[others] > node[x]))]
             y = y[under * np.minimum(size[y], size[x]) >= over * np.maximum(size[y], size[x])]
@@ -168,25 +197,61 @@ def _compare_tiles(similarity: tuple[int, int]):
             whole = min(number, WHOLE_BANDS)
             same = (signature[y, : whole * BAND_ROWS] == signature[x, : whole * BAND_ROWS]).reshape(len(y), whole, BAND_ROWS).all(axis=2).any(axis=1)
             y = y[~same]
-            if len(y):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[x], node[y])), pa.array(np.maximum(node[x], node[y]))], names=["a", "b"])
+            for own in np.unique(part[y]).tolist():
+                block = partners.setdefault(hash((*tile_key, int(part[x]), own)), {})
+                near = node[y[part[y] == own]].tolist()
+                block.setdefault(int(node[x]), []).extend(near)
+                for n in near:
+                    block.setdefault(n, [])
+        for key, block in partners.items():
+            yield pa.RecordBatch.from_arrays([pa.array([key] * len(block), pa.int64()), pa.array(block.keys(), pa.int64()), pa.array(block.values(), pa.list_(pa.int64()))],
+                                             names=["block", "node", "partners"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
-            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-            if held and any(held[-1].column(i)[-1].as_py() != batch.column(i)[0].as_py() for i in range(3)):
-                yield from pairs(pa.Table.from_batches(held))
-                held = []
-            for low, high in zip(cuts[:-2], cuts[1:-1], strict=True):
-                yield from pairs(pa.Table.from_batches([*held, batch.slice(low, high - low)]))
-                held = []
-            held.append(batch.slice(cuts[-2]))
-        if held:
-            yield from pairs(pa.Table.from_batches(held))
+        for tile in _groups(batches, 3):
+            yield from blocks(tile)
+
+    return run
+
+
+def _confirm_blocks(words: int, similarity: tuple[int, int]):
+    """Links between the nodes of each block, decided on full sets; links within what a block has joined already are left out."""
+    over, under = similarity
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, 1):
+            nodes, partners = rows["node"].to_pylist(), rows["partners"].to_pylist()
+            # An id that several rows share has several sets; any of them may link it.
+            sets: dict[int, list[np.ndarray]] = {n: [] for n in nodes}
+            owns = [s for chunk in rows["text"].chunks for s in shingle_sets(chunk, words)]
+            for n, s in zip(nodes, owns, strict=True):
+                if len(s):
+                    sets[n].append(s)
+            root = {n: n for n in sets}
+
+            def top(n: int) -> int:
+                while root[n] != n:
+                    root[n] = n = root[root[n]]
+                return n
+
+            links = []
+            for x, near, own in zip(nodes, partners, owns, strict=True):
+                for low in range(0, len(near) if len(own) else 0, 256):
+                    pairs = [(y, s) for y in near[low : low + 256] if top(y) != top(x) for s in sets[y]]
+                    if not pairs:
+                        continue
+                    some = [y for y, _ in pairs]
+                    size = np.array([len(s) for _, s in pairs])
+                    theirs = np.concatenate([s for _, s in pairs])
+                    hit = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+                    common = np.add.reduceat(hit, np.cumsum(size) - size, dtype=np.int64)
+                    for k in np.flatnonzero(under * common >= over * (len(own) + size - common)).tolist():
+                        a, b = top(x), top(some[k])
+                        if a != b:
+                            root[a] = b
+                            links.append((min(x, some[k]), max(x, some[k])))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links, strict=True)], names=["a", "b"])
 
     return run
 
@@ -278,7 +343,7 @@ class _Search:
                 .select(F.least("node", "member").alias("a"), F.greatest("node", "member").alias("b")).distinct())
 
     def across(self, found: DataFrame) -> DataFrame:
-        """Similar pairs of a bucket between components, but for those within its largest component."""
+        """Links of a bucket between components, but for those within its largest component."""
         rows = self.labelled(found)
         sizes = rows.groupBy("band", "component").count()
         parts = (sizes.groupBy("band").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"))
@@ -290,7 +355,10 @@ class _Search:
                     .select("band", "i", "j", "number", F.lit(outside).alias("outside"), "inner", "node", "component", "n_shingles", "signature"))
 
         tiles = spread(rows.filter("not inner"), "i", "tall", "j", "wide", True).union(spread(rows, "j", "wide", "i", "tall", False))
-        return tiles.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j").mapInArrow(_compare_tiles(self.similarity), "a long, b long").distinct()
+        tiles = tiles.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+        near = self.save(tiles.mapInArrow(_compare_tiles(self.similarity), "block long, node long, partners array<long>"), "blocks")
+        rows = near.join(self.texts.withColumnRenamed("doc_id", "node"), "node").select("block", "node", "partners", "text").repartition("block").sortWithinPartitions("block")
+        return self.save(rows.mapInArrow(_confirm_blocks(self.words, self.similarity), "a long, b long"), "links-across")
 
 
 def near_copies(docs: DataFrame, words: int = 5, similarity: tuple[int, int] = (4, 5), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -305,16 +373,11 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: tuple[int, int] = (
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
     search = _Search(docs, words, similarity)
-    links, found = None, None
-    for number in range(MEMBER_ROUNDS + 2):
-        if number == 0:
-            likely = search.similar(search.with_leaders(number))
-        elif number <= MEMBER_ROUNDS:
-            likely = search.similar(search.with_members(found, number))
-        else:
-            likely = search.across(found)
-        new = search.links(likely, str(number))
-        links = new if links is None else links.union(new)
+    links = search.links(search.similar(search.with_leaders(0)), "0")
+    found = components(links)
+    for number in range(1, MEMBER_ROUNDS + 1):
+        links = links.union(search.links(search.similar(search.with_members(found, number)), str(number)))
         found = components(links)
+    found = components(links.union(search.across(found)))
     return (search.members.join(found, "node", "left")
             .groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component", "node")).alias("component_id")))
