@@ -11,6 +11,7 @@ so the loss does not grow with the number of shards.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -96,6 +97,7 @@ def encoder(tokenizer_json: str):
 
 def _cut(tokenizer_json: str, most: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         encode = encoder(tokenizer_json)
         for batch in batches:
             rows = []
