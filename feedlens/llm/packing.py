@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ SHARD_PIECES = 16_384
 GOOD_FILL = 0.995
 MAX_ROUNDS = 4
 CACHED_CHUNKS = 800_000
+MARK = b"7"  # a digit is always a token of its own
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECE + ", sequence_id long, offset long, filled long"
@@ -48,45 +50,55 @@ def encoder(tokenizer_json: str):
     """A function from a list of texts to a list of id arrays.
 
     The tokenizer never joins characters across ASCII white space, so each run
-    between white space is encoded once and then looked up.
+    between white space is encoded once and then looked up.  It must encode a
+    single digit as one id that stands for nothing else.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[bytes, int] = {}
+    known: dict[bytes, int] = defaultdict(count().__next__)  # numbers runs as they are first looked up
     ids = np.zeros(1 << 16, dtype=np.uint32)
     spans = np.zeros((1 << 14, 2), dtype=np.int64)  # start in ids and length of each known run
     used = 0
 
-    def learn(chunks: list[bytes]) -> None:
-        nonlocal ids, spans, used
-        codes = [c.ids for c in tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in chunks], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, codes), dtype=np.int64, count=len(codes))
-        low, new = len(known), int(sizes.sum())
-        while low + len(codes) > len(spans):
-            spans = np.concatenate([spans, np.zeros_like(spans)])
-        while used + new > len(ids):
+    (mark,) = tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
+
+    def codes_of(texts: list[bytes]) -> Iterator[list[int]]:
+        return (c.ids for c in tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False))
+
+    def keep(numbers: np.ndarray, sizes: np.ndarray, new: np.ndarray) -> None:
+        nonlocal ids, used
+        while used + len(new) > len(ids):
             ids = np.concatenate([ids, np.zeros_like(ids)])
-        spans[low : low + len(codes), 0] = used + np.cumsum(sizes) - sizes
-        spans[low : low + len(codes), 1] = sizes
-        ids[used : used + new] = np.fromiter(chain.from_iterable(codes), dtype=np.uint32, count=new)
-        used += new
-        known.update(zip(chunks, range(low, low + len(codes)), strict=True))
+        spans[numbers] = np.stack([used + np.cumsum(sizes) - sizes, sizes], axis=1)
+        ids[used : used + len(new)] = new
+        used += len(new)
+
+    def learn(low: int, runs: list[bytes]) -> None:
+        """Runs without the mark are encoded several at a time, each followed by the mark."""
+        nonlocal spans
+        while low + len(runs) > len(spans):
+            spans = np.concatenate([spans, np.zeros_like(spans)])
+        marked = np.fromiter((MARK in r for r in runs), dtype=bool, count=len(runs))
+        plain = [r + b" " + MARK for r in runs if MARK not in r]
+        codes = np.fromiter(chain.from_iterable(codes_of([b" ".join(plain[i : i + 16]) for i in range(0, len(plain), 16)])), dtype=np.uint32)
+        keep(low + np.flatnonzero(~marked), np.diff(np.flatnonzero(codes == mark), prepend=-1) - 1, codes[codes != mark])
+        single = list(codes_of([r for r in runs if MARK in r]))
+        keep(low + np.flatnonzero(marked), np.fromiter(map(len, single), dtype=np.int64), np.fromiter(chain.from_iterable(single), dtype=np.uint32))
 
     def encode(texts: list[str | None]) -> list[np.ndarray]:
-        nonlocal used
+        nonlocal known, used
         if len(known) > CACHED_CHUNKS:
-            known.clear()
-            used = 0
-        split = [_runs(t) for t in texts]
-        if new := list(set().union(*split).difference(known)):
-            learn(new)
+            known, used = defaultdict(count().__next__), 0
+        before = len(known)
+        numbers = [np.fromiter(map(known.__getitem__, _runs(t)), dtype=np.int64) for t in texts]
+        if len(known) > before:
+            learn(before, list(islice(reversed(known), len(known) - before))[::-1])
         out = []
-        for chunks in split:
-            if not chunks:
+        for code in numbers:
+            if not len(code):
                 out.append(np.zeros(0, dtype=np.uint32))
                 continue
-            code = np.fromiter(map(known.__getitem__, chunks), dtype=np.int64, count=len(chunks))
             starts, sizes = spans[code].T
             ends = np.cumsum(sizes)
             out.append(ids[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1])])
