@@ -97,7 +97,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per topic partition and broker minute."""
-    return stats.topic_rate(read_messages(spark, data_dir))
+    return stats.topic_rate(read_table(spark, data_dir, "messages"))
 
 
 def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,6 @@ def _context(spark: SparkSession):
         return None
 
 
-def default_parallelism(spark: SparkSession) -> int | None:
-    """Cores available to the session, when the session can tell."""
-    context = _context(spark)
-    if context is not None:
-        return context.defaultParallelism
-    value = spark.conf.get("spark.default.parallelism", None)
-    return int(value) if value else None
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint root that no earlier run has used."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.session import default_parallelism
+SCAN_PARTITIONS = "spark.feedlens.scanPartitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,24 +13,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
+    """Deal rows round-robin over as many partitions as ``spark.feedlens.scanPartitions`` says.
 
-    Parsing JSON and tokenising text are CPU-bound per row; a file written as
-    a single row group is read by one task.  Large inputs have many more
-    splits than cores and are left as they are, so no shuffle is added there.
-    The round-robin exchange sorts before partitioning, so a retried task
-    gets the same rows.
+    Parsing JSON and tokenising text are CPU-bound per row, and one task reads
+    a file written as a single row group.  Whoever runs a job over such files
+    sets the number; without it, rows stay as they are scanned.  The exchange
+    sorts before partitioning, so a retried task gets the same rows.
     """
-    if df.isStreaming:
-        return df
-    cores = default_parallelism(df.sparkSession)
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if cores is None or splits >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
