@@ -65,14 +65,19 @@ def _pack(most: int):
     return run
 
 
-def write_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Writes the documents as blocks of about ``block_bytes`` to the checkpoint folder and reads them back.
+def pack_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents as blocks of about ``block_bytes``.
 
     Texts are kept whole, null as empty; rows without an id are left out.
     """
-    path = new_work_dir(docs.sparkSession, "blocks")
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).filter(F.col(id_col).isNotNull())
-    rows.mapInArrow(_pack(block_bytes), SCHEMA).write.option("compression", "none").parquet(path)
+    return rows.mapInArrow(_pack(block_bytes), SCHEMA)
+
+
+def write_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Writes the blocks of ``pack_blocks`` to the checkpoint folder and reads them back."""
+    path = new_work_dir(docs.sparkSession, "blocks")
+    pack_blocks(docs, id_col, text_col, block_bytes).write.option("compression", "none").parquet(path)
     return docs.sparkSession.read.schema(SCHEMA).parquet(path)
 
 

@@ -1,206 +1,339 @@
 """Language-model scores from a probabilistic suffix tree.
 
-The tree predicts each token from the tokens before it.  Frequent words are
-symbols of their own, and all others share a symbol with the words of the same
-ending, so that the alphabet stays small.  Contexts are sequences of symbols
-of any length up to ``DEPTH``.  A context stays when the distribution of its
-next symbol diverges from that of its shorter suffix; distributions are
-smoothed towards that suffix, and every token is scored in the state of the
-longest context that was kept.
-
-Only contexts with a share of ``MIN_SHARE`` of all positions or more are
-considered, so there are at most ``1 / MIN_SHARE`` of each length, however
-large the corpus is.
+The tree predicts each token from the tokens before it.  Words that occur
+``LEAST`` times or more are symbols of their own, and rarer ones share a
+symbol with the rare words of the same ending.  A context is a sequence of up
+to ``DEPTH`` symbols.  It stays when it occurs ``LEAST`` times or more and the
+distribution of its next symbol diverges from that of its shorter suffix;
+distributions are smoothed towards that suffix, and every token is scored in
+the state of the longest context that was kept.
+
+Both limits are absolute counts, so the tree grows with the corpus.  It is
+never in one place: a block of texts lists its distinct words, grams and
+contexts, their counts are added up by ranges of their hashes, and the sums
+return to the blocks that asked for them.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.blocks import Block, blocks_of, write_blocks
-from feedlens.llm.words import lower_bytes, range_hash, running_hash, slices, word_bounds
-from feedlens.session import new_work_dir
+from feedlens.llm.blocks import BLOCK_BYTES, Block, blocks_of, pack_blocks
+from feedlens.llm.words import lower_bytes, mix, range_hash, running_hash, slices, word_bounds
+from feedlens.session import checkpoint_root, new_work_dir
 
 DEPTH = 3
-MIN_SHARE = 1e-3
-FREQUENT_SHARE = 2e-3
+LEAST = 20
 ENDINGS = 256
-BITS = 10
 BEGIN, END = ENDINGS, ENDINGS + 1
-END_WORD = 0
 
+CODED = "block long, ids binary, sizes binary, tokens binary, words binary, endings binary"
+ASKED = "kind int, block long, bucket int, keys binary, sums binary"
+ANSWER = "kind int, block long, bucket int, sums binary, first binary"
+WORDS, CONTEXTS = 0, DEPTH  # kinds between them are grams by length, later ones contexts by length
+
+Learns = Callable[[np.ndarray], np.ndarray]
 
-@dataclass
-class Level:
-    """Contexts of one length, the weight that each leaves to its suffix, and the shares of its next symbols."""
 
-    contexts: np.ndarray
-    rest: np.ndarray
-    grams: np.ndarray
-    share: np.ndarray
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and the place of each value among them."""
+    order = np.argsort(values)
+    ranked = values[order]
+    new = np.r_[True, ranked[1:] != ranked[:-1]] if len(values) else np.zeros(0, dtype=bool)
+    at = np.empty(len(values), dtype=np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ranked[new], at
 
 
 @dataclass
-class SuffixTree:
-    root: np.ndarray
-    levels: list[Level] = field(default_factory=list)
+class Texts:
+    """Texts of a block as places in ``words``, each between a begin (0) and an end (1)."""
 
-    def probability(self, grams: list[np.ndarray]) -> np.ndarray:
-        """Of each symbol after its context; ``grams[d]`` holds it with ``d`` symbols before it, 0 where there are fewer."""
-        p = self.root[grams[0]]
-        for level, gram in zip(self.levels, grams[1:], strict=False):
-            if len(level.contexts):
-                known, at = _find(level.contexts, gram >> BITS)
-                listed, where = _find(level.grams, gram)
-                p = np.where(known, level.rest[at] * p + np.where(listed, level.share[where], 0.0), p)
-        return p
+    ids: np.ndarray
+    sizes: np.ndarray
+    tokens: np.ndarray
+    words: np.ndarray
+    endings: np.ndarray
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-    return (table[at] == keys if len(table) else np.zeros(len(keys), dtype=bool)), at
+PARTS = (np.int64, np.int64, np.uint8, np.uint64, np.int16)
 
 
-def suffixes(gram: np.ndarray, length: int) -> list[np.ndarray]:
-    """A gram with ``length`` symbols before its last one, and its shorter suffixes, as ``probability`` takes them."""
-    return [gram & ((1 << BITS * (d + 1)) - 1) for d in range(length + 1)]
+def _coded(block: Block) -> Texts:
+    hashes, endings, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int16)], [np.zeros(0, dtype=np.int64)]
+    for low, high in slices(block.offsets):
+        begin, end = block.offsets[low], block.offsets[high]
+        data = lower_bytes(block.body[begin:end])
+        a, b, first = word_bounds(data, block.offsets[low : high + 1] - begin)
+        hashes.append(range_hash(running_hash(data), a, b))
+        endings.append(((data[b - 1].astype(np.int64) * 31 + data[np.maximum(b - 2, a)]) % ENDINGS).astype(np.int16))
+        counts.append(np.diff(first))
+    words, at = _distinct(np.concatenate(hashes))
+    ending = np.zeros(len(words), dtype=np.int16)
+    ending[at] = np.concatenate(endings)
+    sizes = np.concatenate(counts) + 2
+    ends = np.cumsum(sizes)
+    tokens = np.full(int(sizes.sum()), -1, dtype=np.int32)
+    tokens[ends - sizes], tokens[ends - 1] = 0, 1
+    tokens[tokens < 0] = at + 2
+    return Texts(block.ids, sizes, tokens, np.r_[np.arange(2, dtype=np.uint64), words], np.r_[np.int16(BEGIN), np.int16(END), ending])
+
+
+def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    squeeze = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        for number, block in blocks_of(batch):
+            texts = _coded(block)
+            # Common words get small numbers, whose upper bytes take next to no space when they stand together.
+            order = np.argsort(-np.bincount(texts.tokens, minlength=len(texts.words)))
+            number_of = np.empty(len(order), dtype=np.int32)
+            number_of[order] = np.arange(len(order))
+            tokens = number_of[texts.tokens].view(np.uint8).reshape(-1, 4).T
+            parts = [squeeze.compress(x.astype(k).tobytes()) for x, k in zip((texts.ids, texts.sizes, tokens, texts.words[order], texts.endings[order]), PARTS, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([p], pa.binary()) for p in parts)], names=["block", "ids", "sizes", "tokens", "words", "endings"])
+
+
+def _texts(row: pa.Table) -> Texts:
+    expand = zstandard.ZstdDecompressor()
+    ids, sizes, tokens, words, endings = (np.frombuffer(expand.decompress(row.column(i + 1)[0].as_py()), dtype=k) for i, k in enumerate(PARTS))
+    order = np.argsort(words)
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    return Texts(ids, sizes, place[np.ascontiguousarray(tokens.reshape(4, -1).T).view(np.int32).ravel()], words[order], endings[order])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers of 8 bytes with equal places side by side, as most of these are alike and compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _ask(kind: int, number: int, keys: np.ndarray, sums: np.ndarray, buckets: int) -> pa.Table:
+    """One row per range of hashes, with the sorted ``keys`` in it and what the block adds to their sums."""
+    bounds = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(bounds))
+    cut = [(int(bounds[i]), int(bounds[i + 1])) for i in full]
+    return pa.table({
+        "kind": pa.array(np.full(len(full), kind, dtype=np.int32)), "block": pa.array(np.full(len(full), number, dtype=np.int64)), "bucket": pa.array(full.astype(np.int32)),
+        "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cut], pa.binary()), "sums": pa.array([_packed(sums[a:b].astype(np.float64)) for a, b in cut], pa.binary())})
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Sums over all blocks, in the order in which each block asked, and whether it is the first to ask."""
+    keys = [np.cumsum(_unpacked(k.as_py(), np.uint64), dtype=np.uint64) for k in rows["keys"]]
+    ends = np.cumsum([len(k) for k in keys])
+    distinct, at = _distinct(np.concatenate(keys))
+    parts = np.concatenate([_unpacked(s.as_py(), np.float64) for s in rows["sums"]]).reshape(len(at), -1)
+    sums = np.stack([np.bincount(at, column, len(distinct)) for column in parts.T], axis=1)
+    one = np.empty(len(distinct), dtype=np.int64)
+    one[at] = np.arange(len(at))
+    first = np.zeros(len(at), dtype=bool)
+    first[one] = True
+    cut = list(zip(ends - [len(k) for k in keys], ends, strict=True))
+    return pa.table({"kind": rows["kind"], "block": rows["block"], "bucket": rows["bucket"],
+                     "sums": pa.array([_packed(sums[at[a:b]]) for a, b in cut], pa.binary()), "first": pa.array([first[a:b].tobytes() for a, b in cut], pa.binary())})
+
+
+def _answer(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    kinds, buckets = answers["kind"].to_numpy(), answers["bucket"].to_numpy()
+    rows = np.flatnonzero(kinds == kind)
+    rows = rows[np.argsort(buckets[rows])].tolist()
+    sums = [_unpacked(answers["sums"][i].as_py(), np.float64) for i in rows]
+    return np.concatenate([np.zeros(0), *sums]), np.frombuffer(b"".join(answers["first"][i].as_py() for i in rows), dtype=bool)
 
 
-def add_level(tree: SuffixTree, gram: np.ndarray, n: np.ndarray) -> None:
-    """Adds contexts one symbol longer, from the counts of all their next symbols."""
-    order = np.argsort(gram)
-    gram, n = gram[order], n[order].astype(np.float64)
-    context, at = np.unique(gram >> BITS, return_inverse=True)
-    total, different = np.bincount(at, n, len(context)), np.bincount(at, minlength=len(context))
-    shorter = tree.probability(suffixes(gram, len(tree.levels) + 1))
-    gain = np.bincount(at, n * np.log(n / total[at] / shorter), len(context)) if len(gram) else np.zeros(0)
-    # The divergence must outweigh the cost of the context's own distribution.
-    stays = gain > 0.5 * different * np.log(np.maximum(total, 2))
-    kept, whole = stays[at], total + different
-    tree.levels.append(Level(context[stays], (different / whole)[stays], gram[kept], (n / whole[at])[kept]))
+@dataclass
+class Root:
+    """Totals of the corpus, and by ending the occurrences of its rare words and their weight without context."""
 
+    total: int
+    distinct: int
+    n: np.ndarray
+    mass: np.ndarray
+    whole: float
 
-@dataclass
-class _Words:
-    """Every word of a block by hash, the row it stands in, and the distinct words with their endings."""
 
-    hashes: np.ndarray
-    row_of: np.ndarray
-    distinct: np.ndarray
-    ending: np.ndarray
+class Grams:
+    """The grams of a block's texts by length, the number of symbols before the last one.
 
+    ``at[d]`` places the gram that ends at each token in the sorted ``keys[d]``,
+    and ``spots[d]`` lists the tokens that have one.  The context of a gram is
+    the gram one shorter that ends just before it.
+    """
 
-def _words(block: Block) -> _Words:
-    hashes, endings, rows = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    for low, high in slices(block.offsets):
-        begin, end = block.offsets[low], block.offsets[high]
-        data = lower_bytes(block.body[begin:end])
-        a, b, first = word_bounds(data, block.offsets[low : high + 1] - begin)
-        hashes.append(range_hash(running_hash(data), a, b))
-        endings.append((data[b - 1].astype(np.int64) * 31 + data[np.maximum(b - 2, a)]) % ENDINGS)
-        rows.append(np.repeat(np.arange(low, high), np.diff(first)))
-    joined = np.concatenate(hashes)
-    distinct, one = np.unique(joined, return_index=True)
-    return _Words(joined, np.concatenate(rows), distinct, np.concatenate(endings)[one])
+    def __init__(self, texts: Texts, count: np.ndarray) -> None:
+        self.texts, self.count = texts, count
+        self.own = (count >= LEAST) & (texts.endings < BEGIN)
+        symbols, self.of_word = _distinct(np.where(self.own, texts.words, mix(texts.endings.astype(np.uint64) + np.uint64(1))))
+        self.place = np.arange(len(texts.tokens)) - np.repeat(np.cumsum(texts.sizes) - texts.sizes, texts.sizes)
+        self.keys, self.at, self.spots = [symbols], [self.of_word[texts.tokens]], [np.arange(len(texts.tokens))]
+        self._add(np.flatnonzero(self.place >= 1))
 
+    def _add(self, spots: np.ndarray) -> None:
+        symbol, length = self.keys[0], len(self.keys)
+        h = symbol[self.at[0][spots]]
+        for d in range(1, length + 1):
+            h = mix(h * np.uint64(0x9E3779B97F4A7C15) + symbol[self.at[0][spots - d]])
+        keys, found = _distinct(h)
+        at = np.full(len(self.place), -1, dtype=np.int32)
+        at[spots] = found
+        self.keys.append(keys), self.at.append(at), self.spots.append(spots)
 
-def _count_words(learns: Callable[[np.ndarray], np.ndarray]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, block in blocks_of(batch):
-                words, learn = _words(block), learns(block.ids)
-                n = np.bincount(np.searchsorted(words.distinct, words.hashes[learn[words.row_of]]), minlength=len(words.distinct)).astype(np.int64)
-                keys = np.r_[np.int64(END_WORD), words.distinct.view(np.int64)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), number)), pa.array(keys), pa.array(np.r_[END, words.ending].astype(np.int16)), pa.array(np.r_[learn.sum(), n].astype(np.int64))],
-                    names=["block", "word", "ending", "n"])
+    def lengthen(self, pairs: np.ndarray) -> None:
+        """Adds the longer grams in whose context every pair occurs ``LEAST`` times; no other context can."""
+        often = np.r_[pairs >= LEAST, False][self.at[1]]
+        for length in range(2, DEPTH + 1):
+            spots = self.spots[-1]
+            self._add(spots[(self.place[spots] >= length) & often[spots - length + 1]])
 
-    return run
+    def by_symbol(self, own: np.ndarray, by_ending: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(self.keys[0]))
+        out[self.of_word] = np.where(self.own, own, by_ending[self.texts.endings])
+        return out
 
+    def steps(self, n: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length, the tokens whose context occurs often enough, with their contexts and grams."""
+        for d in range(1, DEPTH + 1):
+            spots = self.spots[d]
+            spots = spots[n[d - 1][self.at[d - 1][spots - 1]] >= LEAST]
+            yield d, spots, self.at[d - 1][spots - 1], self.at[d][spots]
 
-def _symbols(words: _Words, frequent: np.ndarray) -> np.ndarray:
-    """The symbol of each distinct word; ``frequent`` is sorted."""
-    known, at = _find(frequent, words.distinct)
-    return np.where(known, END + 1 + at, words.ending).astype(np.int64)
 
+def _per_block(coded: DataFrame, answers: DataFrame, work: Callable[[int, Texts, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def run(row: pa.Table, known: pa.Table) -> pa.Table:
+        return work(row["block"][0].as_py(), _texts(row), known)
 
-def _grams(words: _Words, symbol: np.ndarray, n_rows: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Grams of all lengths for every token and text end in reading order, and their rows."""
-    counts = np.bincount(words.row_of, minlength=n_rows)
-    row = np.repeat(np.arange(n_rows), counts + 1)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(counts + 1) - counts - 1, counts + 1)
-    own = np.full(len(row), END, dtype=np.int64)
-    own[place < counts[row]] = symbol[np.searchsorted(words.distinct, words.hashes)]
-    grams = [own]
-    for d in range(1, DEPTH + 1):
-        before = np.full(len(own), BEGIN, dtype=np.int64)
-        before[d:] = own[:-d] if d < len(own) else BEGIN
-        before[place == d - 1] = BEGIN
-        grams.append(np.where(place >= d - 1, grams[-1] | before << BITS * d, 0))
-    return grams, row
+    return coded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
 
-def _count_grams(learns: Callable[[np.ndarray], np.ndarray], frequent: np.ndarray, length: int, contexts: np.ndarray | None):
-    """Next symbols after contexts of the given length; ``contexts`` lists those that matter."""
+def _learned(texts: Texts, learns: Learns) -> np.ndarray:
+    return np.repeat(learns(texts.ids), texts.sizes)
 
+
+def _ask_words(learns: Learns, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, block in blocks_of(batch):
-                words = _words(block)
-                grams, row = _grams(words, _symbols(words, frequent), len(block.ids))
-                gram = grams[length][learns(block.ids)[row]]
-                gram = gram[gram > 0]
-                if contexts is not None:
-                    gram = gram[_find(contexts, gram >> BITS)[0]]
-                found, n = np.unique(gram, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["gram", "n"])
+            for i in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(i, 1)])
+                texts = _texts(row)
+                n = np.bincount(texts.tokens[_learned(texts, learns)], minlength=len(texts.words))
+                yield from _ask(WORDS, row["block"][0].as_py(), texts.words, n, buckets).to_batches()
 
     return run
 
 
-def _grow(blocks: DataFrame, learns: Callable[[np.ndarray], np.ndarray], frequent: np.ndarray, mass: np.ndarray, total: int) -> SuffixTree:
-    tree, contexts = SuffixTree(mass / mass.sum()), None
-    for length in range(1, DEPTH + 1):
-        rows = blocks.mapInArrow(_count_grams(learns, frequent, length, contexts), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-        gram, n = rows["gram"].to_numpy(), rows["n"].to_numpy()
-        add_level(tree, gram, n)
-        contexts = np.sort(gram[n >= max(2, MIN_SHARE * total)])
-    return tree
-
-
-def _score(tree: SuffixTree, learns: Callable[[np.ndarray], np.ndarray], frequent: np.ndarray, mass: np.ndarray, total: int, distinct: int):
-    def run(block_rows: pa.Table, answers: pa.Table) -> pa.Table:
-        out = []
-        known = answers["word"].to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        known, count = known[order], answers["c"].to_numpy()[order]
-        share = total + 0.5 * (distinct + 1)
-        for _, block in blocks_of(block_rows):
-            words, n = _words(block), len(block.ids)
-            symbol = _symbols(words, frequent)
-            c = np.r_[count[np.searchsorted(known, words.distinct)], count[np.searchsorted(known, np.uint64(END_WORD))]]
-            within = np.r_[np.where(symbol > END, 0.0, np.log10((c[:-1] + 0.5) / mass[symbol])), 0.0]
-            grams, row = _grams(words, symbol, n)
-            at = np.full(len(row), len(words.distinct))
-            at[grams[0] != END] = np.searchsorted(words.distinct, words.hashes)
-            out.append(pa.table({
-                "doc_id": block.ids, "held_out": ~learns(block.ids), "n_tokens": np.bincount(row, minlength=n),
-                "n_known": np.bincount(row, c[at] > 0, n).astype(np.int64), "base_score": np.bincount(row, np.log10((c + 0.5) / share)[at], n),
-                "score": np.bincount(row, np.log10(tree.probability(grams)) + within[at], n)}))
-        schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-        return pa.concat_tables(out).cast(schema) if out else schema.empty_table()
-
-    return run
+def _endings(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
+    """What the words first asked for by this block add to the root."""
+    c, first = _answer(answers, WORDS)
+    seen = first & (c > 0)
+    own = seen & (c >= LEAST) & (texts.endings < BEGIN)
+    columns = [np.bincount(texts.endings[rows], weights, END + 1) for rows in (seen & ~own, own) for weights in (c[rows], None)]
+    return pa.table({"ending": pa.array(np.arange(END + 1, dtype=np.int32))} | {k: pa.array(v.astype(np.float64)) for k, v in zip(("n", "words", "own_n", "own_words"), columns, strict=True)})
 
 
-def _learns(folds: int, held_out: int) -> Callable[[np.ndarray], np.ndarray]:
+def _root(rows: list) -> Root:
+    n, words, own_n, own_words = np.zeros((4, END + 1))
+    for ending, *values in rows:
+        n[ending], words[ending], own_n[ending], own_words[ending] = values
+    mass = n + 0.5 * words
+    mass[:ENDINGS] += 0.5  # for words not seen with that ending
+    mass[BEGIN] = 0
+    mass[END] = n[END] + 0.5
+    total = n.sum() - n[BEGIN] + own_n.sum()
+    return Root(int(total), int(words.sum() - words[BEGIN] + own_words.sum()), n, mass, float(mass.sum() + own_n.sum() + 0.5 * own_words.sum()))
+
+
+def _ask_grams(learns: Learns, buckets: int, lengths: range):
+    def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
+        grams = Grams(texts, _answer(answers, WORDS)[0])
+        if lengths[0] > 1:
+            grams.lengthen(_answer(answers, 1)[0])
+        learned, out = _learned(texts, learns), []
+        for d in lengths:
+            spots = grams.spots[d]
+            out.append(_ask(d, number, grams.keys[d], np.bincount(grams.at[d][spots[learned[spots]]], minlength=len(grams.keys[d])), buckets))
+        return pa.concat_tables(out)
+
+    return work
+
+
+def _counted(texts: Texts, answers: pa.Table, root: Root) -> tuple[Grams, list[np.ndarray], list[np.ndarray]]:
+    """All grams of a block, how often each occurs in the corpus, and which of them no earlier block has."""
+    grams = Grams(texts, _answer(answers, WORDS)[0])
+    n, first = zip(*(_answer(answers, d) for d in range(1, DEPTH + 1)), strict=True)
+    grams.lengthen(n[0])
+    return grams, [grams.by_symbol(grams.count, root.n), *n], [np.zeros(0, dtype=bool), *first]
+
+
+def _ask_contexts(learns: Learns, buckets: int, root: Root):
+    """Adds up how far each context diverges from its suffix, and how many different symbols follow it."""
+
+    def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
+        grams, n, first = _counted(texts, answers, root)
+        learned, out = _learned(texts, learns), []
+        alone = grams.by_symbol(grams.count + 0.5, root.mass) / root.whole
+        for d, spots, context, gram in grams.steps(n):
+            size = len(grams.keys[d - 1])
+            context_of = np.zeros(len(grams.keys[d]), dtype=np.int64)
+            context_of[gram] = context
+            new = np.zeros(len(context_of), dtype=bool)
+            new[gram] = True
+            new &= first[d] & (n[d] > 0)
+            different = np.bincount(context_of[new], minlength=size)
+            use = learned[spots]
+            spots, context, gram = spots[use], context[use], gram[use]
+            last = grams.at[d - 1][spots]
+            shorter = alone[last] if d == 1 else n[d - 1][last] / n[d - 2][grams.at[d - 2][spots - 1]]
+            gain = np.bincount(context, np.log(n[d][gram] / n[d - 1][context] / shorter), size)
+            often = n[d - 1] >= LEAST
+            out.append(_ask(CONTEXTS + d, number, grams.keys[d - 1][often], np.stack([gain, different], axis=1)[often], buckets))
+        return pa.concat_tables(out)
+
+    return work
+
+
+SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+
+
+def _score(learns: Learns, root: Root):
+    def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
+        grams, n, _ = _counted(texts, answers, root)
+        p = (grams.by_symbol(grams.count + 0.5, root.mass) / root.whole)[grams.at[0]]
+        for d, spots, context, gram in grams.steps(n):
+            often = n[d - 1] >= LEAST
+            total, (gain, different) = n[d - 1][often], _answer(answers, CONTEXTS + d)[0].reshape(-1, 2).T
+            # The divergence must outweigh the cost of the context's own distribution.
+            stays = np.zeros(len(often), dtype=bool)
+            stays[often] = gain > 0.5 * different * np.log(total)
+            rest = np.zeros(len(often))
+            rest[often] = different / (total + different)
+            kept = stays[context]
+            spots, context, gram = spots[kept], context[kept], gram[kept]
+            p[spots] = rest[context] * p[spots] + (1 - rest[context]) * n[d][gram] / n[d - 1][context]
+        c, rows = grams.count, len(texts.ids)
+        within = np.where(grams.own | (texts.endings >= BEGIN), 0.0, np.log10((c + 0.5) / np.maximum(root.mass, 0.5)[texts.endings]))
+        base = np.log10((c + 0.5) / (root.total + 0.5 * (root.distinct + 1)))
+        spots = grams.spots[1]
+        row, token = np.repeat(np.arange(rows), texts.sizes)[spots], texts.tokens[spots]
+        return pa.table([
+            pa.array(texts.ids), pa.array(~learns(texts.ids)), pa.array(texts.sizes - 1), pa.array(np.bincount(row, c[token] > 0, rows).astype(np.int64)),
+            pa.array(np.bincount(row, base[token], rows)), pa.array(np.bincount(row, np.log10(p[spots]) + within[token], rows))], schema=SCORES)
+
+    return work
+
+
+def _learns(folds: int, held_out: int) -> Learns:
     """Whether a document is learned from: CRC-32 of its id as text, modulo ``folds``, is not ``held_out``."""
     return lambda ids: np.array([zlib.crc32(str(i).encode()) % folds != held_out for i in ids.tolist()], dtype=bool)
 
@@ -215,29 +348,25 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     without an id are left out; rows that repeat an id are scored one by one.
     """
     spark, learns = docs.sparkSession, _learns(folds, held_out)
-    blocks = write_blocks(docs, id_col, text_col)
-    # One row per block and distinct word, so even the most common word has few rows.
-    word = Window.partitionBy("word")
-    answers = (blocks.mapInArrow(_count_words(learns), "block long, word long, ending short, n long")
-               .select("block", "word", "ending", F.sum("n").over(word).alias("c"), (F.row_number().over(word.orderBy("block")) == 1).alias("one")))
-    path = new_work_dir(spark, "word-counts")
-    answers.write.option("compression", "zstd").parquet(path)
-    answers = spark.read.schema(answers.schema).parquet(path)
-    learned = answers.filter("one and c > 0")
-    total, distinct = learned.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    # At most 1 / FREQUENT_SHARE words are that frequent.
-    common = {np.uint64(r.word % 2**64): (r.c, r.ending) for r in learned.filter((F.col("c") >= max(2, FREQUENT_SHARE * total)) & (F.col("word") != END_WORD)).collect()}
-    frequent = np.array(sorted(common), dtype=np.uint64)
-    mass = np.zeros(END + 1 + len(frequent))
-    mass[: END + 1] = 0.5  # a share for words not seen with that ending
-    for ending, c, n in learned.groupBy("ending").agg(F.sum("c"), F.count("*")).collect():
-        mass[ending] += c + 0.5 * n
-    for i, key in enumerate(frequent):
-        c, ending = common[key]
-        mass[ending] -= c + 0.5
-        mass[END + 1 + i] = c + 0.5
-    mass[BEGIN] = 0
-    tree = _grow(blocks, learns, frequent, mass, total)
-    scored = (blocks.groupBy("block").cogroup(answers.select("block", "word", "c").groupBy("block"))
-              .applyInArrow(_score(tree, learns, frequent, mass, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    checkpoint_root(spark)
+    coded = pack_blocks(docs, id_col, text_col, BLOCK_BYTES // 2).mapInArrow(_code, CODED)
+    # Dealt by block once, so that later steps move only the answers.  An adaptive plan would not pass its partitioning on.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        coded = coded.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    buckets, folder = max(1, coded.count()), new_work_dir(spark, "suffix-tree")
+
+    def add_up(asked: DataFrame, name: str) -> DataFrame:
+        asked.groupBy("kind", "bucket").applyInArrow(_add_up, ANSWER).write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(ANSWER).parquet(f"{folder}/{name}")
+
+    answers = add_up(coded.mapInArrow(_ask_words(learns, buckets), ASKED), "words")
+    endings = _per_block(coded, answers, _endings, "ending int, n double, words double, own_n double, own_words double")
+    root = _root(endings.groupBy("ending").agg(*(F.sum(c) for c in endings.columns[1:])).collect())
+    for name, ask in (("pairs", _ask_grams(learns, buckets, range(1, 2))), ("longer", _ask_grams(learns, buckets, range(2, DEPTH + 1))), ("contexts", _ask_contexts(learns, buckets, root))):
+        answers = answers.unionByName(add_up(_per_block(coded, answers, ask, ASKED), name))
+    scored = _per_block(coded, answers, _score(learns, root), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(root.total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -1,13 +1,13 @@
 import math
+import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from feedlens.llm.corpus_jobs import document_scores
-from feedlens.llm.suffix_tree_model import BITS, SuffixTree, add_level, score_texts, suffixes
+from feedlens.llm.suffix_tree_model import score_texts
 
 
 def expected(rows):
@@ -42,14 +42,56 @@ def test_held_out_texts_score_better_than_by_word_counts(spark, sf01):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_next_symbols_of_any_context_sum_to_one():
-    r = np.random.default_rng(3)
-    symbols = np.cumsum(r.integers(0, 3, 3000)) % 7 + 1
-    root = np.bincount(symbols, minlength=9) + 0.5
-    tree = SuffixTree(root / root.sum())
-    for d in (1, 2, 3):
-        gram = sum(symbols[d - i : len(symbols) - i] << BITS * i for i in range(d + 1))
-        add_level(tree, *np.unique(gram, return_counts=True))
-    assert len(tree.levels[0].contexts) == 7 and len(tree.levels[2].contexts) < 7**3
-    for context in np.unique(gram >> BITS)[:50]:
-        assert tree.probability(suffixes((context << BITS) + np.arange(9), 3)).sum() == pytest.approx(1)
+class Tree:
+    """The same model over plain dictionaries, for texts whose rare words all end in "zz"."""
+
+    def __init__(self, texts):
+        words = Counter(w for t in texts for w in t.split())
+        self.words, self.docs = words, len(texts)
+        rare = {w: c for w, c in words.items() if c < 20}
+        assert all(w[-2:] == "zz" for w in rare)
+        self.mass = {w: c + 0.5 for w, c in words.items() if c >= 20} | {None: len(texts) + 0.5, "zz": sum(rare.values()) + 0.5 * len(rare) + 0.5}
+        self.mass |= dict.fromkeys(range(255), 0.5)  # endings that no word has
+        self.whole = sum(self.mass.values())
+        self.next = defaultdict(Counter)
+        for t in texts:
+            s = self.symbols(t)
+            for i in range(1, len(s)):
+                for d in range(min(i, 3) + 1):
+                    self.next[s[i - d : i]][s[i]] += 1
+        self.kept = {c for c, n in self.next.items() if c and sum(n.values()) >= 20 and self.gain(c) > 0.5 * len(n) * math.log(sum(n.values()))}
+
+    def symbols(self, text):
+        return ("^", *(w if self.words[w] >= 20 else "zz" for w in text.split()), None)
+
+    def gain(self, context):
+        n, shorter = self.next[context], self.next[context[1:]]
+        return sum(k * math.log(k / sum(n.values()) / (shorter[x] / sum(shorter.values()) if context[1:] else self.mass[x] / self.whole)) for x, k in n.items())
+
+    def p(self, context, symbol):
+        if not context:
+            return self.mass[symbol] / self.whole
+        shorter, n = self.p(context[1:], symbol), self.next[context]
+        return (len(n) * shorter + n[symbol]) / (len(n) + sum(n.values())) if context in self.kept else shorter
+
+    def score(self, text):
+        s = self.symbols(text)
+        inside = sum(math.log10((self.words[w] + 0.5) / self.mass["zz"]) for w in text.split() if self.words[w] < 20)
+        return inside + sum(math.log10(self.p(s[max(0, i - 3) : i], s[i])) for i in range(1, len(s)))
+
+
+def test_contexts_count_however_small_their_share(spark):
+    # Made-up texts: three phrases, each far below a thousandth of all words, among evenly mixed filler.
+    r = random.Random(5)
+    texts = [" ".join(r.choices("abcdefgh", k=300)) for _ in range(400)]
+    texts += [r.choice(["one two three four", "six two three five", f"rare{i}zz two a"]) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    held = {i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 5 == 1}
+    tree = Tree([t for i, t in enumerate(texts) if i not in held])
+    assert {("two",), ("one", "two", "three"), ("six", "two", "three")} <= tree.kept
+    for context in tree.kept:
+        assert sum(tree.p(context, x) for x in tree.mass) == pytest.approx(1)
+    rows = score_texts(docs).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row.score == pytest.approx(tree.score(texts[row.doc_id])), texts[row.doc_id][:40]
