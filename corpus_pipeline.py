@@ -37,11 +37,14 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources meet their target weights.
 
-    A document appears as often as the mix takes its words, rounded.
+    A document appears as often as the mix takes it whole; where the mix cuts
+    it, its first words follow as a document of their own.
     """
     pieces, slots = mixing.mix(docs)
-    times = mixing.words_taken(pieces, slots).select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("mix_times")).filter("mix_times > 0")
-    return docs.join(times, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "mix_times")).alias("mix_time")).select(docs.columns)
+    taken = mixing.words_taken(pieces, slots).filter("taken > 0").select("doc_id", F.expr("taken div size").alias("mix_whole"), F.expr("cast(taken % size as int)").alias("mix_rest"))
+    times = taken.select("*", F.explode(F.sequence(F.lit(1), F.col("mix_whole") + F.when(F.col("mix_rest") > 0, 1).otherwise(0))).alias("mix_time"))
+    text = F.when(F.col("mix_time") > F.col("mix_whole"), mixing.first_words("text", "mix_rest")).otherwise(F.col("text"))
+    return docs.join(times, "doc_id").select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.words import WORD_PATTERN
@@ -150,3 +150,9 @@ def words_taken(pieces: DataFrame, slots: DataFrame) -> DataFrame:
                        lambda total, limit: total + F.greatest(F.least(F.col("words"), limit - F.col("start")), F.lit(0)))
     return (pieces.join(used, ["source_no", "block"], "left").withColumn("part", F.coalesce(part, F.lit(0)))
             .groupBy("doc_id", "source", "size", "source_size", "target").agg(F.sum("part").alias("taken")))
+
+
+def first_words(text_col: str, n_col: str) -> Column:
+    """The text up to the end of its ``n``-th word."""
+    ends = f"(?<={WORD_PATTERN[:-1]})(?={WORD_PATTERN[:-1].replace('^', '')})"
+    return F.array_join(F.slice(F.split(text_col, ends), F.lit(1), F.col(n_col)), "")

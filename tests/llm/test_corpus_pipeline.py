@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from feedlens.llm.mixing import targets
 
 
 def test_stages_in_turn(spark, sf01):
@@ -36,3 +37,14 @@ def test_no_rows(spark, no_documents):
 def test_whole_run(spark, sf001):
     rows = run(spark, sf001)
     assert rows.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 4096").count() == 0 and rows.count() > 50
+
+
+def test_cut_document_gives_its_first_words(spark):
+    # Made-up sources: "b" is one long document, wanted at less than half its size.
+    rows = [(1, " a  b\tc" * 1000, "en", "a"), (2, " ".join(f"w{i}" for i in range(9000)), "en", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = dict(STAGES)["source weights"](spark, docs, "").collect()
+    words = {s: sum(len(r.text.split()) for r in mixed if r.source == s) for s in "ab"}
+    wanted = targets({"a": 3000, "b": 9000})
+    assert words == {s: round(n) for s, n in wanted.items()}
+    assert all(rows[r.doc_id - 1][1].startswith(r.text) for r in mixed)
