@@ -112,10 +112,18 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, index]), pa.array(np.r_[n, seen[index]])], names=["feature", "docs"])
 
 
+def different_texts(known: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` different texts of each language, chosen by hash."""
+    keyed = known.withColumn("key", F.xxhash64("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = keyed.select("lang", "key").distinct().withColumn("rank", rank).filter(F.col("rank") <= most).drop("rank")
+    return keyed.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "key").agg(F.min("text").alias("text")).select("text", "lang")
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> Model | None:
     """Fits a model on rows whose text and language are given; None when there are none.
 
-    At most ``sample_rows`` rows are fitted, chosen by a hash of their text,
+    At most ``sample_rows`` different texts are fitted, chosen by a hash,
     evenly over the languages.  Document frequencies cover all rows.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter("text is not null and lang is not null")
@@ -133,8 +141,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
         else:
             frequency[feature] = docs
     idf = np.log((1 + total) / (1 + frequency)) + 1
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), F.length("text")))
-    sample = known.withColumn("rank", rank).filter(F.col("rank") <= max(2, sample_rows // len(languages))).select("text", "lang")
+    sample = different_texts(known, max(2, sample_rows // len(languages)))
     number = {lang: i for i, lang in enumerate(languages)}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

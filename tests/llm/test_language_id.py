@@ -1,5 +1,5 @@
 from feedlens.llm.corpus_jobs import document_languages
-from feedlens.llm.language_id import predict, train
+from feedlens.llm.language_id import different_texts, predict, train
 
 
 def test_held_out_accuracy(spark, sf01):
@@ -24,3 +24,11 @@ def test_odd_rows(spark, odd_documents):
 def test_no_rows(no_documents):
     assert train(no_documents) is None
     assert predict(no_documents, None).columns == [*no_documents.columns, "lang_pred", "score"]
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    # Made-up texts: per language, one text with many copies and a few others.
+    rows = [(t, lang) for lang, word in (("en", "the"), ("fr", "les")) for t in [f"{word} copy"] * 500 + [f"{word} {i}" for i in range(9)]]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = [tuple(r) for r in different_texts(docs, 10).collect()]
+    assert sorted(found) == sorted(set(rows))
