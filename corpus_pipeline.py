@@ -18,7 +18,10 @@ from feedlens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those whose language cannot be told."""
+    """Drops documents without letters and those whose language cannot be told.
+
+    If no document names its language, all that have letters stay.
+    """
     return language_id.recognised(docs, language_id.train(docs))
 
 

@@ -185,12 +185,15 @@ def predict(docs: DataFrame, model: Model | None, text_col: str = "text") -> Dat
 
 
 def recognised(docs: DataFrame, model: Model | None, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows whose language the model names with a score of ``least_score`` or more, with all their columns."""
+    """The rows whose language the model names with a score of ``least_score`` or more, with all their columns.
+
+    Without a model, all rows whose text has a letter.
+    """
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (t.as_py() for t in batch.column(at))
-            yield batch.filter(pa.array([model is not None and has_letter(t) and model.probabilities(*vector(t, model.idf)).max() >= least_score for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([has_letter(t) and (model is None or bool(model.probabilities(*vector(t, model.idf)).max() >= least_score)) for t in texts], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -48,3 +48,8 @@ def test_cut_document_gives_its_first_words(spark):
     wanted = targets({"a": 3000, "b": 9000})
     assert words == {s: round(n) for s, n in wanted.items()}
     assert all(rows[r.doc_id - 1][1].startswith(r.text) for r in mixed)
+
+
+def test_unlabelled_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "one two", None, "a"), (2, "12 34", None, "a"), (3, None, None, "a")], "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in dict(STAGES)["known language"](spark, docs, "").collect()] == [1]
