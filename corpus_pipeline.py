@@ -8,6 +8,8 @@ checkpoint folder, so a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keeps the one with the largest id."""
-    kept = exact_copies.copy_groups(docs).select(F.col("keep_id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of texts that are equal but for the case of A-Z, keeps the one with the largest id.
+
+    Different texts all stay, also when they share an id or have none.
+    """
+    kept = exact_copies.copy_groups(docs).select("keep_id", F.hex("digest").alias("kept_digest"))
+    lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    marked = docs.withColumn("text_digest", F.upper(F.sha2(lower, 256)))
+    same = (F.col("text_digest") == F.col("kept_digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["text_digest"]).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,3 +53,10 @@ def test_cut_document_gives_its_first_words(spark):
 def test_unlabelled_texts_with_letters_stay(spark):
     docs = spark.createDataFrame([(1, "one two", None, "a"), (2, "12 34", None, "a"), (3, None, None, "a")], "doc_id long, text string, lang string, source string")
     assert [r.doc_id for r in dict(STAGES)["known language"](spark, docs, "").collect()] == [1]
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "One"), (None, "one"), (None, "two"), (5, "three"), (5, "four"), (4, "FOUR"), (6, "É"), (7, "é")]
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
+    kept = dict(STAGES)["exact copies"](spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, "one"), (0, "two"), (5, "four"), (5, "three"), (6, "é"), (7, "é")]
