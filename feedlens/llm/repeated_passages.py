@@ -27,6 +27,7 @@ from feedlens.session import new_work_dir
 
 LENGTH = 100
 GRAM = 24
+PART_BYTES = 1 << 26
 
 SUFFIX = "lead long, rest long, doc_id long, block long, spot long"
 MARK = SUFFIX + ", kind byte"
@@ -59,8 +60,18 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[: len(values) - width + 1], least[width - reach :]) if width > reach else least
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Anchors of all windows inside the rows: leading token, neighbourhood, first window and number of windows."""
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int, most: int = PART_BYTES) -> tuple[np.ndarray, ...]:
+    """Anchors of all windows inside the rows: leading token, neighbourhood, first window and number of windows.
+
+    Longer data goes through in parts of ``most`` windows, which overlap so that each window is in one of them.
+    """
+    if len(data) >= most + length:
+        found = []
+        for low in range(0, len(data) - length + 1, most):
+            part = data[low : low + most + length - 1]
+            lead, rest, start, span = anchors(part, np.clip(offsets - low, 0, len(part)), length, gram, most)
+            found.append((lead, rest, start + low, span))
+        return tuple(np.concatenate(c) for c in zip(*found, strict=True))
     none = (np.zeros(0, dtype=np.uint64),) * 2 + (np.zeros(0, dtype=np.int64),) * 2
     if len(data) < length:
         return none
@@ -68,8 +79,6 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tu
     at = np.arange(len(data) - gram + 1)
     tokens = range_hash(sums, at, at + gram)
     anchor = (_sliding_least(tokens & ~_PLACE | at.astype(np.uint64), length - gram + 1) & _PLACE).astype(np.int64)
-    if len(data) > _PLACE:
-        raise ValueError("a single text is longer than 256 MiB")
     inside = np.zeros(len(data) + 1, dtype=np.int32)
     fits = np.diff(offsets) >= length
     np.add.at(inside, offsets[:-1][fits], 1)

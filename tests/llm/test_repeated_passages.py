@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from feedlens.llm.corpus_jobs import documents_without_repeats
-from feedlens.llm.repeated_passages import multikey_order, remove_repeats
+from feedlens.llm.repeated_passages import anchors, multikey_order, remove_repeats
 
 
 def expected(rows, length):
@@ -64,3 +64,14 @@ def test_multikey_order():
     r = np.random.default_rng(1)
     columns = [r.integers(0, n, 500) for n in (3, 4, 5, 1000)]
     assert [tuple(c[i] for c in columns) for i in multikey_order(columns)] == sorted(zip(*columns, strict=True))
+
+
+def test_long_texts_have_the_same_anchors_in_parts():
+    data = np.random.default_rng(4).integers(97, 100, 5000).astype(np.uint8)
+    offsets = np.array([0, 30, 30, 2500, 2540, 5000])
+
+    def by_window(most):
+        lead, _, start, span = anchors(data, offsets, 40, 8, most)
+        return [(int(s) + i, int(x)) for x, s, n in zip(lead, start, span, strict=True) for i in range(n)]
+
+    assert by_window(300) == by_window(10000) and len(by_window(300)) == 2431 + 1 + 2421
