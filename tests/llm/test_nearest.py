@@ -45,3 +45,13 @@ def test_recall_against_all_rows(spark, sf01):
     right, found = brute(rows, [i for i, _ in rows if i % 50 == 0]), by_query(nearest_embeddings(spark, folder))
     assert found.keys() == right.keys()
     assert np.mean([len(set(found[q]) & set(right[q])) / len(right[q]) for q in right]) >= 0.9
+
+
+def test_recall_with_no_more_than_the_usual_probes(spark, sf01, monkeypatch):
+    """In large tables the nearest few buckets hold enough rows, so no query looks further."""
+    monkeypatch.setattr("feedlens.llm.nearest.LEAST_CANDIDATES", 0)
+    vectors = spark.read.parquet(f"{sf01}/../sf0.1/embeddings.parquet")
+    rows = [(r.vec_id, r.embedding) for r in vectors.collect()]
+    right, found = brute(rows, [i for i, _ in rows if i % 50 == 0]), by_query(nearest(vectors, vectors.filter("vec_id % 50 = 0")))
+    recall = np.mean([len(set(found.get(q, [])) & set(right[q])) / len(right[q]) for q in right])
+    assert recall >= 0.9
