@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import exact_copies, language_id, mixing, near_copies, nearest, packing, repeated_passages, secrets, suffix_tree_model
+from feedlens.llm import exact_copies, language_id, mixing, near_copies, near_vectors, nearest, packing, repeated_passages, secrets, suffix_tree_model
 from feedlens.sources.tables import read_table
 
 
@@ -89,3 +89,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run[1] - run[0])
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of embeddings with a cosine of 0.95 or more; of each, the smallest id stays."""
+    found = near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
