@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import exact_copies, language_id, mixing, near_copies, near_vectors, nearest, packing, repeated_passages, secrets, suffix_tree_model
+from feedlens.llm import exact_copies, language_id, lexical_search, mixing, near_copies, near_vectors, nearest, packing, repeated_passages, secrets, suffix_tree_model
 from feedlens.sources.tables import read_table
 
 
@@ -95,3 +95,9 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of embeddings with a cosine of 0.95 or more; of each, the smallest id stays."""
     found = near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
     return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match the words of each benchmark item best."""
+    index = lexical_search.write_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))
