@@ -37,7 +37,8 @@ BEGIN, END = ENDINGS, ENDINGS + 1
 
 CODED = "block long, ids binary, sizes binary, tokens binary, words binary, endings binary"
 ASKED = "kind int, block long, bucket int, keys binary, sums binary"
-ANSWER = "kind int, block long, bucket int, sums binary, first binary"
+ANSWER = "kind int, block long, bucket int, n int, often binary, sums binary, first binary"
+PLACE = ["kind", "block", "bucket", "n"]
 WORDS, CONTEXTS = 0, DEPTH  # kinds between them are grams by length, later ones contexts by length
 
 Learns = Callable[[np.ndarray], np.ndarray]
@@ -130,7 +131,7 @@ def _ask(kind: int, number: int, keys: np.ndarray, sums: np.ndarray, buckets: in
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
-    """Sums over all blocks, in the order in which each block asked, and whether it is the first to ask."""
+    """Sums over all blocks, in the order in which each block asked, which of them reach ``LEAST``, and whether it is the first to ask."""
     keys = [np.cumsum(_unpacked(k.as_py(), np.uint64), dtype=np.uint64) for k in rows["keys"]]
     ends = np.cumsum([len(k) for k in keys])
     distinct, at = _distinct(np.concatenate(keys))
@@ -140,17 +141,25 @@ def _add_up(rows: pa.Table) -> pa.Table:
     one[at] = np.arange(len(at))
     first = np.zeros(len(at), dtype=bool)
     first[one] = True
-    cut = list(zip(ends - [len(k) for k in keys], ends, strict=True))
-    return pa.table({"kind": rows["kind"], "block": rows["block"], "bucket": rows["bucket"],
-                     "sums": pa.array([_packed(sums[at[a:b]]) for a, b in cut], pa.binary()), "first": pa.array([first[a:b].tobytes() for a, b in cut], pa.binary())})
+    cut, often = list(zip(ends - [len(k) for k in keys], ends, strict=True)), sums[:, 0] >= LEAST
+    parts = {"often": lambda a, b: np.packbits(often[at[a:b]]).tobytes(), "sums": lambda a, b: _packed(sums[at[a:b]]), "first": lambda a, b: np.packbits(first[a:b]).tobytes()}
+    return pa.table({"kind": rows["kind"], "block": rows["block"], "bucket": rows["bucket"], "n": pa.array([len(k) for k in keys], pa.int32())}
+                    | {name: pa.array([part(a, b) for a, b in cut], pa.binary()) for name, part in parts.items()})
 
 
-def _answer(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    kinds, buckets = answers["kind"].to_numpy(), answers["bucket"].to_numpy()
-    rows = np.flatnonzero(kinds == kind)
-    rows = rows[np.argsort(buckets[rows])].tolist()
-    sums = [_unpacked(answers["sums"][i].as_py(), np.float64) for i in rows]
-    return np.concatenate([np.zeros(0), *sums]), np.frombuffer(b"".join(answers["first"][i].as_py() for i in rows), dtype=bool)
+def _in_order(answers: pa.Table, kind: int, column: str) -> list[tuple[bytes, int]]:
+    rows = np.flatnonzero(answers["kind"].to_numpy() == kind)
+    rows = rows[np.argsort(answers["bucket"].to_numpy()[rows])].tolist()
+    return [(answers[column][i].as_py(), answers["n"][i].as_py()) for i in rows]
+
+
+def _sums(answers: pa.Table, kind: int) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(_unpacked(data, np.float64) for data, _ in _in_order(answers, kind, "sums"))])
+
+
+def _flags(answers: pa.Table, kind: int, column: str) -> np.ndarray:
+    parts = [np.unpackbits(np.frombuffer(data, dtype=np.uint8), count=n) for data, n in _in_order(answers, kind, column)]
+    return np.concatenate([np.zeros(0, dtype=np.uint8), *parts]).astype(bool)
 
 
 @dataclass
@@ -172,9 +181,9 @@ class Grams:
     the gram one shorter that ends just before it.
     """
 
-    def __init__(self, texts: Texts, count: np.ndarray) -> None:
-        self.texts, self.count = texts, count
-        self.own = (count >= LEAST) & (texts.endings < BEGIN)
+    def __init__(self, texts: Texts, often: np.ndarray) -> None:
+        self.texts = texts
+        self.own = often & (texts.endings < BEGIN)
         symbols, self.of_word = _distinct(np.where(self.own, texts.words, mix(texts.endings.astype(np.uint64) + np.uint64(1))))
         self.place = np.arange(len(texts.tokens)) - np.repeat(np.cumsum(texts.sizes) - texts.sizes, texts.sizes)
         self.keys, self.at, self.spots = [symbols], [self.of_word[texts.tokens]], [np.arange(len(texts.tokens))]
@@ -190,12 +199,10 @@ class Grams:
         at[spots] = found
         self.keys.append(keys), self.at.append(at), self.spots.append(spots)
 
-    def lengthen(self, pairs: np.ndarray) -> None:
-        """Adds the longer grams in whose context every pair occurs ``LEAST`` times; no other context can."""
-        often = np.r_[pairs >= LEAST, False][self.at[1]]
-        for length in range(2, DEPTH + 1):
-            spots = self.spots[-1]
-            self._add(spots[(self.place[spots] >= length) & often[spots - length + 1]])
+    def lengthen(self, often: np.ndarray) -> None:
+        """Adds the grams of the next length whose context is one of the longest grams so far that occur ``often``."""
+        spots, is_context = self.spots[-1], np.r_[often, False][self.at[-1]]
+        self._add(spots[(self.place[spots] >= len(self.keys)) & is_context[spots - 1]])
 
     def by_symbol(self, own: np.ndarray, by_ending: np.ndarray) -> np.ndarray:
         out = np.zeros(len(self.keys[0]))
@@ -235,7 +242,7 @@ def _ask_words(learns: Learns, buckets: int):
 
 def _endings(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
     """What the words first asked for by this block add to the root."""
-    c, first = _answer(answers, WORDS)
+    c, first = _sums(answers, WORDS), _flags(answers, WORDS, "first")
     seen = first & (c > 0)
     own = seen & (c >= LEAST) & (texts.endings < BEGIN)
     columns = [np.bincount(texts.endings[rows], weights, END + 1) for rows in (seen & ~own, own) for weights in (c[rows], None)]
@@ -254,42 +261,41 @@ def _root(rows: list) -> Root:
     return Root(int(total), int(words.sum() - words[BEGIN] + own_words.sum()), n, mass, float(mass.sum() + own_n.sum() + 0.5 * own_words.sum()))
 
 
-def _ask_grams(learns: Learns, buckets: int, lengths: range):
+def _ask_grams(learns: Learns, buckets: int, length: int):
     def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
-        grams = Grams(texts, _answer(answers, WORDS)[0])
-        if lengths[0] > 1:
-            grams.lengthen(_answer(answers, 1)[0])
-        learned, out = _learned(texts, learns), []
-        for d in lengths:
-            spots = grams.spots[d]
-            out.append(_ask(d, number, grams.keys[d], np.bincount(grams.at[d][spots[learned[spots]]], minlength=len(grams.keys[d])), buckets))
-        return pa.concat_tables(out)
+        grams = Grams(texts, _flags(answers, WORDS, "often"))
+        for shorter in range(1, length):
+            grams.lengthen(_flags(answers, shorter, "often"))
+        spots = grams.spots[length]
+        n = np.bincount(grams.at[length][spots[_learned(texts, learns)[spots]]], minlength=len(grams.keys[length]))
+        return _ask(length, number, grams.keys[length], n, buckets)
 
     return work
 
 
-def _counted(texts: Texts, answers: pa.Table, root: Root) -> tuple[Grams, list[np.ndarray], list[np.ndarray]]:
-    """All grams of a block, how often each occurs in the corpus, and which of them no earlier block has."""
-    grams = Grams(texts, _answer(answers, WORDS)[0])
-    n, first = zip(*(_answer(answers, d) for d in range(1, DEPTH + 1)), strict=True)
-    grams.lengthen(n[0])
-    return grams, [grams.by_symbol(grams.count, root.n), *n], [np.zeros(0, dtype=bool), *first]
+def _counted(texts: Texts, answers: pa.Table, root: Root) -> tuple[Grams, np.ndarray, list[np.ndarray]]:
+    """All grams of a block, and how often its words and its grams occur in the corpus."""
+    words, *n = (_sums(answers, d) for d in range(DEPTH + 1))
+    grams = Grams(texts, words >= LEAST)
+    for shorter in n[:-1]:
+        grams.lengthen(shorter >= LEAST)
+    return grams, words, [grams.by_symbol(words, root.n), *n]
 
 
 def _ask_contexts(learns: Learns, buckets: int, root: Root):
     """Adds up how far each context diverges from its suffix, and how many different symbols follow it."""
 
     def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
-        grams, n, first = _counted(texts, answers, root)
+        grams, c, n = _counted(texts, answers, root)
         learned, out = _learned(texts, learns), []
-        alone = grams.by_symbol(grams.count + 0.5, root.mass) / root.whole
+        alone = grams.by_symbol(c + 0.5, root.mass) / root.whole
         for d, spots, context, gram in grams.steps(n):
             size = len(grams.keys[d - 1])
             context_of = np.zeros(len(grams.keys[d]), dtype=np.int64)
             context_of[gram] = context
             new = np.zeros(len(context_of), dtype=bool)
             new[gram] = True
-            new &= first[d] & (n[d] > 0)
+            new &= _flags(answers, d, "first") & (n[d] > 0)
             different = np.bincount(context_of[new], minlength=size)
             use = learned[spots]
             spots, context, gram = spots[use], context[use], gram[use]
@@ -308,11 +314,11 @@ SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens
 
 def _score(learns: Learns, root: Root):
     def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
-        grams, n, _ = _counted(texts, answers, root)
-        p = (grams.by_symbol(grams.count + 0.5, root.mass) / root.whole)[grams.at[0]]
+        grams, c, n = _counted(texts, answers, root)
+        p = (grams.by_symbol(c + 0.5, root.mass) / root.whole)[grams.at[0]]
         for d, spots, context, gram in grams.steps(n):
             often = n[d - 1] >= LEAST
-            total, (gain, different) = n[d - 1][often], _answer(answers, CONTEXTS + d)[0].reshape(-1, 2).T
+            total, (gain, different) = n[d - 1][often], _sums(answers, CONTEXTS + d).reshape(-1, 2).T
             # The divergence must outweigh the cost of the context's own distribution.
             stays = np.zeros(len(often), dtype=bool)
             stays[often] = gain > 0.5 * different * np.log(total)
@@ -321,7 +327,7 @@ def _score(learns: Learns, root: Root):
             kept = stays[context]
             spots, context, gram = spots[kept], context[kept], gram[kept]
             p[spots] = rest[context] * p[spots] + (1 - rest[context]) * n[d][gram] / n[d - 1][context]
-        c, rows = grams.count, len(texts.ids)
+        rows = len(texts.ids)
         within = np.where(grams.own | (texts.endings >= BEGIN), 0.0, np.log10((c + 0.5) / np.maximum(root.mass, 0.5)[texts.endings]))
         base = np.log10((c + 0.5) / (root.total + 0.5 * (root.distinct + 1)))
         spots = grams.spots[1]
@@ -366,7 +372,11 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     answers = add_up(coded.mapInArrow(_ask_words(learns, buckets), ASKED), "words")
     endings = _per_block(coded, answers, _endings, "ending int, n double, words double, own_n double, own_words double")
     root = _root(endings.groupBy("ending").agg(*(F.sum(c) for c in endings.columns[1:])).collect())
-    for name, ask in (("pairs", _ask_grams(learns, buckets, range(1, 2))), ("longer", _ask_grams(learns, buckets, range(2, DEPTH + 1))), ("contexts", _ask_contexts(learns, buckets, root))):
-        answers = answers.unionByName(add_up(_per_block(coded, answers, ask, ASKED), name))
+    # Counted length by length, as only a frequent gram can be the context of longer ones.  Until all are counted, this is all that blocks need to know.
+    for length in range(1, DEPTH + 1):
+        asked = _per_block(coded, answers.select(*PLACE, "often"), _ask_grams(learns, buckets, length), ASKED)
+        answers = answers.unionByName(add_up(asked, f"length-{length}"))
+    contexts = add_up(_per_block(coded, answers.select(*PLACE, "sums", "first"), _ask_contexts(learns, buckets, root), ASKED), "contexts")
+    answers = answers.unionByName(contexts).select(*PLACE, "sums")
     scored = _per_block(coded, answers, _score(learns, root), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(root.total).cast("long").alias("train_tokens"), "base_score", "score")
