@@ -131,7 +131,10 @@ def _ask(kind: int, number: int, keys: np.ndarray, sums: np.ndarray, buckets: in
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
-    """Sums over all blocks, in the order in which each block asked, which of them reach ``LEAST``, and whether it is the first to ask."""
+    """Sums over all blocks, in the order in which each block asked, which of them reach ``LEAST``, and whether it is the first to ask.
+
+    Of contexts, the first sum tells whether they stay and is not sent back; the others are 0 where they do not.
+    """
     keys = [np.cumsum(_unpacked(k.as_py(), np.uint64), dtype=np.uint64) for k in rows["keys"]]
     ends = np.cumsum([len(k) for k in keys])
     distinct, at = _distinct(np.concatenate(keys))
@@ -142,6 +145,8 @@ def _add_up(rows: pa.Table) -> pa.Table:
     first = np.zeros(len(at), dtype=bool)
     first[one] = True
     cut, often = list(zip(ends - [len(k) for k in keys], ends, strict=True)), sums[:, 0] >= LEAST
+    if rows["kind"][0].as_py() > CONTEXTS:
+        sums = np.where(sums[:, :1] > 0, sums[:, 1:], 0)
     parts = {"often": lambda a, b: np.packbits(often[at[a:b]]).tobytes(), "sums": lambda a, b: _packed(sums[at[a:b]]), "first": lambda a, b: np.packbits(first[a:b]).tobytes()}
     return pa.table({"kind": rows["kind"], "block": rows["block"], "bucket": rows["bucket"], "n": pa.array([len(k) for k in keys], pa.int32())}
                     | {name: pa.array([part(a, b) for a, b in cut], pa.binary()) for name, part in parts.items()})
@@ -282,28 +287,27 @@ def _counted(texts: Texts, answers: pa.Table, root: Root) -> tuple[Grams, np.nda
     return grams, words, [grams.by_symbol(words, root.n), *n]
 
 
-def _ask_contexts(learns: Learns, buckets: int, root: Root):
-    """Adds up how far each context diverges from its suffix, and how many different symbols follow it."""
+def _ask_contexts(buckets: int, root: Root):
+    """Adds up how far each context diverges from its suffix, and how many different symbols follow it.
+
+    Every gram is counted by the one block that asked for it first.
+    """
 
     def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
         grams, c, n = _counted(texts, answers, root)
-        learned, out = _learned(texts, learns), []
-        alone = grams.by_symbol(c + 0.5, root.mass) / root.whole
-        for d, spots, context, gram in grams.steps(n):
-            size = len(grams.keys[d - 1])
-            context_of = np.zeros(len(grams.keys[d]), dtype=np.int64)
-            context_of[gram] = context
-            new = np.zeros(len(context_of), dtype=bool)
-            new[gram] = True
-            new &= _flags(answers, d, "first") & (n[d] > 0)
-            different = np.bincount(context_of[new], minlength=size)
-            use = learned[spots]
-            spots, context, gram = spots[use], context[use], gram[use]
-            last = grams.at[d - 1][spots]
-            shorter = alone[last] if d == 1 else n[d - 1][last] / n[d - 2][grams.at[d - 2][spots - 1]]
-            gain = np.bincount(context, np.log(n[d][gram] / n[d - 1][context] / shorter), size)
+        alone, out = grams.by_symbol(c + 0.5, root.mass) / root.whole, []
+        for d, spots, _, gram in grams.steps(n):
+            spot = np.full(len(grams.keys[d]), -1)
+            spot[gram] = spots
+            new = np.flatnonzero((spot >= 0) & _flags(answers, d, "first") & (n[d] > 0))
+            spot, size = spot[new], len(grams.keys[d - 1])
+            context, last = grams.at[d - 1][spot - 1], grams.at[d - 1][spot]
+            shorter = alone[last] if d == 1 else n[d - 1][last] / n[d - 2][grams.at[d - 2][spot - 1]]
+            total = n[d - 1][context]
+            # The divergence must outweigh the cost of the context's own distribution.
+            gain = np.bincount(context, n[d][new] * np.log(n[d][new] / total / shorter) - 0.5 * np.log(total), size)
             often = n[d - 1] >= LEAST
-            out.append(_ask(CONTEXTS + d, number, grams.keys[d - 1][often], np.stack([gain, different], axis=1)[often], buckets))
+            out.append(_ask(CONTEXTS + d, number, grams.keys[d - 1][often], np.stack([gain, np.bincount(context, minlength=size)], axis=1)[often], buckets))
         return pa.concat_tables(out)
 
     return work
@@ -318,13 +322,10 @@ def _score(learns: Learns, root: Root):
         p = (grams.by_symbol(c + 0.5, root.mass) / root.whole)[grams.at[0]]
         for d, spots, context, gram in grams.steps(n):
             often = n[d - 1] >= LEAST
-            total, (gain, different) = n[d - 1][often], _sums(answers, CONTEXTS + d).reshape(-1, 2).T
-            # The divergence must outweigh the cost of the context's own distribution.
-            stays = np.zeros(len(often), dtype=bool)
-            stays[often] = gain > 0.5 * different * np.log(total)
-            rest = np.zeros(len(often))
-            rest[often] = different / (total + different)
-            kept = stays[context]
+            different = np.zeros(len(often))
+            different[often] = _sums(answers, CONTEXTS + d)
+            rest = different / np.maximum(n[d - 1] + different, 1)
+            kept = different[context] > 0
             spots, context, gram = spots[kept], context[kept], gram[kept]
             p[spots] = rest[context] * p[spots] + (1 - rest[context]) * n[d][gram] / n[d - 1][context]
         rows = len(texts.ids)
@@ -376,7 +377,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for length in range(1, DEPTH + 1):
         asked = _per_block(coded, answers.select(*PLACE, "often"), _ask_grams(learns, buckets, length), ASKED)
         answers = answers.unionByName(add_up(asked, f"length-{length}"))
-    contexts = add_up(_per_block(coded, answers.select(*PLACE, "sums", "first"), _ask_contexts(learns, buckets, root), ASKED), "contexts")
+    contexts = add_up(_per_block(coded, answers.select(*PLACE, "sums", "first"), _ask_contexts(buckets, root), ASKED), "contexts")
     answers = answers.unionByName(contexts).select(*PLACE, "sums")
     scored = _per_block(coded, answers, _score(learns, root), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(root.total).cast("long").alias("train_tokens"), "base_score", "score")
