@@ -37,7 +37,7 @@ BEGIN, END = ENDINGS, ENDINGS + 1
 
 CODED = "block long, ids binary, sizes binary, tokens binary, words binary, endings binary"
 ASKED = "kind int, block long, bucket int, keys binary, sums binary"
-ANSWER = "kind int, block long, bucket int, n int, often binary, sums binary, first binary"
+ANSWER = "kind int, block long, bucket int, n int, codes binary, often binary, sums binary, first binary"
 PLACE = ["kind", "block", "bucket", "n"]
 WORDS, CONTEXTS = 0, DEPTH  # kinds between them are grams by length, later ones contexts by length
 
@@ -120,22 +120,36 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _ask(kind: int, number: int, keys: np.ndarray, sums: np.ndarray, buckets: int) -> pa.Table:
-    """One row per range of hashes, with the sorted ``keys`` in it and what the block adds to their sums."""
+def _steps(values: np.ndarray) -> bytes:
+    """Rising numbers as the steps between them."""
+    return _packed(np.diff(values.astype(np.uint64), prepend=np.uint64(0)))
+
+
+def _from_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _ask(kind: int, number: int, keys: np.ndarray, sums: np.ndarray, buckets: int, codes: np.ndarray | None = None) -> pa.Table:
+    """One row per range of hashes, with the sorted ``keys`` in it and what the block adds to their sums.
+
+    Keys that were asked for before go by their ``codes``, which take less space.
+    """
     bounds = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
     full = np.flatnonzero(np.diff(bounds))
-    cut = [(int(bounds[i]), int(bounds[i + 1])) for i in full]
+    cut, sent = [(int(bounds[i]), int(bounds[i + 1])) for i in full], keys if codes is None else codes
     return pa.table({
         "kind": pa.array(np.full(len(full), kind, dtype=np.int32)), "block": pa.array(np.full(len(full), number, dtype=np.int64)), "bucket": pa.array(full.astype(np.int32)),
-        "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cut], pa.binary()), "sums": pa.array([_packed(sums[a:b].astype(np.float64)) for a, b in cut], pa.binary())})
+        "keys": pa.array([_steps(sent[a:b]) for a, b in cut], pa.binary()), "sums": pa.array([_packed(sums[a:b].astype(np.float64)) for a, b in cut], pa.binary())})
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """Sums over all blocks, in the order in which each block asked, which of them reach ``LEAST``, and whether it is the first to ask.
 
+    A key's code is its place among all keys of the range.
+
     Of contexts, the first sum tells whether they stay and is not sent back; the others are 0 where they do not.
     """
-    keys = [np.cumsum(_unpacked(k.as_py(), np.uint64), dtype=np.uint64) for k in rows["keys"]]
+    keys = [_from_steps(k.as_py()) for k in rows["keys"]]
     ends = np.cumsum([len(k) for k in keys])
     distinct, at = _distinct(np.concatenate(keys))
     parts = np.concatenate([_unpacked(s.as_py(), np.float64) for s in rows["sums"]]).reshape(len(at), -1)
@@ -147,7 +161,7 @@ def _add_up(rows: pa.Table) -> pa.Table:
     cut, often = list(zip(ends - [len(k) for k in keys], ends, strict=True)), sums[:, 0] >= LEAST
     if rows["kind"][0].as_py() > CONTEXTS:
         sums = np.where(sums[:, :1] > 0, sums[:, 1:], 0)
-    parts = {"often": lambda a, b: np.packbits(often[at[a:b]]).tobytes(), "sums": lambda a, b: _packed(sums[at[a:b]]), "first": lambda a, b: np.packbits(first[a:b]).tobytes()}
+    parts = {"codes": lambda a, b: _steps(at[a:b]), "often": lambda a, b: np.packbits(often[at[a:b]]).tobytes(), "sums": lambda a, b: _packed(sums[at[a:b]]), "first": lambda a, b: np.packbits(first[a:b]).tobytes()}
     return pa.table({"kind": rows["kind"], "block": rows["block"], "bucket": rows["bucket"], "n": pa.array([len(k) for k in keys], pa.int32())}
                     | {name: pa.array([part(a, b) for a, b in cut], pa.binary()) for name, part in parts.items()})
 
@@ -162,6 +176,10 @@ def _sums(answers: pa.Table, kind: int) -> np.ndarray:
     return np.concatenate([np.zeros(0), *(_unpacked(data, np.float64) for data, _ in _in_order(answers, kind, "sums"))])
 
 
+def _codes(answers: pa.Table, kind: int) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *(_from_steps(data) for data, _ in _in_order(answers, kind, "codes"))])
+
+
 def _flags(answers: pa.Table, kind: int, column: str) -> np.ndarray:
     parts = [np.unpackbits(np.frombuffer(data, dtype=np.uint8), count=n) for data, n in _in_order(answers, kind, column)]
     return np.concatenate([np.zeros(0, dtype=np.uint8), *parts]).astype(bool)
@@ -307,7 +325,8 @@ def _ask_contexts(buckets: int, root: Root):
             # The divergence must outweigh the cost of the context's own distribution.
             gain = np.bincount(context, n[d][new] * np.log(n[d][new] / total / shorter) - 0.5 * np.log(total), size)
             often = n[d - 1] >= LEAST
-            out.append(_ask(CONTEXTS + d, number, grams.keys[d - 1][often], np.stack([gain, np.bincount(context, minlength=size)], axis=1)[often], buckets))
+            codes = _codes(answers, d - 1)[often] if d > 1 else None
+            out.append(_ask(CONTEXTS + d, number, grams.keys[d - 1][often], np.stack([gain, np.bincount(context, minlength=size)], axis=1)[often], buckets, codes))
         return pa.concat_tables(out)
 
     return work
@@ -377,7 +396,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for length in range(1, DEPTH + 1):
         asked = _per_block(coded, answers.select(*PLACE, "often"), _ask_grams(learns, buckets, length), ASKED)
         answers = answers.unionByName(add_up(asked, f"length-{length}"))
-    contexts = add_up(_per_block(coded, answers.select(*PLACE, "sums", "first"), _ask_contexts(buckets, root), ASKED), "contexts")
+    contexts = add_up(_per_block(coded, answers.select(*PLACE, "codes", "sums", "first"), _ask_contexts(buckets, root), ASKED), "contexts")
     answers = answers.unionByName(contexts).select(*PLACE, "sums")
     scored = _per_block(coded, answers, _score(learns, root), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(root.total).cast("long").alias("train_tokens"), "base_score", "score")
