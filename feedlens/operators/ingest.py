@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.json import STRICT, is_document, is_object
+from feedlens.functions.json import STRICT, is_document, is_object, member
 from feedlens.functions.schemas import FEED_RECORD_COLUMNS
 from feedlens.functions.text import strip_outer_whitespace
 from feedlens.session import bounded_broadcast
@@ -110,19 +110,19 @@ def _entries(feed: str, doc: Column, body: Column) -> Column:
     if feed == "news_api":
         items = doc["articles"]
         ok = has_keys(items, "title", "description")
-        pairs = F.transform(items, lambda e: F.struct(e["title"].alias("title"), e["description"].alias("content")))
+        pairs = F.transform(items, lambda e: F.struct(member(e, "title").alias("title"), member(e, "description").alias("content")))
     elif feed == "reddit":
         items = F.transform(doc["data"]["children"], lambda c: c["data"])
         ok = has_keys(items, "title", "selftext")
-        pairs = F.transform(items, lambda e: F.struct(e["title"].alias("title"), e["selftext"].alias("content")))
+        pairs = F.transform(items, lambda e: F.struct(member(e, "title").alias("title"), member(e, "selftext").alias("content")))
     else:
         items = doc["query"]["recentchanges"]
         ok = has_keys(items, "title")
         pairs = F.transform(
             items,
             lambda e: F.struct(
-                e["title"].alias("title"),
-                F.when(F.map_contains_key(e, "comment"), e["comment"]).otherwise(F.lit("")).alias("content"),
+                member(e, "title").alias("title"),
+                F.when(F.map_contains_key(e, "comment"), member(e, "comment")).otherwise(F.lit("")).alias("content"),
             ),
         )
     return F.when(is_document(body) & ok, pairs)
@@ -200,7 +200,7 @@ def story_lists(usable: DataFrame) -> DataFrame:
     The body is parsed once, strictly, into a variant and cast to an array of
     ids, inside a generator so that filters on ``_ids`` cannot repeat it.
     """
-    ids = F.try_variant_get(F.try_parse_json(F.col("body")), "$", STORY_LIST_BODY)
+    ids = F.when(is_document(F.col("body")), F.try_variant_get(F.try_parse_json(F.col("body")), "$", STORY_LIST_BODY))
     return (
         usable.filter(F.col("feed") == "hackernews")
         .select("response_id", "cycle_id", F.inline(F.array(F.struct(ids.alias("_ids")))))
@@ -241,24 +241,23 @@ def matched_stories(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
 def ingest_hackernews(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
     """One record per listed story (first ``limit``) whose item landed with status 200.
 
-    A missing or failed item is skipped and not replaced.  If any matched
-    status-200 item body is not a JSON object, the cycle gives no story
-    records at all: the cycles with such an item are collected with a
-    distinct (partially aggregated) and removed with an anti join, so a hot
-    cycle is never gathered into one task.
+    A missing or failed item is skipped and not replaced.  If any status-200
+    item body that a list matches is not a JSON object, that list gives no
+    records at all; other lists of its cycle are not affected.  Such lists are
+    removed with an anti join, so no list or cycle is gathered into one task.
     Title and text default to ``""`` when the key is absent and stay null when
     null.
     """
     matched = matched_stories(usable, limit).withColumn("_ok", F.col("status") == 200)
     bad_item = F.col("_ok") & ~is_object(F.col("body"))
     hits = matched.filter(F.col("_ok"))
-    bad_cycles = hits.filter(bad_item).select("cycle_id").distinct()
-    found = hits.join(bad_cycles, "cycle_id", "left_anti").withColumn(
+    bad_lists = hits.filter(bad_item).select("response_id").distinct()
+    found = hits.join(bad_lists, "response_id", "left_anti").withColumn(
         "_m", F.from_json("body", ITEM_BODY)
     )
     m = F.col("_m")
-    title = F.when(F.map_contains_key(m, "title"), m["title"]).otherwise(F.lit(""))
-    text = F.when(F.map_contains_key(m, "text"), m["text"]).otherwise(F.lit(""))
+    title = F.when(F.map_contains_key(m, "title"), member(m, "title")).otherwise(F.lit(""))
+    text = F.when(F.map_contains_key(m, "text"), member(m, "text")).otherwise(F.lit(""))
     return found.select(
         "response_id",
         "cycle_id",

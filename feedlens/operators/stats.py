@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.json import is_object
+from feedlens.functions.json import is_object, member
 from feedlens.functions.text import char_length, strip_outer_whitespace
 from feedlens.functions.time import tumbling, window_bounds
 
@@ -158,7 +158,9 @@ def dataset_field_profile(enriched: DataFrame) -> DataFrame:
         "dataset_url",
         F.inline(F.array(F.struct(F.when(is_object(F.col("content")), F.from_json("content", "map<string,string>")).alias("_m")))),
     )
-    fields = parsed.select("dataset_url", F.explode("_m").alias("field", "value"))
+    # A repeated name is one field with its last value.
+    members = F.transform(F.array_distinct(F.map_keys("_m")), lambda name: F.struct(name.alias("field"), member(F.col("_m"), name).alias("value")))
+    fields = parsed.select("dataset_url", F.inline(members))
     per_value = fields.groupBy("dataset_url", "field", "value").agg(
         F.count("*").alias("n"),
     )

@@ -46,6 +46,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark._jsc.hadoopConfiguration()), there
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, there = _file_system(spark, path)
+    return files.exists(there)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a folder its final name in one step, so that readers see all of it or nothing."""
+    files, there = _file_system(spark, target)
+    files.mkdirs(there.getParent())
+    if files.exists(there) or not files.rename(_file_system(spark, source)[1], there):
+        raise FileExistsError(f"could not move {source} to {target}")
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
 

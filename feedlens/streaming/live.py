@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions.schemas import FRAME_SCHEMA, RESPONSE_SCHEMA
 from feedlens.operators import ingest
 from feedlens.plans.producer import DEFAULT_SEED, produce
-from feedlens.session import new_work_dir
+from feedlens.session import move_folder, new_work_dir, path_exists
 from feedlens.sources.archive import read_archive
 from feedlens.sources.tables import read_feeds, read_responses
 from feedlens.sources.topic import publish, read_topic_folder
@@ -20,14 +21,6 @@ SLICES = 4
 TIMEOUT_SECONDS = 1800
 
 
-def _published(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.schema(FRAME_SCHEMA).parquet(folder)
-        return True
-    except AnalysisException:
-        return False
-
-
 def start_producer(
     responses: DataFrame,
     feeds: DataFrame,
@@ -41,16 +34,24 @@ def start_producer(
     """Publish the messages of every micro-batch of ``responses``, to a broker or to ``folder``.
 
     ``responses`` is any stream with the columns of landed responses; the
-    responses of one polling cycle must arrive together.  In a folder, each
-    batch has a subfolder of its own, and a batch that was published before a
-    restart is not published again.  A broker may get such a batch twice.
+    responses of one polling cycle must arrive together.
+
+    In a folder, each batch has a subfolder of its own.  It is written beside
+    the folder and moved there once it is whole, so a stop at any point
+    neither loses a message nor repeats one.  This needs a file system that
+    renames folders in one step.  A broker may get the batch twice at which
+    the producer was stopped.
     """
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        own = f"{folder}/batch-{batch_id}" if folder else None
-        if own and _published(batch.sparkSession, own):
+        session, messages = batch.sparkSession, produce(ingest.answered_responses(batch, feeds), send, seed)
+        if not folder:
+            publish(messages, bootstrap_servers=bootstrap_servers)
             return
-        publish(produce(ingest.answered_responses(batch, feeds), send, seed), bootstrap_servers=bootstrap_servers, folder=own, partition=batch_id)
+        own, written = f"{folder}/batch-{batch_id}", f"{folder}-unpublished/{uuid.uuid4().hex}"
+        if not path_exists(session, own):
+            publish(messages, folder=written, partition=batch_id)
+            move_folder(session, written, own)
 
     return (
         responses.writeStream.queryName("feed_producer")

@@ -13,6 +13,8 @@ from feedlens.streaming.jobs import stream_source_stats
 CASES = [
     ('{"source":"a","timestamp":1.5}', True, True, ("a", 1.5)),
     ('{"source":"a","timestamp":1.5} x', False, False, (None, None)),
+    ('{"source":"a"}] x', False, False, (None, None)),
+    ('{"source":"b","source":"a","timestamp":3}', True, True, ("a", 3.0)),
     ('{"source":"a"} {"source":"b"}', False, False, (None, None)),
     ("{'source':'a'}", False, False, (None, None)),
     ('{"source":"a","timestamp":NaN}', False, False, (None, None)),
