@@ -90,3 +90,30 @@ def feed_outages(responses: DataFrame, usable: DataFrame) -> DataFrame:
         )
         .drop("run")
     )
+
+
+SLICE_SECONDS = 3600
+
+
+def recovered_cycle_ids(cycle_messages: DataFrame, responses: DataFrame) -> DataFrame:
+    """``message_id, source, timestamp, cycle_id`` for messages that came without their cycle.
+
+    A message belongs to the cycle of its feed's latest response fetched at or
+    before the time it carries.  Both are cut into hours: a window in each hour
+    finds that response, and where the hour has none so far, the last one of
+    the hours before counts.
+    """
+    lost = decode_messages(cycle_messages.filter(F.col("cycle_id").isNull()), keep=("message_id",)).select("message_id", "source", "timestamp")
+    feed = F.when(F.col("source") == "hackernews", I.ITEM_FEED).otherwise(F.col("source"))
+    hour = F.floor(F.col("time") / SLICE_SECONDS)
+    asked = lost.select(feed.alias("feed"), F.col("timestamp").alias("time"), "message_id", "source").filter("feed is not null and time is not null").withColumn("hour", hour)
+    fetched = responses.groupBy("feed", F.col("fetched_at").alias("time")).agg(F.max("cycle_id").alias("cycle")).withColumn("hour", hour)
+
+    latest = F.max(F.when(F.col("cycle").isNotNull(), F.struct("time", "cycle")))
+    both = asked.unionByName(fetched, allowMissingColumns=True)
+    # A range frame takes in the responses of the very same time.
+    within = both.withColumn("found", latest.over(Window.partitionBy("feed", "hour").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    before = Window.partitionBy("feed").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = both.groupBy("feed", "hour").agg(latest.alias("last")).select("feed", "hour", F.max("last").over(before).alias("earlier"))
+    found = within.filter("message_id is not null").join(hours, ["feed", "hour"]).select("message_id", F.coalesce("found", "earlier")["cycle"].alias("cycle_id"))
+    return lost.join(found, "message_id", "left")

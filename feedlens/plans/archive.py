@@ -12,6 +12,7 @@ from feedlens.functions.time import DEFAULT_NOW
 from feedlens.operators import records, stats
 from feedlens.session import new_work_dir
 from feedlens.sources.archive import merge_into_archive, read_archive, write_archive
+from feedlens.sources.story_history import read_history, update_history
 from feedlens.sources.tables import read_messages
 
 
@@ -57,3 +58,11 @@ def archive_backfill_merge(
         enriched = records.decode_and_enrich(run, now, watermark=None)
         merge_into_archive(spark, enriched, path, new_work_dir(spark, f"merge-staging-{i}"))
     return read_archive(spark, path, keyed=True)
+
+
+def story_history_job(spark: SparkSession, data_dir: str, cut: str = "2026-03-06 00:00:00") -> DataFrame:
+    """The versions of every story's text, built in two runs: frames appended before ``cut``, then the rest."""
+    path, frames = new_work_dir(spark, "stories"), read_messages(spark, data_dir)
+    for run in (F.col("timestamp") < F.lit(_utc(cut)), F.col("timestamp") >= F.lit(_utc(cut))):
+        update_history(records.decode_and_enrich(frames.filter(run), watermark=None), path)
+    return read_history(spark, path)

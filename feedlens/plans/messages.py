@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.time import DEFAULT_NOW
-from feedlens.operators import records, sketches, stats, terms, watermark
+from feedlens.operators import records, sketches, stats, stories, terms, watermark
 from feedlens.operators.dispatch import analyze_by_source
 from feedlens.sources.tables import read_messages, read_table, spread
 from feedlens.session import checkpoint_root, new_work_dir
@@ -186,3 +186,13 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     texts = spread(read_table(spark, data_dir, "documents").select(F.col("text").alias("line")))
     return word_count(texts)
+
+
+def headline_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken stretches of time in which each headline kept being sent."""
+    return stories.headline_sessions(enriched_messages(spark, data_dir))
+
+
+def story_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headlines that tell one story in different words, and how far each feed lags behind the first."""
+    return stories.story_spread(enriched_messages(spark, data_dir))

@@ -160,3 +160,8 @@ def feed_latency_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of polling cycles in which a source gave no records, with start, end and length."""
     return cycles.feed_outages(read_responses(spark, data_dir), _usable(spark, data_dir))
+
+
+def recovered_cycle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polling cycle of every message that arrived without one, from the fetch time it carries."""
+    return cycles.recovered_cycle_ids(read_table(spark, data_dir, "cycle_messages"), read_responses(spark, data_dir))

@@ -27,6 +27,7 @@ from feedlens.streaming import processor
 from feedlens.streaming.live import start_producer
 from feedlens.streaming.processor import RESULTS, StreamResult
 from feedlens.streaming.replay import land_slices, stream_table
+from feedlens.streaming.unique import unique_messages
 
 SLICES = 4
 TIMEOUT_SECONDS = 1800
@@ -294,3 +295,17 @@ def stream_feed_producer(
         arriving = spark.readStream.schema(RESPONSE_SCHEMA).parquet(landing)
         _await(start_producer(arriving, feeds, f"{work}/checkpoint", folder=out, send=send, seed=seed, trigger={"availableNow": True}))
     return spark.read.parquet(f"{out}/*").select("key", "value", "topic")
+
+
+def stream_unique_messages(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """The topic without messages redelivered within ten minutes.
+
+    Frames arrive in slices of broker time, and the query restarts from its
+    checkpoint for each of them.
+    """
+    work = new_work_dir(spark, "unique-messages")
+    for _ in land_slices(read_table(spark, data_dir, "messages"), f"{work}/landing", "timestamp", slices):
+        kept = unique_messages(read_topic_folder(spark, f"{work}/landing"))
+        query = kept.writeStream.format("parquet").option("path", f"{work}/kept").option("checkpointLocation", f"{work}/checkpoint")
+        _await(query.outputMode("append").trigger(availableNow=True).start())
+    return spark.read.parquet(f"{work}/kept")
