@@ -59,7 +59,7 @@ def _running(parts: DataFrame, by: str, order: str, value: str) -> DataFrame:
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES, block_words: int = BLOCK_WORDS,
-        seed: int = 7) -> tuple[DataFrame, DataFrame]:
+        seed: int = 7, order_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents on their source's line, and the schedule over its blocks.
 
     Returns ``(pieces, slots)``.  ``pieces`` has one row per document and block
@@ -69,6 +69,10 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     first ``limit`` words of the block are taken, which cuts a source's last
     block so that its total meets the target.
 
+    Ids tell documents apart, so rows that share one need another column as
+    ``id_col``.  The shuffle hashes the number in ``order_col``, the id by
+    default, so that a rerun takes the same documents.
+
     Null texts have no words and stay in ``pieces`` with none.  The number of
     sources is checked against ``MAX_SOURCES``, as their totals are planned
     together.  An empty input gives two empty results.
@@ -76,7 +80,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     spark = docs.sparkSession
     path = new_work_dir(spark, "mixing")
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                 F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
+                 F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
+                 F.xxhash64(F.col(order_col or id_col).cast("long"), F.lit(seed)).alias("key"))
      .write.option("compression", "zstd").parquet(path))
     sized = spark.read.parquet(path)
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).limit(MAX_SOURCES + 1).collect()
@@ -90,9 +95,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     # Documents of a source in shuffled order, each with the words before it.
     shards = max(1, -(-sum(r["n"] for r in totals) // ROWS_PER_SHARD))
-    key = F.xxhash64("doc_id", F.lit(seed))
-    placed = (sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select("doc_id", sized["source"], "size", "source_size", "target", "source_no")
-              .withColumn("shard", F.pmod(key, F.lit(shards))).withColumn("key", key))
+    placed = (sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select("doc_id", sized["source"], "size", "source_size", "target", "source_no", "key")
+              .withColumn("shard", F.pmod("key", F.lit(shards))))
     ahead = _running(placed.groupBy("source_no", "shard").agg(F.sum("size").alias("words")), "source_no", "shard", "words").drop("words")
     inner = Window.partitionBy("source_no", "shard").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     line = (placed.withColumn("within", F.coalesce(F.sum("size").over(inner), F.lit(0))).join(ahead, ["source_no", "shard"])

@@ -60,3 +60,20 @@ def test_different_texts_stay_whatever_their_ids(spark):
     docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
     kept = dict(STAGES)["exact copies"](spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, "one"), (0, "two"), (5, "four"), (5, "three"), (6, "é"), (7, "é")]
+
+
+def test_rows_keep_their_identity_through_all_stages(spark):
+    """Documents that share an id or have none, beside columns named like the stages' own."""
+    long = " ".join(f"word{i}" for i in range(60))
+    texts = [(2, f"{long} end"), (5, long), (5, "another text with letters"), (None, "a text without an id"), (None, "one more of these"), (7, "One MORE of these"), (None, f"{long} END")]
+    names = ["keep_id", "text_digest", "digest", "kept_digest", "row", "doc", "size", "component_id", "whole", "time"]
+    rows = [(i, t, "en", "a", *(f"{n}-{k}" for n in names)) for k, (i, t) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == [*"doc_id text lang source".split(), *names]
+        docs = spark.createDataFrame(docs.collect(), docs.schema)
+    # Rows 1 and 6 repeat most of row 0, and row 4 is row 5 without its id.
+    assert sorted(r.keep_id for r in docs.collect()) == [f"keep_id-{k}" for k in (0, 2, 3, 5)]
+    assert all(r[4:] == rows[int(r.keep_id[-1])][4:] and r.text == rows[int(r.keep_id[-1])][1] for r in docs.collect())
+    assert STAGES[-1][1](spark, docs, "").count() == 4
