@@ -34,15 +34,32 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     kept = exact_copies.copy_groups(docs).select("keep_id", F.hex("digest").alias("kept_digest"))
     lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    marked = docs.withColumn("text_digest", F.upper(F.sha2(lower, 256)))
-    same = (F.col("text_digest") == F.col("kept_digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["text_digest"]).select(docs.columns)
+    marked = docs.select(F.struct("*").alias("doc"), F.upper(F.sha2(lower, 256)).alias("digest"))
+    same = (F.col("digest") == F.col("kept_digest")) & F.col("doc.doc_id").eqNullSafe(F.col("keep_id"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["digest"]).select("doc.*")
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc`` beside a key of its own, as ids may be shared or missing.
+
+    The keys are stored, since a stage that reads them twice must see the same ones.
+    """
+    path = new_work_dir(docs.sparkSession, "keyed-documents")
+    keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    keyed.write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(keyed.schema).parquet(path)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by four fifths common five-word shingles, keeps the smallest id."""
-    kept = near_copies.near_copies(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of each group linked by four fifths common five-word shingles, keeps the smallest id.
+
+    A document without an id stays only if none of its group has one.
+    """
+    keyed = with_row_keys(docs)
+    groups = near_copies.near_copies(keyed.select("row", "doc.text"), id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    kept = keyed.select("row", first.alias("first")).join(groups, "row").groupBy("component_id").agg(F.min("first")["row"].alias("row"))
+    return keyed.join(kept, "row", "left_semi").select("doc.*")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +68,12 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A document appears as often as the mix takes it whole; where the mix cuts
     it, its first words follow as a document of their own.
     """
-    pieces, slots = mixing.mix(docs)
-    taken = mixing.words_taken(pieces, slots).filter("taken > 0").select("doc_id", F.expr("taken div size").alias("mix_whole"), F.expr("cast(taken % size as int)").alias("mix_rest"))
-    times = taken.select("*", F.explode(F.sequence(F.lit(1), F.col("mix_whole") + F.when(F.col("mix_rest") > 0, 1).otherwise(0))).alias("mix_time"))
-    text = F.when(F.col("mix_time") > F.col("mix_whole"), mixing.first_words("text", "mix_rest")).otherwise(F.col("text"))
-    return docs.join(times, "doc_id").select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    keyed = with_row_keys(docs)
+    pieces, slots = mixing.mix(keyed.select("row", "doc.doc_id", "doc.text", "doc.source"), id_col="row", order_col="doc_id")
+    taken = mixing.words_taken(pieces, slots).filter("taken > 0").select(F.col("doc_id").alias("row"), F.expr("taken div size").alias("whole"), F.expr("cast(taken % size as int)").alias("rest"))
+    times = taken.select("*", F.explode(F.sequence(F.lit(1), F.col("whole") + F.when(F.col("rest") > 0, 1).otherwise(0))).alias("time"))
+    text = F.when(F.col("time") > F.col("whole"), mixing.first_words("doc.text", "rest")).otherwise(F.col("doc.text"))
+    return keyed.join(times, "row").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
