@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.time import DEFAULT_NOW
-from feedlens.operators import records, sketches, stats, stories, terms, watermark
+from feedlens.operators import bursts, records, related, sketches, stats, stories, terms, watermark
 from feedlens.operators.dispatch import analyze_by_source
 from feedlens.sources.tables import read_messages, read_table, spread
 from feedlens.session import checkpoint_root, new_work_dir
@@ -196,3 +196,16 @@ def headline_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def story_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headlines that tell one story in different words, and how far each feed lags behind the first."""
     return stories.story_spread(enriched_messages(spark, data_dir))
+
+
+def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five news articles that match the words of each Hacker News title best."""
+    return related.related_articles(decode_messages(spark, data_dir))
+
+
+def term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a content word is used far more than usual."""
+    path = new_work_dir(spark, "term-counts")
+    counts = terms.content_terms(enriched_messages(spark, data_dir), sort=False)
+    counts.write.parquet(path)
+    return bursts.term_bursts(spark.read.schema(counts.schema).parquet(path))
