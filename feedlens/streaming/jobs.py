@@ -24,6 +24,7 @@ from feedlens.sources.archive import compact_archive, read_archive
 from feedlens.sources.tables import read_feeds, read_messages, read_responses, read_table
 from feedlens.sources.topic import read_topic_folder
 from feedlens.streaming import processor
+from feedlens.streaming.delivery import cycle_delivery
 from feedlens.streaming.live import start_producer
 from feedlens.streaming.processor import RESULTS, StreamResult
 from feedlens.streaming.replay import land_slices, stream_table
@@ -309,3 +310,30 @@ def stream_unique_messages(spark: SparkSession, data_dir: str, slices: int = SLI
         query = kept.writeStream.format("parquet").option("path", f"{work}/kept").option("checkpointLocation", f"{work}/checkpoint")
         _await(query.outputMode("append").trigger(availableNow=True).start())
     return spark.read.parquet(f"{work}/kept")
+
+
+def stream_cycle_delivery(spark: SparkSession, data_dir: str, slices: int = 2) -> DataFrame:
+    """First message of every polling cycle within six hours of its start, from two streams.
+
+    Both tables arrive in slices of time, and the query restarts from its
+    checkpoint for each of them.  A last row on each stream, a day after all
+    others and of a cycle that does not exist, ends the input and so closes
+    every open cycle but its own.
+    """
+    work = new_work_dir(spark, "cycle-delivery")
+    responses = read_table(spark, data_dir, "responses").select("cycle_id", "fetched_at")
+    messages = read_table(spark, data_dir, "cycle_messages").select("cycle_id", "timestamp")
+
+    def run() -> None:
+        fetched, sent = (spark.readStream.schema(t.schema).parquet(f"{work}/{n}") for t, n in ((responses, "responses"), (messages, "messages")))
+        query = cycle_delivery(fetched, sent).writeStream.format("parquet").option("path", f"{work}/cycles").option("checkpointLocation", f"{work}/checkpoint")
+        _await(query.outputMode("append").trigger(availableNow=True).start())
+
+    for _ in zip(land_slices(responses, f"{work}/responses", "fetched_at", slices), land_slices(messages, f"{work}/messages", "timestamp", slices), strict=True):
+        run()
+    last = responses.agg(F.max("fetched_at").alias("t"), (F.min("cycle_id") - 1).alias("cycle_id")).join(messages.agg(F.max(F.unix_micros("timestamp") / 1_000_000).alias("u")))
+    end = last.select("cycle_id", (F.greatest("t", "u") + F.lit(86400.0)).alias("fetched_at"))
+    end.write.mode("append").parquet(f"{work}/responses")
+    end.select("cycle_id", F.timestamp_seconds("fetched_at").alias("timestamp")).write.mode("append").parquet(f"{work}/messages")
+    run()
+    return spark.read.parquet(f"{work}/cycles")
