@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.json import is_document, is_object
+from feedlens.functions.json import is_document
 from feedlens.operators import ingest as I
 from feedlens.session import bounded_broadcast
 
@@ -65,7 +65,7 @@ def feed_failure_report(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     )
     matched = I.matched_stories(usable)
     bad_item_lists = (
-        matched.filter((F.col("status") == 200) & ~is_object(F.col("body")))
+        matched.filter((F.col("status") == 200) & F.col("item").isNull())
         .select("response_id")
         .distinct()
         .withColumn("_bad_item", F.lit(True))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.json import STRICT, is_document, is_object, member
+from feedlens.functions.json import STRICT, documents, is_document, member
 from feedlens.functions.schemas import FEED_RECORD_COLUMNS
 from feedlens.functions.text import strip_outer_whitespace
 from feedlens.session import bounded_broadcast
@@ -101,7 +101,12 @@ def parse_body(body: Column, schema: str) -> Column:
 LIST_BODIES = {"news_api": NEWS_BODY, "reddit": REDDIT_BODY, "wikipedia": WIKIPEDIA_BODY}
 
 
-def _entries(feed: str, doc: Column, body: Column) -> Column:
+def only_document(docs: str) -> Column:
+    """The one document in a column that :func:`documents` filled; null when there is none or more."""
+    return F.when(F.size(docs) == 1, F.get(docs, F.lit(0)))
+
+
+def _entries(feed: str, doc: Column) -> Column:
     """Array of (title, content) entries of one parsed list-feed body, or null.
 
     Null when the body is not complete JSON, the list is missing or an entry
@@ -125,7 +130,7 @@ def _entries(feed: str, doc: Column, body: Column) -> Column:
                 F.when(F.map_contains_key(e, "comment"), member(e, "comment")).otherwise(F.lit("")).alias("content"),
             ),
         )
-    return F.when(is_document(body) & ok, pairs)
+    return F.when(ok, pairs)
 
 
 def list_feed_entries(usable: DataFrame, feeds: list[str] = LIST_FEEDS) -> DataFrame:
@@ -137,14 +142,14 @@ def list_feed_entries(usable: DataFrame, feeds: list[str] = LIST_FEEDS) -> DataF
     repeating it.  ``_entries`` is null for a response that yields nothing.
     """
     docs = F.struct(
-        *[F.when(F.col("feed") == f, parse_body(F.col("body"), LIST_BODIES[f])).alias(f"_doc{i}") for i, f in enumerate(feeds)]
+        *[F.when(F.col("feed") == f, documents(F.col("body"), LIST_BODIES[f])).alias(f"_doc{i}") for i, f in enumerate(feeds)]
     )
     parsed = usable.filter(F.col("feed").isin(feeds)).select(
-        "response_id", "cycle_id", "fetched_at", "feed", "body", F.inline(F.array(docs))
+        "response_id", "cycle_id", "fetched_at", "feed", F.inline(F.array(docs))
     )
     entries = None
     for i, feed in enumerate(feeds):
-        case = _entries(feed, F.col(f"_doc{i}"), F.col("body"))
+        case = _entries(feed, only_document(f"_doc{i}"))
         entries = (F.when if entries is None else entries.when)(F.col("feed") == feed, case)
     return parsed.select(
         "response_id",
@@ -217,15 +222,30 @@ def story_positions(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
     )
 
 
+def _text_member(item: Column, name: str) -> Column:
+    """A member's text: the empty string when the key is absent, null when its value is null."""
+    return F.when(F.map_contains_key(item, name), member(item, name)).otherwise(F.lit(""))
+
+
 def story_items(usable: DataFrame) -> DataFrame:
-    """One landed item per (cycle, item id): the one with the smallest response id."""
-    items = usable.filter(F.col("feed") == ITEM_FEED)
+    """One landed item per (cycle, item id): the one with the smallest response id.
+
+    ``item`` holds the members of a status-200 body, null when that is not a
+    JSON object.  Bodies are parsed before the shuffle, which then moves only
+    what stories need.
+    """
+    docs = F.when(F.col("status") == 200, documents(F.col("body"), ITEM_BODY))
+    items = usable.filter(F.col("feed") == ITEM_FEED).select(
+        "cycle_id", "item_id", "response_id", "status", "fetched_at", F.inline(F.array(F.struct(docs.alias("_docs"))))
+    )
+    m = only_document("_docs")
+    items = items.withColumn("item", F.when(m.isNotNull(), F.struct(_text_member(m, "title").alias("title"), _text_member(m, "text").alias("text"))))
     return items.groupBy("cycle_id", "item_id").agg(
         F.min_by(
             F.struct(
                 F.col("response_id").alias("item_response_id"),
                 "status",
-                "body",
+                "item",
                 "fetched_at",
             ),
             F.col("response_id"),
@@ -248,23 +268,15 @@ def ingest_hackernews(usable: DataFrame, limit: int = STORY_LIMIT) -> DataFrame:
     Title and text default to ``""`` when the key is absent and stay null when
     null.
     """
-    matched = matched_stories(usable, limit).withColumn("_ok", F.col("status") == 200)
-    bad_item = F.col("_ok") & ~is_object(F.col("body"))
-    hits = matched.filter(F.col("_ok"))
-    bad_lists = hits.filter(bad_item).select("response_id").distinct()
-    found = hits.join(bad_lists, "response_id", "left_anti").withColumn(
-        "_m", F.from_json("body", ITEM_BODY)
-    )
-    m = F.col("_m")
-    title = F.when(F.map_contains_key(m, "title"), member(m, "title")).otherwise(F.lit(""))
-    text = F.when(F.map_contains_key(m, "text"), member(m, "text")).otherwise(F.lit(""))
-    return found.select(
+    hits = matched_stories(usable, limit).filter(F.col("status") == 200)
+    bad_lists = hits.filter(F.col("item").isNull()).select("response_id").distinct()
+    return hits.join(bad_lists, "response_id", "left_anti").select(
         "response_id",
         "cycle_id",
         F.col("pos").cast("int").alias("pos"),
         F.lit("hackernews").alias("source"),
-        title.alias("title"),
-        text.alias("content"),
+        F.col("item.title").alias("title"),
+        F.col("item.text").alias("content"),
         F.col("fetched_at").alias("timestamp"),
         F.lit(None).cast("string").alias("dataset_url"),
     )
