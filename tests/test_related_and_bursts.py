@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from compare import assert_same
+from feedlens.operators import related
 from feedlens.operators.bursts import best_runs, term_bursts
 from feedlens.plans import messages
 from feedlens.plans.duckdb_sql import load_sql
@@ -15,6 +16,12 @@ def test_related_articles_equal_full_scoring(spark, sf01, odd_dir, odd):
     assert_same(messages.related_articles(spark, folder), folder, load_sql("related_articles"))
 
 
+def test_related_articles_over_several_blocks(spark, sf01, monkeypatch):
+    monkeypatch.setattr(related, "TITLES", 300)
+    monkeypatch.setattr(related, "ARTICLES", 200)
+    assert_same(messages.related_articles(spark, sf01), sf01, load_sql("related_articles"))
+
+
 def exhaustive(series, totals):
     """The best set of separate runs among all sets, in whole numbers."""
     whole, word = sum(totals), sum(series)
