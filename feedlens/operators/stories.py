@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import content_words
@@ -10,6 +12,7 @@ from feedlens.operators.components import components
 from feedlens.session import new_work_dir
 
 SPREAD_SOURCES = ["news_api", "reddit", "hackernews"]
+SHARED_WORDS = 3
 
 
 def headline_sessions(enriched: DataFrame, gap_minutes: int = 15) -> DataFrame:
@@ -43,12 +46,26 @@ def headline_sessions(enriched: DataFrame, gap_minutes: int = 15) -> DataFrame:
     )
 
 
-def similar_sets(sets: DataFrame, percent: int = 70) -> DataFrame:
-    """Pairs ``a, b`` of word sets (``id, words``) that share at least ``percent`` of the words found in either.
+def _choices(words: Column, of: int) -> Column:
+    """A hash of each choice of ``of`` words, in the order of the array."""
+
+    def further(choice: Column) -> Column:
+        later = F.slice(words, choice["next"], F.size(words))
+        return F.transform(later, lambda w, i: F.struct(F.xxhash64(choice["key"], w).alias("key"), (choice["next"] + i + 1).alias("next")))
+
+    found = F.transform(words, lambda w, i: F.struct(F.xxhash64(w).alias("key"), (i + 2).alias("next")))
+    for _ in range(of - 1):
+        found = F.flatten(F.transform(found, further))
+    return F.transform(found, lambda c: c["key"])
+
+
+def sets_to_compare(sets: DataFrame, percent: int = 70) -> DataFrame:
+    """Pairs ``a, b`` of word sets (``id, words``), among them all that share ``percent`` of their words.
 
     Words are ordered from rare to frequent.  Sets that are similar enough
-    share one of their first words in this order, and differ in size by a
-    bounded factor, so only such sets are compared, by their whole contents.
+    share ``SHARED_WORDS`` of their first words in this order, or as many as
+    small sets must share.  A single word is in more and more sets as a table
+    grows; few sets have several rare ones in common by chance.
     """
     frequency = sets.select(F.explode("words").alias("word")).groupBy("word").count()
     ranked = (
@@ -58,16 +75,29 @@ def similar_sets(sets: DataFrame, percent: int = 70) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("count", "word"))).alias("ranked"))
         .select("id", F.col("ranked.word").alias("words"), F.size("ranked").alias("size"))
     )
-    # The smallest partner has this size, and as many words of the set must be shared with any partner.
-    least = F.ceil(F.col("size") * percent / 100).cast("int")
-    first_words = F.slice("words", 1, F.col("size") - least + 1)
-    keyed = ranked.select("id", "words", "size", least.alias("least"), F.explode(first_words).alias("word"))
-    larger = keyed.select(F.col("id").alias("a"), F.col("words").alias("a_words"), "size", "word", F.explode(F.sequence("least", "size")).alias("b_size"))
-    smaller = keyed.select(F.col("id").alias("b"), F.col("words").alias("b_words"), F.col("size").alias("b_size"), "word")
+
+    def least(size: Column) -> Column:
+        """The size of the smallest partner, and how many words must be shared with any partner."""
+        return F.ceil(size * percent / 100).cast("int")
+
+    size, keyed = F.col("size"), []
+    for shared in range(1, SHARED_WORDS + 1):
+        # The smaller set of a pair decides how many words the key has.
+        used = least(least(size)) <= shared if shared < SHARED_WORDS else F.lit(True)
+        first = ranked.filter(used & (least(size) >= shared)).select("id", "size", F.slice("words", 1, size - least(size) + shared).alias("first"))
+        keyed.append(first.select("id", "size", F.lit(shared).alias("shared"), F.explode(_choices(F.col("first"), shared)).alias("key")))
+    keys = reduce(DataFrame.union, keyed)
+    larger, smaller = keys.withColumnRenamed("id", "a"), keys.select("shared", "key", F.col("id").alias("b"), F.col("size").alias("b_size"))
+    once = (F.col("b_size") < size) | (F.col("b_size") == size) & (F.col("b") < F.col("a"))
+    return larger.join(smaller, ["shared", "key"]).filter(once & (F.col("b_size") >= least(size))).select("a", "b").distinct()
+
+
+def similar_sets(sets: DataFrame, percent: int = 70) -> DataFrame:
+    """Pairs ``a, b`` of word sets (``id, words``) that share at least ``percent`` of the words found in either."""
+    a, b = (sets.select(F.col("id").alias(side), F.col("words").alias(f"{side}_words")) for side in "ab")
     shared = F.size(F.array_intersect("a_words", "b_words"))
-    enough = shared * 100 >= (F.col("size") + F.col("b_size") - shared) * percent
-    once = (F.col("b_size") < F.col("size")) | (F.col("b") < F.col("a"))
-    return larger.join(smaller, ["word", "b_size"]).filter(once & enough).select("a", "b").distinct()
+    enough = shared * 100 >= (F.size("a_words") + F.size("b_words") - shared) * percent
+    return sets_to_compare(sets, percent).join(a, "a").join(b, "b").filter(enough).select("a", "b")
 
 
 def story_spread(enriched: DataFrame, percent: int = 70) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from compare import assert_same
-from feedlens.operators.stories import similar_sets, story_spread
+from feedlens.operators.stories import sets_to_compare, similar_sets, story_spread
 from feedlens.plans import archive, messages, producer
 from feedlens.plans.duckdb_sql import load_sql
 from feedlens.session import new_work_dir, path_exists
@@ -101,3 +101,11 @@ def test_spread_ignores_case_and_order(spark):
     rows = spark.createDataFrame([(s, t, START + timedelta(seconds=n)) for s, t, n in titles], "source string, title string, event_time timestamp")
     got = sorted((r.story, r.source, r.titles, r.records, r.lag_seconds) for r in story_spread(rows).collect())
     assert got == [("OFF coast ship sinks", s, 1, 1, lag) for s, lag in (("hackernews", 8.0), ("news_api", 0.0), ("reddit", 4.0))]
+
+
+def test_sets_that_share_one_or_two_words_are_not_compared(spark):
+    # Made-up sets: a word in all of them, one in each ten, and eight of their own; the last two are alike.
+    sets = [(i, ["all", f"ten-{i // 10}", *(f"own-{i}-{j}" for j in range(8))]) for i in range(200)]
+    sets.append((200, [*sets[-1][1][:-1], "other"]))
+    compared = sets_to_compare(spark.createDataFrame(sets, "id long, words array<string>")).collect()
+    assert [set(r) for r in compared] == [{199, 200}]
