@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BURSTS = "words string, burst_start long, burst_end long, count long, score double"
-WORDS_PER_GROUP = 2_000
+ROWS_OUT = 1_000
 COST = 5
 
 Runs = tuple[tuple[int, int], ...]
@@ -61,17 +62,30 @@ def _in_order(runs: tuple) -> Runs:
     return tuple(reversed(out))
 
 
-def _bursts(rows: pa.Table) -> pa.Table:
-    out, whole = [], rows["whole"][0].as_py()
-    ordered = rows.sort_by([("words", "ascending"), ("place", "ascending")])
-    columns = (ordered[c].to_pylist() for c in ("words", "place", "count", "total", "before", "window_start", "window_end"))
-    for word, found in groupby(zip(*columns, strict=True), key=lambda r: r[0]):
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(batch.column(c).to_pylist() for c in ("words", "place", "count", "total", "before", "window_start", "window_end", "whole")), strict=True)
+
+
+def _bursts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bursts of rows in the order of words and places; holds the windows of one word at a time."""
+    out: list[tuple] = []
+
+    def table() -> pa.RecordBatch:
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, names=["words", "burst_start", "burst_end", "count", "score"])
+
+    for word, found in groupby(_rows(batches), key=lambda r: r[0]):
         windows = list(found)
-        bounds = {r[1]: r[5:] for r in windows}
-        for first, last, count, score in best_runs([r[1:5] for r in windows], whole):
+        bounds = {r[1]: r[5:7] for r in windows}
+        for first, last, count, score in best_runs([r[1:5] for r in windows], windows[0][7]):
             out.append((word, bounds[first][0], bounds[last][1], count, score))
-    return pa.table(dict(zip(("words", "burst_start", "burst_end", "count", "score"), map(list, zip(*out, strict=True)) if out else [[]] * 5, strict=True)),
-                    schema=pa.schema([("words", pa.string()), ("burst_start", pa.int64()), ("burst_end", pa.int64()), ("count", pa.int64()), ("score", pa.float64())]))
+        if len(out) >= ROWS_OUT:
+            yield table()
+            out.clear()
+    if out:
+        yield table()
 
 
 def term_bursts(terms: DataFrame) -> DataFrame:
@@ -79,15 +93,14 @@ def term_bursts(terms: DataFrame) -> DataFrame:
 
     ``terms`` are counts per window and word; windows without any count are
     left out.  The windows are numbered by themselves, one row each, and every
-    word brings only the windows that have it, so a group of words holds at
-    most as many rows as they have windows.  Words too rare for any burst are
-    dropped beforehand.
+    word brings only the windows that have it.  A task goes through its words
+    in order and holds one at a time, however many there are.  Words too rare
+    for any burst are dropped beforehand.
     """
     totals = terms.groupBy("window_start").agg(F.sum("count").alias("total"))
     in_order = Window.orderBy("window_start")
     before = F.coalesce(F.sum("total").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     windows = totals.select("window_start", "total", before.alias("before"), F.row_number().over(in_order).alias("place"), F.sum("total").over(Window.partitionBy()).alias("whole"))
     frequent = terms.groupBy("words").agg(F.sum("count").alias("n")).filter(F.col("n") > COST).select("words")
-    groups = max(1, frequent.count() // WORDS_PER_GROUP)
-    rows = terms.join(frequent, "words").join(windows, "window_start").withColumn("group", F.pmod(F.xxhash64("words"), F.lit(groups)))
-    return rows.groupBy("group").applyInArrow(_bursts, BURSTS)
+    rows = terms.join(frequent, "words").join(windows, "window_start")
+    return rows.repartition("words").sortWithinPartitions("words", "place").mapInArrow(_bursts, BURSTS)

@@ -1,11 +1,12 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from compare import assert_same
 from feedlens.operators import related
-from feedlens.operators.bursts import best_runs, term_bursts
+from feedlens.operators.bursts import _bursts, best_runs, term_bursts
 from feedlens.plans import messages
 from feedlens.plans.duckdb_sql import load_sql
 
@@ -60,3 +61,19 @@ def test_bursts_of_a_table(spark, sf01):
     assert term_bursts(terms.limit(0)).count() == 0
     found = messages.term_bursts(spark, sf01).collect()
     assert found and all(r.score > 0 and r.burst_start < r.burst_end for r in found)
+
+
+def test_bursts_come_before_all_words_are_read():
+    read = []
+
+    def batches():
+        for part in range(5):
+            read.append(part)
+            n = 1_000
+            columns = {"words": [f"{part}-{i:04}" for i in range(n)], "place": [0] * n, "count": [50] * n, "total": [60] * n}
+            yield pa.RecordBatch.from_pydict(columns | {"before": [0] * n, "window_start": [0] * n, "window_end": [600] * n, "whole": [1_000_000] * n})
+
+    found = _bursts(batches())
+    first = next(found)
+    assert len(read) == 2
+    assert first.num_rows + sum(b.num_rows for b in found) == 5_000
