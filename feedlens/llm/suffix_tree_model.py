@@ -10,8 +10,10 @@ the state of the longest context that was kept.
 
 Both limits are absolute counts, so the tree grows with the corpus.  It is
 never in one place: a block of texts lists its distinct words, grams and
-contexts, their counts are added up by ranges of their hashes, and the sums
-return to the blocks that asked for them.
+contexts, their counts are added up by ranges of their keys, and the sums
+return to the blocks that asked for them.  With them, frequent words and grams
+get short numbers, and longer grams are pairs of such numbers: these take a
+fraction of the space of hashes.
 """
 
 from __future__ import annotations
@@ -27,17 +29,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.blocks import BLOCK_BYTES, Block, blocks_of, pack_blocks
-from feedlens.llm.words import lower_bytes, mix, range_hash, running_hash, slices, word_bounds
-from feedlens.session import checkpoint_root, new_work_dir
+from feedlens.llm.words import lower_bytes, range_hash, running_hash, slices, word_bounds
+from feedlens.session import checkpoint_root
 
 DEPTH = 3
 LEAST = 20
+GAIN_UNIT = 2.0**-20  # whole units add up to the same sum in any order
 ENDINGS = 256
 BEGIN, END = ENDINGS, ENDINGS + 1
 
 CODED = "block long, ids binary, sizes binary, tokens binary, words binary, endings binary"
 ASKED = "kind int, block long, bucket int, keys binary, sums binary"
-ANSWER = "kind int, block long, bucket int, n int, codes binary, often binary, sums binary, first binary"
+ANSWER = "kind int, block long, bucket int, n int, frequent int, codes binary, often binary, sums binary, first binary"
 PLACE = ["kind", "block", "bucket", "n"]
 WORDS, CONTEXTS = 0, DEPTH  # kinds between them are grams by length, later ones contexts by length
 
@@ -65,7 +68,7 @@ class Texts:
     endings: np.ndarray
 
 
-PARTS = (np.int64, np.int64, np.uint8, np.uint64, np.int16)
+PARTS = {"ids": np.int64, "sizes": np.int64, "tokens": np.uint8, "endings": np.int16}
 
 
 def _coded(block: Block) -> Texts:
@@ -89,22 +92,24 @@ def _coded(block: Block) -> Texts:
 
 
 def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    squeeze = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         for number, block in blocks_of(batch):
             texts = _coded(block)
             # Common words get small numbers, whose upper bytes take next to no space when they stand together.
-            order = np.argsort(-np.bincount(texts.tokens, minlength=len(texts.words)))
+            # Hashes still rise among the many words that are equally common.
+            order = np.argsort(-np.bincount(texts.tokens, minlength=len(texts.words)), kind="stable")
             number_of = np.empty(len(order), dtype=np.int32)
             number_of[order] = np.arange(len(order))
             tokens = number_of[texts.tokens].view(np.uint8).reshape(-1, 4).T
-            parts = [squeeze.compress(x.astype(k).tobytes()) for x, k in zip((texts.ids, texts.sizes, tokens, texts.words[order], texts.endings[order]), PARTS, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([p], pa.binary()) for p in parts)], names=["block", "ids", "sizes", "tokens", "words", "endings"])
+            parts = {"ids": texts.ids, "sizes": texts.sizes, "tokens": tokens, "endings": texts.endings[order]}
+            packed = {name: zstandard.compress(parts[name].astype(kind).tobytes(), 1) for name, kind in PARTS.items()} | {"words": _steps(texts.words[order])}
+            names = ["ids", "sizes", "tokens", "words", "endings"]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([packed[name]], pa.binary()) for name in names)], names=["block", *names])
 
 
 def _texts(row: pa.Table) -> Texts:
-    expand = zstandard.ZstdDecompressor()
-    ids, sizes, tokens, words, endings = (np.frombuffer(expand.decompress(row.column(i + 1)[0].as_py()), dtype=k) for i, k in enumerate(PARTS))
+    ids, sizes, tokens, endings = (np.frombuffer(zstandard.decompress(row[name][0].as_py()), dtype=kind) for name, kind in PARTS.items())
+    words = _from_steps(row["words"][0].as_py())
     order = np.argsort(words)
     place = np.empty(len(order), dtype=np.int32)
     place[order] = np.arange(len(order))
@@ -113,15 +118,15 @@ def _texts(row: pa.Table) -> Texts:
 
 def _packed(values: np.ndarray) -> bytes:
     """Numbers of 8 bytes with equal places side by side, as most of these are alike and compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def _steps(values: np.ndarray) -> bytes:
-    """Rising numbers as the steps between them."""
+    """Numbers, most of them rising, as the steps between them."""
     return _packed(np.diff(values.astype(np.uint64), prepend=np.uint64(0)))
 
 
@@ -129,59 +134,77 @@ def _from_steps(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
 
-def _ask(kind: int, number: int, keys: np.ndarray, sums: np.ndarray, buckets: int, codes: np.ndarray | None = None) -> pa.Table:
-    """One row per range of hashes, with the sorted ``keys`` in it and what the block adds to their sums.
+def _width(span: int) -> int:
+    """Bits of the numbers below ``span``; past 64, numbers can clash as hashes can."""
+    return min(64, max(1, (span - 1).bit_length()))
+
+
+def _spread(numbers: np.ndarray, width: int) -> np.ndarray:
+    """Different keys for different numbers of ``width`` bits, evenly spread over 64 bits of which only the upper ``width`` are used."""
+    most = np.uint64(2**width - 1)
+    x = numbers * np.uint64(0x9E3779B97F4A7C15) & most
+    x ^= x >> np.uint64((width + 1) // 2)
+    return x * np.uint64(0xBF58476D1CE4E5B9) << np.uint64(64 - width)
+
+
+def _ask(kind: int, number: int, keys: np.ndarray, sums: np.ndarray, buckets: int, width: int = 64, codes: np.ndarray | None = None) -> pa.Table:
+    """One row per range of keys, with the sorted ``keys`` in it and what the block adds to their sums, in whole numbers.
 
     Keys that were asked for before go by their ``codes``, which take less space.
     """
     bounds = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
     full = np.flatnonzero(np.diff(bounds))
-    cut, sent = [(int(bounds[i]), int(bounds[i + 1])) for i in full], keys if codes is None else codes
+    cut, sent = [(int(bounds[i]), int(bounds[i + 1])) for i in full], keys >> np.uint64(64 - width) if codes is None else codes // np.uint64(buckets)
     return pa.table({
         "kind": pa.array(np.full(len(full), kind, dtype=np.int32)), "block": pa.array(np.full(len(full), number, dtype=np.int64)), "bucket": pa.array(full.astype(np.int32)),
-        "keys": pa.array([_steps(sent[a:b]) for a, b in cut], pa.binary()), "sums": pa.array([_packed(sums[a:b].astype(np.float64)) for a, b in cut], pa.binary())})
+        "keys": pa.array([_steps(sent[a:b]) for a, b in cut], pa.binary()), "sums": pa.array([_packed(sums[a:b].astype(np.int64)) for a, b in cut], pa.binary())})
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """Sums over all blocks, in the order in which each block asked, which of them reach ``LEAST``, and whether it is the first to ask.
 
-    A key's code is its place among all keys of the range.
+    The code of a key that reaches ``LEAST`` is its place among all such keys of the range.
 
     Of contexts, the first sum tells whether they stay and is not sent back; the others are 0 where they do not.
     """
     keys = [_from_steps(k.as_py()) for k in rows["keys"]]
     ends = np.cumsum([len(k) for k in keys])
     distinct, at = _distinct(np.concatenate(keys))
-    parts = np.concatenate([_unpacked(s.as_py(), np.float64) for s in rows["sums"]]).reshape(len(at), -1)
-    sums = np.stack([np.bincount(at, column, len(distinct)) for column in parts.T], axis=1)
-    one = np.empty(len(distinct), dtype=np.int64)
-    one[at] = np.arange(len(at))
-    first = np.zeros(len(at), dtype=bool)
-    first[one] = True
-    cut, often = list(zip(ends - [len(k) for k in keys], ends, strict=True)), sums[:, 0] >= LEAST
+    parts = np.concatenate([_unpacked(s.as_py(), np.int64) for s in rows["sums"]]).reshape(len(at), -1)
+    sums = np.stack([np.bincount(at, column, len(distinct)) for column in parts.T], axis=1).astype(np.int64)
+    cut = list(zip(ends - [len(k) for k in keys], ends, strict=True))
     if rows["kind"][0].as_py() > CONTEXTS:
-        sums = np.where(sums[:, :1] > 0, sums[:, 1:], 0)
-    parts = {"codes": lambda a, b: _steps(at[a:b]), "often": lambda a, b: np.packbits(often[at[a:b]]).tobytes(), "sums": lambda a, b: _packed(sums[at[a:b]]), "first": lambda a, b: np.packbits(first[a:b]).tobytes()}
-    return pa.table({"kind": rows["kind"], "block": rows["block"], "bucket": rows["bucket"], "n": pa.array([len(k) for k in keys], pa.int32())}
-                    | {name: pa.array([part(a, b) for a, b in cut], pa.binary()) for name, part in parts.items()})
-
-
-def _in_order(answers: pa.Table, kind: int, column: str) -> list[tuple[bytes, int]]:
-    rows = np.flatnonzero(answers["kind"].to_numpy() == kind)
-    rows = rows[np.argsort(answers["bucket"].to_numpy()[rows])].tolist()
-    return [(answers[column][i].as_py(), answers["n"][i].as_py()) for i in rows]
+        frequent, sums = 0, np.where(sums[:, :1] > 0, sums[:, 1:], 0)
+        parts = dict.fromkeys(("codes", "often", "first"), lambda a, b: b"")
+    else:
+        one = np.empty(len(distinct), dtype=np.int64)
+        one[at] = np.arange(len(at))
+        first = np.zeros(len(at), dtype=bool)
+        first[one] = True
+        often = sums[:, 0] >= LEAST
+        frequent, code, often = int(often.sum()), np.cumsum(often)[at] - 1, often[at]
+        parts = {"codes": lambda a, b: _steps(code[a:b][often[a:b]]), "often": lambda a, b: np.packbits(often[a:b]).tobytes(), "first": lambda a, b: np.packbits(first[a:b]).tobytes()}
+    parts["sums"] = lambda a, b: _packed(sums[at[a:b]])
+    return pa.table({"kind": rows["kind"], "block": rows["block"], "bucket": rows["bucket"], "n": pa.array([len(k) for k in keys], pa.int32()), "frequent": pa.array([frequent] * len(keys), pa.int32())}
+                    | {name: pa.array([parts[name](a, b) for a, b in cut], pa.binary()) for name in ("codes", "often", "sums", "first")})
+
+
+def _in_order(answers: pa.Table, kind: int, column: str) -> list[tuple[int, bytes, int]]:
+    rows, buckets = np.flatnonzero(answers["kind"].to_numpy() == kind), answers["bucket"].to_numpy()
+    return [(int(buckets[i]), answers[column][i].as_py(), answers["n"][i].as_py()) for i in rows[np.argsort(buckets[rows])].tolist()]
 
 
 def _sums(answers: pa.Table, kind: int) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *(_unpacked(data, np.float64) for data, _ in _in_order(answers, kind, "sums"))])
+    return np.concatenate([np.zeros(0), *(_unpacked(data, np.int64) for _, data, _ in _in_order(answers, kind, "sums"))])
 
 
-def _codes(answers: pa.Table, kind: int) -> np.ndarray:
-    return np.concatenate([np.zeros(0, dtype=np.uint64), *(_from_steps(data) for data, _ in _in_order(answers, kind, "codes"))])
+def _codes(answers: pa.Table, kind: int, buckets: int) -> np.ndarray:
+    """Numbers of the frequent keys, each its own in the whole corpus."""
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *(_from_steps(data) * np.uint64(buckets) + np.uint64(bucket) for bucket, data, _ in _in_order(answers, kind, "codes"))])
 
 
 def _flags(answers: pa.Table, kind: int, column: str) -> np.ndarray:
-    parts = [np.unpackbits(np.frombuffer(data, dtype=np.uint8), count=n) for data, n in _in_order(answers, kind, column)]
+    parts = [np.unpackbits(np.frombuffer(data, dtype=np.uint8), count=n) for _, data, n in _in_order(answers, kind, column)]
     return np.concatenate([np.zeros(0, dtype=np.uint8), *parts]).astype(bool)
 
 
@@ -196,34 +219,49 @@ class Root:
     whole: float
 
 
+@dataclass
+class Numbers:
+    """How far the numbers of symbols (0) and of frequent grams by length go, over ``buckets`` ranges of keys."""
+
+    buckets: int
+    spans: list[int]
+
+    def width(self, length: int) -> int:
+        return _width(self.spans[0] * (self.spans[length - 1] if length else 1))
+
+
 class Grams:
     """The grams of a block's texts by length, the number of symbols before the last one.
 
     ``at[d]`` places the gram that ends at each token in the sorted ``keys[d]``,
     and ``spots[d]`` lists the tokens that have one.  The context of a gram is
-    the gram one shorter that ends just before it.
+    the gram one shorter that ends just before it.  ``numbers[d]`` are those of
+    the symbols and of the grams that can be contexts.
     """
 
-    def __init__(self, texts: Texts, often: np.ndarray) -> None:
-        self.texts = texts
+    def __init__(self, texts: Texts, often: np.ndarray, codes: np.ndarray, known: Numbers) -> None:
+        self.texts, self.known = texts, known
         self.own = often & (texts.endings < BEGIN)
-        symbols, self.of_word = _distinct(np.where(self.own, texts.words, mix(texts.endings.astype(np.uint64) + np.uint64(1))))
+        number = texts.endings.astype(np.uint64)
+        number[self.own] = codes[self.own[often]] + np.uint64(END + 1)
+        symbols, self.of_word = _distinct(_spread(number, known.width(0)))
+        self.numbers = [np.zeros(len(symbols), dtype=np.uint64)]
+        self.numbers[0][self.of_word] = number
         self.place = np.arange(len(texts.tokens)) - np.repeat(np.cumsum(texts.sizes) - texts.sizes, texts.sizes)
         self.keys, self.at, self.spots = [symbols], [self.of_word[texts.tokens]], [np.arange(len(texts.tokens))]
         self._add(np.flatnonzero(self.place >= 1))
 
     def _add(self, spots: np.ndarray) -> None:
-        symbol, length = self.keys[0], len(self.keys)
-        h = symbol[self.at[0][spots]]
-        for d in range(1, length + 1):
-            h = mix(h * np.uint64(0x9E3779B97F4A7C15) + symbol[self.at[0][spots - d]])
-        keys, found = _distinct(h)
+        context, last = self.numbers[-1][self.at[-1][spots - 1]], self.numbers[0][self.at[0][spots]]
+        keys, found = _distinct(_spread(context * np.uint64(self.known.spans[0]) + last, self.known.width(len(self.keys))))
         at = np.full(len(self.place), -1, dtype=np.int32)
         at[spots] = found
         self.keys.append(keys), self.at.append(at), self.spots.append(spots)
 
-    def lengthen(self, often: np.ndarray) -> None:
+    def lengthen(self, often: np.ndarray, codes: np.ndarray) -> None:
         """Adds the grams of the next length whose context is one of the longest grams so far that occur ``often``."""
+        self.numbers.append(np.zeros(len(often), dtype=np.uint64))
+        self.numbers[-1][often] = codes
         spots, is_context = self.spots[-1], np.r_[often, False][self.at[-1]]
         self._add(spots[(self.place[spots] >= len(self.keys)) & is_context[spots - 1]])
 
@@ -284,35 +322,36 @@ def _root(rows: list) -> Root:
     return Root(int(total), int(words.sum() - words[BEGIN] + own_words.sum()), n, mass, float(mass.sum() + own_n.sum() + 0.5 * own_words.sum()))
 
 
-def _ask_grams(learns: Learns, buckets: int, length: int):
+def _ask_grams(learns: Learns, known: Numbers, length: int):
     def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
-        grams = Grams(texts, _flags(answers, WORDS, "often"))
-        for shorter in range(1, length):
-            grams.lengthen(_flags(answers, shorter, "often"))
+        often = [(_flags(answers, d, "often"), _codes(answers, d, known.buckets)) for d in range(length)]
+        grams = Grams(texts, *often[WORDS], known)
+        for shorter in often[1:]:
+            grams.lengthen(*shorter)
         spots = grams.spots[length]
         n = np.bincount(grams.at[length][spots[_learned(texts, learns)[spots]]], minlength=len(grams.keys[length]))
-        return _ask(length, number, grams.keys[length], n, buckets)
+        return _ask(length, number, grams.keys[length], n, known.buckets, known.width(length))
 
     return work
 
 
-def _counted(texts: Texts, answers: pa.Table, root: Root) -> tuple[Grams, np.ndarray, list[np.ndarray]]:
+def _counted(texts: Texts, answers: pa.Table, root: Root, known: Numbers) -> tuple[Grams, np.ndarray, list[np.ndarray]]:
     """All grams of a block, and how often its words and its grams occur in the corpus."""
     words, *n = (_sums(answers, d) for d in range(DEPTH + 1))
-    grams = Grams(texts, words >= LEAST)
-    for shorter in n[:-1]:
-        grams.lengthen(shorter >= LEAST)
+    grams = Grams(texts, words >= LEAST, _codes(answers, WORDS, known.buckets), known)
+    for d, shorter in enumerate(n[:-1], 1):
+        grams.lengthen(shorter >= LEAST, _codes(answers, d, known.buckets))
     return grams, words, [grams.by_symbol(words, root.n), *n]
 
 
-def _ask_contexts(buckets: int, root: Root):
+def _ask_contexts(root: Root, known: Numbers):
     """Adds up how far each context diverges from its suffix, and how many different symbols follow it.
 
     Every gram is counted by the one block that asked for it first.
     """
 
     def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
-        grams, c, n = _counted(texts, answers, root)
+        grams, c, n = _counted(texts, answers, root, known)
         alone, out = grams.by_symbol(c + 0.5, root.mass) / root.whole, []
         for d, spots, _, gram in grams.steps(n):
             spot = np.full(len(grams.keys[d]), -1)
@@ -325,8 +364,9 @@ def _ask_contexts(buckets: int, root: Root):
             # The divergence must outweigh the cost of the context's own distribution.
             gain = np.bincount(context, n[d][new] * np.log(n[d][new] / total / shorter) - 0.5 * np.log(total), size)
             often = n[d - 1] >= LEAST
-            codes = _codes(answers, d - 1)[often] if d > 1 else None
-            out.append(_ask(CONTEXTS + d, number, grams.keys[d - 1][often], np.stack([gain, np.bincount(context, minlength=size)], axis=1)[often], buckets, codes))
+            codes = grams.numbers[d - 1][often] if d > 1 else None
+            sums = np.stack([np.rint(gain / GAIN_UNIT), np.bincount(context, minlength=size)], axis=1)[often]
+            out.append(_ask(CONTEXTS + d, number, grams.keys[d - 1][often], sums, known.buckets, known.width(d - 1), codes))
         return pa.concat_tables(out)
 
     return work
@@ -335,9 +375,9 @@ def _ask_contexts(buckets: int, root: Root):
 SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
-def _score(learns: Learns, root: Root):
+def _score(learns: Learns, root: Root, known: Numbers):
     def work(number: int, texts: Texts, answers: pa.Table) -> pa.Table:
-        grams, c, n = _counted(texts, answers, root)
+        grams, c, n = _counted(texts, answers, root, known)
         p = (grams.by_symbol(c + 0.5, root.mass) / root.whole)[grams.at[0]]
         for d, spots, context, gram in grams.steps(n):
             often = n[d - 1] >= LEAST
@@ -375,28 +415,41 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     spark, learns = docs.sparkSession, _learns(folds, held_out)
     checkpoint_root(spark)
-    coded = pack_blocks(docs, id_col, text_col, BLOCK_BYTES // 2).mapInArrow(_code, CODED)
-    # Dealt by block once, so that later steps move only the answers.  An adaptive plan would not pass its partitioning on.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        coded = coded.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").checkpoint()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-    buckets, folder = max(1, coded.count()), new_work_dir(spark, "suffix-tree")
-
-    def add_up(asked: DataFrame, name: str) -> DataFrame:
-        asked.groupBy("kind", "bucket").applyInArrow(_add_up, ANSWER).write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.schema(ANSWER).parquet(f"{folder}/{name}")
-
-    answers = add_up(coded.mapInArrow(_ask_words(learns, buckets), ASKED), "words")
-    endings = _per_block(coded, answers, _endings, "ending int, n double, words double, own_n double, own_words double")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """The rows dealt by block and checkpointed, so that later steps need not move them again.
+
+        Their shuffle files are removed at once.  An adaptive plan would not pass the partitioning on.
+        """
+        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").checkpoint()
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+    coded = dealt(pack_blocks(docs, id_col, text_col, BLOCK_BYTES // 2).mapInArrow(_code, CODED))
+    buckets = max(1, coded.count())
+
+    def add_up(asked: DataFrame) -> DataFrame:
+        return dealt(asked.groupBy("kind", "bucket").applyInArrow(_add_up, ANSWER))
+
+    def span(answers: DataFrame) -> int:
+        return buckets * (answers.agg(F.max("frequent")).first()[0] or 0)
+
+    answers = add_up(coded.mapInArrow(_ask_words(learns, buckets), ASKED))
+    known = Numbers(buckets, [END + 1 + span(answers)])
+    endings = _per_block(coded, answers.select(*PLACE, "sums", "first"), _endings, "ending int, n double, words double, own_n double, own_words double")
     root = _root(endings.groupBy("ending").agg(*(F.sum(c) for c in endings.columns[1:])).collect())
     # Counted length by length, as only a frequent gram can be the context of longer ones.  Until all are counted, this is all that blocks need to know.
     for length in range(1, DEPTH + 1):
-        asked = _per_block(coded, answers.select(*PLACE, "often"), _ask_grams(learns, buckets, length), ASKED)
-        answers = answers.unionByName(add_up(asked, f"length-{length}"))
-    contexts = add_up(_per_block(coded, answers.select(*PLACE, "codes", "sums", "first"), _ask_contexts(buckets, root), ASKED), "contexts")
-    answers = answers.unionByName(contexts).select(*PLACE, "sums")
-    scored = _per_block(coded, answers, _score(learns, root), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        asked = _per_block(coded, answers.select(*PLACE, "codes", "often"), _ask_grams(learns, known, length), ASKED)
+        counted = add_up(asked)
+        known, answers = Numbers(buckets, [*known.spans, span(counted)]), answers.unionByName(counted)
+    contexts = add_up(_per_block(coded, answers.select(*PLACE, "codes", "sums", "first"), _ask_contexts(root, known), ASKED))
+    answers = answers.unionByName(contexts).select(*PLACE, "codes", "sums")
+    scored = _per_block(coded, answers, _score(learns, root, known), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(root.total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -3,6 +3,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -95,3 +96,23 @@ def test_contexts_count_however_small_their_share(spark):
     assert len(rows) == len(texts)
     for row in rows:
         assert row.score == pytest.approx(tree.score(texts[row.doc_id])), texts[row.doc_id][:40]
+
+
+def scratch_bytes(spark):
+    """Bytes of all shuffle files and of all checkpoints."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    shuffled = [blocks.apply(i) for i in range(blocks.size())]
+    kept = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).rglob("*")
+    return sum(f.length() for f in shuffled if f.getName().startswith("shuffle_")) + sum(f.stat().st_size for f in kept if f.is_file())
+
+
+def test_scratch_files_take_less_than_a_quarter_of_the_texts(spark):
+    # Made-up texts in which most pairs of words are new.
+    r = random.Random(6)
+    words = ["".join(r.choices("abcdefghijklmnop", k=7)) for _ in range(1500)]
+    texts = [" ".join(r.choices(words, k=400)) for _ in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    before = scratch_bytes(spark)
+    scored = score_texts(docs)
+    assert scratch_bytes(spark) - before < sum(map(len, texts)) / 4
+    assert scored.count() == len(texts)
